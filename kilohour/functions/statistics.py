@@ -1,4 +1,4 @@
-"""Statistics of the numbers in an array, and of groups known only by their moments."""
+"""Statistics that Spark lacks, most of them over the numbers in an array."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from kilohour.functions.values import quotient
 
 
+def root_mean_square(error: Column) -> Column:
+    """An aggregate: the RMSE of the non-null errors."""
+    return F.sqrt(F.avg(error * error))
+
+
 def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

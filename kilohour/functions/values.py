@@ -28,6 +28,11 @@ def city_label(name: Column) -> Column:
     return present_text(F.ltrim(name))
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this can be pushed through joins."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

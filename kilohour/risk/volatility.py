@@ -17,7 +17,7 @@ from kilohour.operators.segments import SEGMENT, cut_segments, map_batches
 from kilohour.operators.series import Series, by_time
 from kilohour.risk.metrics import priced_hours
 from kilohour.schema import HOUR_KEY, MARKET, PRICE
-from kilohour.session import task_slots
+from kilohour.session import spread
 
 EWMA_DECAY = 0.94
 GARCH_MIN_CHANGES = 168
@@ -93,7 +93,7 @@ def fit_garch(prices: DataFrame, segment_length: int = GARCH_SEGMENT_LENGTH) ->
         fittable, [MARKET], F.col("step"), ["shock"], segment_length, _GARCH_MEMORY, per_market
     )
     scores = map_batches(
-        segments.repartition(task_slots(prices.sparkSession)),
+        spread(segments),
         _score_segments,
         f"{MARKET} long, {SEGMENT} long, n_changes long, base_variance double, "
         "alpha double, beta double, loss_sum double, next_variance double",

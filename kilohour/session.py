@@ -5,14 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kilohour.sources.folders import Folder
 
@@ -49,6 +52,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly over `task_slots`. Adaptive execution would pack them by their bytes."""
+    return rows.repartition(task_slots(rows.sparkSession))
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a folder under `spark.checkpoint.dir` that lasts as long as the application."""
     folder = Folder(spark, _checkpoint_root(spark)) / f"kilohour-{uuid.uuid4().hex}"
@@ -78,6 +86,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A few local rows as a one-partition DataFrame. Going through Arrow starts no Python tasks."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within the block. Lost partitions are recomputed."""

@@ -118,8 +118,8 @@ class Versions:
         """All finished versions, oldest first."""
         return [Version(child) for child in self.folder.children_holding(_MARKER)]
 
-    def latest(self) -> Version:
-        published = self.published()
+    def latest(self, ignoring_tag: str | None = None) -> Version:
+        published = [version for version in self.published() if version.tag != ignoring_tag]
         if not published:
             raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
         return published[-1]

@@ -71,11 +71,11 @@ class Table:
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, _FULL, label)
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows whose keys the table does not hold yet."""
         self._change(rows, _APPEND, label)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, replacing those with the same keys. Keys must be unique and not null."""
         self._change(rows, _UPSERT, label)
 
@@ -128,15 +128,16 @@ class Table:
         return [v.folder.path for v in self._versions.published() if v not in live]
 
     def _live(self, before: str | None = None) -> list[Version]:
-        live: list[Version] = []
-        for version in self._versions.published():
-            live = [version] if _kind(version) == _FULL else [*live, version]
-        labels = [_label(version) for version in live]
-        return live[: labels.index(before)] if before in labels else live
+        published = self._versions.published()
+        live = _since_last_full(published)
+        for version in live:
+            if _label(version) == before:
+                return _since_last_full(published[: published.index(version)])
+        return live
 
     def _change(self, rows: DataFrame, kind: str, label: str) -> None:
         live = self._live()
-        if any(_label(version) == label for version in live):
+        if label and any(_label(version) == label for version in live):
             return
         if len(live) > MAX_CHANGE_SETS:
             self.compact()
@@ -156,6 +157,11 @@ class Table:
         return rows if periods is None else rows.where(F.col(PERIOD).isin(list(periods)))
 
 
+def _since_last_full(versions: list[Version]) -> list[Version]:
+    starts = [index for index, version in enumerate(versions) if _kind(version) == _FULL]
+    return versions[starts[-1] :] if starts else []
+
+
 def _kind(version: Version) -> str:
     return version.tag.partition(".")[0]
 
