@@ -17,15 +17,47 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def array_mean(values: Column) -> Column:
-    """The mean, or null for an empty array."""
-    return F.try_divide(array_sum(values), F.size(values))
+def count_below(values: Column, limit: Column) -> Column:
+    """How many of the values are less than `limit`.
 
+    Sorting the limit in runs as compiled code, several times faster than an interpreted `filter`.
+    """
+    return (F.array_position(_with_sorted_in(values, limit), limit) - 1).cast("int")
+
+
+def count_at_most(values: Column, limit: Column) -> Column:
+    """How many of the values are less than or equal to `limit`."""
+    above = F.array_position(F.reverse(_with_sorted_in(values, limit)), limit) - 1
+    return F.size(values) - above.cast("int")
+
+
+def _with_sorted_in(values: Column, limit: Column) -> Column:
+    # Only an array that cannot hold nulls is sorted as primitive numbers.
+    return F.sort_array(F.concat(values, F.array(F.coalesce(limit, F.lit(0.0)))))
+
+
+def moments(value: Column) -> Column:
+    """An aggregate: the count `n`, `mean` and population `variance` of the non-null values."""
+    return F.struct(
+        F.count(value).alias("n"),
+        F.coalesce(F.avg(value), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.var_pop(value), F.lit(0.0)).alias("variance"),
+    )
+
+
+def pooled_stddev(parts: Column, count: Column) -> Column:
+    """The sample standard deviation of `count` values, from an array of their parts' `moments`."""
+
+    def deviation(total: Column) -> Column:
+        def add_squares(squares: Column, part: Column) -> Column:
+            return squares + part["n"] * (part["variance"] + (part["mean"] - total / count) ** 2)
+
+        return F.sqrt(F.aggregate(parts, F.lit(0.0), add_squares) / (count - 1))
 
-def array_stddev(values: Column, mean: Column) -> Column:
-    """The sample standard deviation around an already computed mean. Null under two values."""
-    squares = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
-    return F.when(F.size(values) > 1, F.sqrt(squares / (F.size(values) - 1)))
+    return F.when(
+        count > 1,
+        F.aggregate(parts, F.lit(0.0), lambda total, part: total + part["n"] * part["mean"], deviation),
+    )
 
 
 def percentile_rank(count: Column, percent: Column | int) -> tuple[Column, Column]:

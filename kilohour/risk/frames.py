@@ -1,7 +1,7 @@
 """Trailing frames of prices, and the risk metrics of a frame.
 
-A frame is a sorted array in the column `frame`. It spans a fixed stretch of one series, which has
-one row per time, so its size does not grow with the table: 24, 145 or 673 hourly values.
+A frame is a sorted array of non-null values in the column `frame`. It spans a fixed stretch of one
+series with one row per time, so it does not grow with the table: 24, 145 or 673 hourly values.
 """
 
 from __future__ import annotations
@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import DAY, HOUR, WEEK, day_of, midnight_of, week_of
-from kilohour.functions.statistics import array_mean, array_stddev, sorted_percentile
+from kilohour.functions.statistics import (
+    array_sum,
+    count_at_most,
+    moments,
+    pooled_stddev,
+    sorted_percentile,
+)
 from kilohour.operators.trailing import Trailing, with_trailing
 from kilohour.schema import MARKET, TIME
 
@@ -40,63 +46,57 @@ WEEKLY = Period("week_start", week_of, 4 * WEEK, "volatility_4w")
 def period_frames(
     rows: DataFrame, value: Column, period: Period, own: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """One row per market and period having any row, with its frame of non-null values.
+    """One row per market and period having any row, with its frame and the frame's volatility.
 
     `own` adds aggregates over the period's own rows. Values are gathered once per period and
     frames are put together from those lists, so no row is shuffled once for each frame it is in.
     """
     time = F.col(TIME)
     start = period.start_of(time)
+    opening = F.when(time == midnight_of(start), value)
     periods = (
         rows.where(time.isNotNull())
         .groupBy(MARKET, start.alias(period.column))
         .agg(
             F.collect_list(value).alias("_values"),
-            F.collect_list(F.when(time == midnight_of(start), value)).alias("_opening"),
+            moments(value).alias("_moments"),
+            F.collect_list(opening).alias("_opening"),
+            moments(opening).alias("_opening_moments"),
             *(aggregate.alias(name) for name, aggregate in (own or {}).items()),
         )
     )
-    earlier = Trailing(F.collect_list("_values"), period.lookback, DAY)
-    framed = with_trailing(periods, [MARKET], midnight_of(F.col(period.column)), {FRAME: earlier})
-    frame = F.sort_array(F.concat(F.flatten(FRAME), "_opening"))
-    return framed.withColumn(FRAME, frame).drop("_values", "_opening")
-
-
-def with_period_risk(frames: DataFrame, period: Period, tie_margin: float = 0.0) -> DataFrame:
-    """Add volatility, `var_95` and `cvar_95` to the rows of `period_frames`."""
-    centred = frames.withColumn("_mean", array_mean(F.col(FRAME)))
-    volatility = array_stddev(F.col(FRAME), F.col("_mean"))
-    return _with_metrics(centred, volatility.alias(period.volatility), tie_margin).drop("_mean")
+    earlier = {
+        name: Trailing(F.collect_list(name), period.lookback, DAY) for name in ("_values", "_moments")
+    }
+    parts = F.concat("_moments", F.array("_opening_moments"))
+    return (
+        with_trailing(periods, [MARKET], midnight_of(F.col(period.column)), earlier)
+        .withColumn(FRAME, F.sort_array(F.concat(F.flatten("_values"), "_opening")))
+        .withColumn(period.volatility, pooled_stddev(parts, F.size(FRAME)))
+        .drop(*earlier, "_opening", "_opening_moments")
+    )
 
 
-def with_hourly_risk(
-    rows: DataFrame, column: str, keys: Sequence[str] = (MARKET,), tie_margin: float = 0.0
-) -> DataFrame:
-    """Add `volatility_1d`, `var_95` and `cvar_95` of a column over each row's last 24 hours."""
+def hourly_frames(rows: DataFrame, column: str, keys: Sequence[str] = (MARKET,)) -> DataFrame:
+    """Add the frame of a column over each row's last 24 hours, and its `volatility_1d`."""
     frames = {
         FRAME: Trailing(F.collect_list(column), HOURLY_LOOKBACK),
-        "_deviation": Trailing(F.stddev_samp(column), HOURLY_LOOKBACK),
+        "volatility_1d": Trailing(F.stddev_samp(column), HOURLY_LOOKBACK),
     }
-    framed = with_trailing(rows, keys, F.col(TIME), frames).withColumn(FRAME, F.sort_array(FRAME))
-    volatility = F.col("_deviation").alias("volatility_1d")
-    return _with_metrics(framed, volatility, tie_margin).drop(FRAME, "_deviation")
+    return with_trailing(rows, keys, F.col(TIME), frames).withColumn(FRAME, F.sort_array(FRAME))
 
 
-def _with_metrics(frames: DataFrame, volatility: Column, tie_margin: float) -> DataFrame:
-    """VaR is the frame's low percentile, and CVaR the mean of the values at or below it.
+def tail_risk(frames: DataFrame, tie_margin: float = 0.0) -> DataFrame:
+    """Replace each frame by `var_95`, its 5th percentile, and `cvar_95`, the mean at or below that.
 
     `tie_margin` counts values that far above VaR as ties. It is for computed values such as
     differences, where equal amounts differ in their last bits.
     """
-    var = F.col("_var")
-    tail = F.filter(FRAME, lambda value: value <= var + tie_margin)
-    metrics = F.struct(
-        volatility, var.alias("var_95"), F.least(array_mean(tail), var).alias("cvar_95")
-    )
-    # Unpacking through a generator keeps filters on a metric above it. Pushed below, a filter
-    # would repeat the frame's sort and its aggregates for every element.
+    frame, var, n_tail = F.col(FRAME), F.col("var_95"), F.col("_n_tail")
+    tail_mean = array_sum(F.slice(frame, 1, n_tail)) / n_tail
     return (
-        frames.withColumn("_var", sorted_percentile(F.col(FRAME), TAIL_PERCENT))
-        .select("*", F.inline(F.array(metrics)))
-        .drop("_var")
+        frames.withColumn("var_95", sorted_percentile(frame, TAIL_PERCENT))
+        .withColumn("_n_tail", count_at_most(frame, var + tie_margin))
+        .withColumn("cvar_95", F.least(tail_mean, var))
+        .drop(FRAME, "_n_tail")
     )

@@ -11,17 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import HOUR
-from kilohour.functions.statistics import array_mean, sorted_percentile
+from kilohour.functions.statistics import array_sum, count_at_most, count_below, sorted_percentile
 from kilohour.functions.values import ROUNDING_NOISE
 from kilohour.operators.trailing import Trailing, with_trailing
-from kilohour.risk.frames import (
-    DAILY,
-    FRAME,
-    WEEKLY,
-    period_frames,
-    with_hourly_risk,
-    with_period_risk,
-)
+from kilohour.risk.frames import DAILY, FRAME, WEEKLY, hourly_frames, period_frames, tail_risk
 from kilohour.schema import DAY_AHEAD_PRICE, HOUR_KEY, MARKET, PRICE, TIME
 from kilohour.sources.tables import TableSpec
 
@@ -56,20 +49,19 @@ def day_is_complete() -> Column:
 
 def hourly_risk(prices: DataFrame) -> DataFrame:
     """Each price with the risk of the 24 hours that end with it."""
-    return with_hourly_risk(prices.select(*HOUR_KEY, PRICE), PRICE)
+    return tail_risk(hourly_frames(prices.select(*HOUR_KEY, PRICE), PRICE))
 
 
 def daily_risk(prices: DataFrame) -> DataFrame:
     """Each complete day's bar and risk. Incomplete days are left out but count in later frames."""
     own = {**price_bar(), "is_complete": day_is_complete()}
     days = period_frames(prices, F.col(PRICE), DAILY, own).where("is_complete")
-    return with_period_risk(days, DAILY).drop(FRAME, "is_complete")
+    return tail_risk(days).drop("is_complete")
 
 
 def weekly_risk(prices: DataFrame) -> DataFrame:
     """Each week's bar and risk, partial weeks included."""
-    weeks = period_frames(prices, F.col(PRICE), WEEKLY, price_bar())
-    return with_period_risk(weeks, WEEKLY).drop(FRAME)
+    return tail_risk(period_frames(prices, F.col(PRICE), WEEKLY, price_bar()))
 
 
 def daily_change_risk(prices: DataFrame) -> DataFrame:
@@ -77,16 +69,18 @@ def daily_change_risk(prices: DataFrame) -> DataFrame:
     previous = {"previous": Trailing(F.max(PRICE), HOUR, HOUR)}
     paired = with_trailing(prices.select(*HOUR_KEY, PRICE), [MARKET], F.col(TIME), previous)
     days = period_frames(paired, F.col(PRICE) - F.col("previous"), DAILY)
-    counted = days.withColumn("n_changes", F.size(FRAME).cast("long"))
-    return with_period_risk(counted, DAILY, ROUNDING_NOISE).drop(FRAME)
+    counted = days.select(MARKET, DAILY.column, _frame_size("n_changes"), DAILY.volatility, FRAME)
+    return tail_risk(counted, ROUNDING_NOISE)
 
 
 def weekly_spread_risk(prices: DataFrame) -> DataFrame:
     """Weekly risk of the actual minus the day-ahead price."""
     spread = F.col(PRICE) - F.col(DAY_AHEAD_PRICE)
     weeks = period_frames(prices, spread, WEEKLY, {"avg_spread": F.avg(spread)})
-    counted = weeks.withColumn("n_spreads", F.size(FRAME).cast("long"))
-    return with_period_risk(counted, WEEKLY, ROUNDING_NOISE).drop(FRAME)
+    counted = weeks.select(
+        MARKET, WEEKLY.column, "avg_spread", _frame_size("n_spreads"), WEEKLY.volatility, FRAME
+    )
+    return tail_risk(counted, ROUNDING_NOISE)
 
 
 def daily_tail_risk(prices: DataFrame, levels: tuple[int, ...] = CONFIDENCE_LEVELS) -> DataFrame:
@@ -103,18 +97,17 @@ def daily_tail_risk(prices: DataFrame, levels: tuple[int, ...] = CONFIDENCE_LEVE
             for tail, percent in (("low", 100 - level), ("high", level))
         )
     )
-    limit = F.col("value_at_risk")
-    beyond = F.when(
-        F.col("tail") == "low", F.filter(frame, lambda price: price <= limit + ROUNDING_NOISE)
-    ).otherwise(F.filter(frame, lambda price: price >= limit - ROUNDING_NOISE))
+    limit, is_low, n_tail = F.col("value_at_risk"), F.col("tail") == "low", F.col("n")
+    count = F.when(is_low, count_at_most(frame, limit + ROUNDING_NOISE)).otherwise(
+        F.size(frame) - count_below(frame, limit - ROUNDING_NOISE)
+    )
+    beyond = F.slice(frame, F.when(is_low, 1).otherwise(-n_tail), n_tail)
     return (
         period_frames(prices, F.col(PRICE), DAILY)
-        .select("*", F.inline(F.when(F.size(frame) > 0, cases)))
-        .withColumn("beyond", beyond)
-        .withColumns(
-            {"tail_mean": array_mean(F.col("beyond")), "n_tail": F.size("beyond").cast("long")}
-        )
-        .drop(FRAME, "beyond")
+        .select(MARKET, DAILY.column, frame, F.inline(F.when(F.size(frame) > 0, cases)))
+        .withColumn("n", count)
+        .withColumns({"tail_mean": array_sum(beyond) / n_tail, "n_tail": n_tail.cast("long")})
+        .drop(FRAME, "n")
     )
 
 
@@ -122,4 +115,8 @@ def index_risk(prices: DataFrame) -> DataFrame:
     """Hourly risk of the equal-weight index of all markets, wall clocks matched as they stand."""
     index = priced_hours(prices).groupBy(TIME)
     hours = index.agg(F.count("*").alias("n_markets"), F.avg(PRICE).alias("index_price"))
-    return with_hourly_risk(hours, "index_price", keys=(), tie_margin=ROUNDING_NOISE)
+    return tail_risk(hourly_frames(hours, "index_price", keys=()), ROUNDING_NOISE)
+
+
+def _frame_size(name: str) -> Column:
+    return F.size(FRAME).cast("long").alias(name)

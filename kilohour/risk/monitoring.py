@@ -11,7 +11,7 @@ from kilohour.functions.values import ROUNDING_NOISE
 from kilohour.operators.rows import top_per_key
 from kilohour.operators.series import by_time, forward_fill
 from kilohour.operators.trailing import Trailing, with_trailing
-from kilohour.risk.frames import DAILY, FRAME, TAIL_PERCENT, WEEKLY, period_frames, with_period_risk
+from kilohour.risk.frames import DAILY, FRAME, TAIL_PERCENT, WEEKLY, period_frames, tail_risk
 from kilohour.risk.metrics import day_is_complete, priced_hours
 from kilohour.schema import HOUR_KEY, MARKET, PRICE, TIME
 
@@ -31,7 +31,7 @@ def monthly_var_breaches(prices: DataFrame) -> DataFrame:
         "tested": F.collect_list(F.when(time > midnight_of(day_of(time)), F.col(PRICE))),
     }
     frames = period_frames(prices, F.col(PRICE), DAILY, own)
-    days = with_period_risk(frames.where(F.col("is_complete") & (F.size("tested") > 0)), DAILY)
+    days = tail_risk(frames.where(F.col("is_complete") & (F.size("tested") > 0)))
     gaps = F.transform("tested", lambda price: var - price)
     breaches = F.size("shortfalls")
     n_tested, n_breaches = F.sum(F.size("tested")), F.sum(breaches)
