@@ -13,6 +13,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def definition_names() -> list[str]:
+    return sorted(_FILES)
+
+
 def sql_definition(name: str) -> str:
     """A self-contained query over the input tables."""
     text = _FILES[name].read_text(encoding="utf-8")

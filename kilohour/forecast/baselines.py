@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.forecast.samples import (
@@ -17,13 +17,12 @@ from kilohour.forecast.samples import (
     per_sample,
     sample_value,
 )
-from kilohour.forecast.scaling import bound_of
+from kilohour.forecast.scaling import element_for, measure_names
 from kilohour.forecast.scoring import actual_and_predicted
 from kilohour.functions.statistics import array_sum, root_mean_square
 from kilohour.functions.values import ROUNDING_NOISE
-from kilohour.operators.rows import aggregate_each
 from kilohour.operators.segments import map_batches
-from kilohour.schema import DAY_AHEAD_PRICE, MARKET, MODEL_MEASURES, PRICE
+from kilohour.schema import DAY_AHEAD_PRICE, MARKET, PRICE
 from kilohour.sources.tables import TableSpec
 
 RIDGE_PENALTY = 0.001
@@ -46,25 +45,29 @@ def naive_errors(data: ForecastData) -> DataFrame:
         .where(F.col("n_samples") > 0)
         .unpivot([MARKET, "n_samples"], list(errors), "baseline", "rmse_price")
         .join(data.bounds, MARKET)
-        .withColumn("rmse_scaled", F.col("rmse_price") / bound_of("span", PRICE))
+        .withColumn("rmse_scaled", F.col("rmse_price") / element_for("span", PRICE))
         .select(MARKET, "baseline", "n_samples", "rmse_price", "rmse_scaled")
     )
 
 
 def drift(data: ForecastData) -> DataFrame:
     """Per market and measure: test rows outside the fitted range, and the shift of the mean."""
-    is_test = F.col("split") == TEST
-
-    def compare(measure: str) -> dict[str, Column]:
-        tested = F.when(is_test, F.col(measure))
-        return {
-            "n_test": F.count_if(is_test),
-            "n_below": F.count_if(tested < -ROUNDING_NOISE),
-            "n_above": F.count_if(tested > 1 + ROUNDING_NOISE),
-            "mean_shift": F.avg(tested) - F.avg(F.when(~is_test, F.col(measure))),
-        }
-
-    return aggregate_each(data.scaled_rows(), [MARKET], "measure", MODEL_MEASURES, compare)
+    is_test, value = F.col("is_test"), F.col("value")
+    tested = F.when(is_test, value)
+    return (
+        data.scaled_vectors()
+        .withColumn("is_test", F.col("split") == TEST)
+        .select(MARKET, is_test, F.posexplode_outer("scaled").alias("place", "value"))
+        .groupBy(MARKET, "place")
+        .agg(
+            F.count_if(is_test).alias("n_test"),
+            F.count_if(tested < -ROUNDING_NOISE).alias("n_below"),
+            F.count_if(tested > 1 + ROUNDING_NOISE).alias("n_above"),
+            (F.avg(tested) - F.avg(F.when(~is_test, value))).alias("mean_shift"),
+        )
+        .withColumn("place", measure_names()[F.col("place")])
+        .withColumnRenamed("place", "measure")
+    )
 
 
 def fit_linear_models(data: ForecastData, penalty: float = RIDGE_PENALTY) -> DataFrame:

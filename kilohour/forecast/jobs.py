@@ -95,7 +95,7 @@ def price_forecast_job(
     root = output_folder(spark, output_dir)
     data = _with_saved_bounds(_from_tables(*store_feeds(data_dir, root)), root)
     (trained,) = _train(data, [Architecture()], settings, root)
-    predictions = scoring.test_predictions(trained.network, data)
+    predictions = scoring.predict_test_period(trained.network, data)
     if not trained.history:
         return predictions.limit(0)
     PriceModel(trained.network, data.bounds, asdict(settings)).save(root / MODEL_FOLDER)
@@ -171,7 +171,7 @@ def lstm_per_market(
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every test sample with the saved network, in scaled and in price units."""
-    return scoring.test_predictions(_given_network(spark, data_dir), _from_feeds(spark, data_dir))
+    return scoring.predict_test_period(_given_network(spark, data_dir), _from_feeds(spark, data_dir))
 
 
 def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the table behind the forecast chart: each market's first 300 test predictions."""
     network, data = _given_network(spark, data_dir), _from_feeds(spark, data_dir)
-    return scoring.first_test_predictions(network, data, CHART_SAMPLES)
+    return scoring.predict_test_start(network, data, CHART_SAMPLES)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

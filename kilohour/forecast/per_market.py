@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kilohour.forecast.lstm import Architecture, Network
 from kilohour.forecast.optimizer import Learner, TrainingSettings
 from kilohour.forecast.samples import TEST, TRAIN, ForecastData, SampleBatch, sample_count
+from kilohour.forecast.scaling import element_for
 from kilohour.forecast.scoring import squared_error
 from kilohour.forecast.training import open_trainer
 from kilohour.operators.segments import SEGMENT, map_batches
@@ -80,7 +81,7 @@ class MarketModels:
             kept = batch.select([MARKET, "train_samples", "n"])
             return kept.append_column("model", pa.array(model)).append_column("baseline", pa.array(baseline))
 
-        means = data.train_means().select(MARKET, F.col(PRICE).alias("train_mean"))
+        means = data.train_means().select(MARKET, element_for("means", PRICE).alias("train_mean"))
         per_market = models.select(MARKET, "train_samples", "parameters").join(means, MARKET)
         segments = data.segments(TEST).select(MARKET, sample_count().alias("n"), "label", "features")
         sums = map_batches(

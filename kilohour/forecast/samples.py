@@ -19,12 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kilohour.forecast.scaling import bound_of, fit_bounds, scaled, unscaled
+from kilohour.forecast.scaling import (
+    element_for,
+    fit_bounds,
+    measure_array,
+    scaled,
+    unscaled,
+    without_label,
+)
 from kilohour.functions.values import all_present, quotient
 from kilohour.operators.rows import top_per_key
 from kilohour.operators.segments import SEGMENT, cut_segments
 from kilohour.operators.series import Series, by_time
-from kilohour.schema import HOUR_KEY, MARKET, MODEL_FEATURES, MODEL_MEASURES, PRICE, TIME
+from kilohour.schema import HOUR_KEY, MARKET, MODEL_MEASURES, PRICE, TIME
 from kilohour.session import materialize
 
 log = logging.getLogger(__name__)
@@ -86,22 +93,25 @@ class ForecastData:
         """Keep some rows, without fitting the bounds again."""
         return replace(self, rows=self.rows.where(condition))
 
+    def scaled_vectors(self) -> DataFrame:
+        """The rows of markets that have bounds, with those and the array `scaled` of measures."""
+        bounded = self.series.attach(self.rows, self.bounds)
+        return bounded.withColumn("scaled", scaled(measure_array()))
+
     def scaled_rows(self) -> DataFrame:
         """The rows with every measure scaled, and the scaled price mapped back."""
-        return self.series.attach(self.rows, self.bounds).select(
+        return self.scaled_vectors().select(
             *HOUR_KEY,
             "split",
-            *(scaled(measure).alias(measure) for measure in MODEL_MEASURES),
-            unscaled(scaled(PRICE), PRICE).alias("price_restored"),
+            *(element_for("scaled", measure).alias(measure) for measure in MODEL_MEASURES),
+            unscaled(element_for("scaled", PRICE), PRICE).alias("price_restored"),
         )
 
     def train_means(self) -> DataFrame:
-        """Per market, the mean of every scaled measure over its train rows."""
-        train = self.rows.where(F.col("split") == TRAIN)
-        means = train.groupBy(MARKET).agg(*(F.avg(name).alias(name) for name in MODEL_MEASURES))
-        return means.join(self.bounds, MARKET).select(
-            MARKET, *(scaled(name).alias(name) for name in MODEL_MEASURES)
-        )
+        """Per market, the array `means` of every scaled measure over its train rows."""
+        train = self.rows.where(F.col("split") == TRAIN).groupBy(MARKET)
+        means = train.agg(measure_array("avg").alias("means")).join(self.bounds, MARKET)
+        return means.select(MARKET, scaled(F.col("means")).alias("means"))
 
     def segments(self, *splits: str, per_market: DataFrame | None = None) -> DataFrame:
         """The samples of some splits, with `price_low` and `price_span` for unscaling.
@@ -110,13 +120,13 @@ class ForecastData:
         """
         extra = [] if per_market is None else per_market.drop(MARKET).columns
         attached = self.bounds if per_market is None else self.bounds.join(per_market, MARKET)
-        rows = self.series.attach(self.rows.where(F.col("split").isin(*splits)), attached)
+        rows = self.where(F.col("split").isin(*splits)).with_bounds(attached).scaled_vectors()
         inputs = rows.withColumns(
             {
-                "features": feature_vector(),
-                "label": scaled(PRICE).cast("float"),
-                "price_low": bound_of("low", PRICE),
-                "price_span": bound_of("span", PRICE),
+                "features": without_label(F.col("scaled")).cast("array<float>"),
+                "label": element_for("scaled", PRICE).cast("float"),
+                "price_low": element_for("low", PRICE),
+                "price_span": element_for("span", PRICE),
             }
         )
         segments = cut_segments(
@@ -131,11 +141,6 @@ class ForecastData:
         return segments.where(sample_count() > 0)
 
 
-def feature_vector() -> Column:
-    """A row's scaled features as the network reads them."""
-    return F.array(*map(scaled, MODEL_FEATURES)).cast("array<float>")
-
-
 def sample_count() -> Column:
     """The number of samples in a segment."""
     return F.size("label") - SEQUENCE_LENGTH

@@ -11,19 +11,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.values import ROUNDING_NOISE
-from kilohour.schema import MARKET, MODEL_MEASURES
+from kilohour.schema import MARKET, MODEL_MEASURES, PRICE
 from kilohour.sources.tables import TableSpec
 
 BOUND_NAMES = ("low", "high", "span")
 BOUNDS = TableSpec("minmax_bounds", (MARKET,))
 
 
+def measure_array(aggregate: str = "") -> Column:
+    """All measures of a row as one array, or an SQL aggregate such as `min` of each."""
+    return F.expr(f"array({', '.join(f'{aggregate}({name})' for name in MODEL_MEASURES)})")
+
+
+def measure_names() -> Column:
+    return F.expr(f"array({', '.join(map(repr, MODEL_MEASURES))})")
+
+
+def element_for(array: str, measure: str) -> Column:
+    """One measure's element of an array column that has one for each, such as `span`."""
+    return F.expr(f"{array}[{MODEL_MEASURES.index(measure)}]")
+
+
+def without_label(measures: Column) -> Column:
+    """The features among an array of all measures."""
+    place = MODEL_MEASURES.index(PRICE)
+    return F.concat(F.slice(measures, 1, place), F.slice(measures, place + 2, len(MODEL_MEASURES)))
+
+
 def fit_bounds(rows: DataFrame) -> DataFrame:
     """Each market's range of every measure. A constant measure gets a span of 1."""
     extremes = rows.groupBy(MARKET).agg(
         F.count("*").alias("n_rows"),
-        F.array(*map(F.min, MODEL_MEASURES)).alias("low"),
-        F.array(*map(F.max, MODEL_MEASURES)).alias("high"),
+        measure_array("min").alias("low"),
+        measure_array("max").alias("high"),
     )
     span = F.zip_with(
         "low", "high", lambda low, high: F.when(high - low < ROUNDING_NOISE, 1).otherwise(high - low)
@@ -33,21 +53,16 @@ def fit_bounds(rows: DataFrame) -> DataFrame:
 
 def bounds_by_measure(bounds: DataFrame) -> DataFrame:
     """The bounds with one row per market and measure."""
-    measures = F.lit(list(MODEL_MEASURES)).alias("measure")
+    measures = measure_names().alias("measure")
     listed = bounds.select(MARKET, "n_rows", F.inline(F.arrays_zip(measures, *BOUND_NAMES)))
     return listed.select(MARKET, "measure", "n_rows", *BOUND_NAMES)
 
 
-def bound_of(bound: str, measure: str) -> Column:
-    """One measure's `low`, `high` or `span`, in a row that carries its market's bounds."""
-    return F.expr(f"{bound}[{MODEL_MEASURES.index(measure)}]")
-
-
-def scaled(measure: str) -> Column:
-    """A measure mapped to [0, 1] by the row's bounds. Values outside them are not clipped."""
-    return (F.col(measure) - bound_of("low", measure)) / bound_of("span", measure)
+def scaled(measures: Column) -> Column:
+    """An array of all measures mapped to [0, 1] by the row's bounds. Nothing is clipped."""
+    return F.transform(measures, lambda value, i: (value - F.col("low")[i]) / F.col("span")[i])
 
 
 def unscaled(value: Column, measure: str) -> Column:
     """A scaled value in the measure's own unit again."""
-    return bound_of("low", measure) + value * bound_of("span", measure)
+    return element_for("low", measure) + value * element_for("span", measure)

@@ -17,23 +17,9 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def count_below(values: Column, limit: Column) -> Column:
-    """How many of the values are less than `limit`.
-
-    Sorting the limit in runs as compiled code, several times faster than an interpreted `filter`.
-    """
-    return (F.array_position(_with_sorted_in(values, limit), limit) - 1).cast("int")
-
-
-def count_at_most(values: Column, limit: Column) -> Column:
-    """How many of the values are less than or equal to `limit`."""
-    above = F.array_position(F.reverse(_with_sorted_in(values, limit)), limit) - 1
-    return F.size(values) - above.cast("int")
-
-
-def _with_sorted_in(values: Column, limit: Column) -> Column:
-    # Only an array that cannot hold nulls is sorted as primitive numbers.
-    return F.sort_array(F.concat(values, F.array(F.coalesce(limit, F.lit(0.0)))))
+def array_mean(values: Column) -> Column:
+    """The mean, or null for an empty array. Pass a column: an expression would run twice."""
+    return F.try_divide(array_sum(values), F.size(values))
 
 
 def moments(value: Column) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,12 +37,12 @@ _BLOCK = "_block"
 class SeriesFunction:
     """A window function in a form that can run block by block.
 
-    `local` is its value within one block and `summary` an aggregate over a block's rows.
-    `inherit` is a window over those summaries, and `combine` corrects `local` with its result.
+    `local` is its value within one block. `summarize` builds an aggregate over a block's rows,
+    `inherit` a window over those summaries, and `combine` corrects `local` with what it gives.
     """
 
     local: Column
-    summary: Column
+    summarize: Callable[[], Column]
     inherit: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -76,7 +77,7 @@ class Series:
         summaries = (
             blocked.where(self._is_long())
             .groupBy(*self._block_key)
-            .agg(*(f.summary.alias(name) for name, f in functions.items()))
+            .agg(*(f.summarize().alias(name) for name, f in functions.items()))
         )
         inherited = summaries.select(
             *self._block_key,
@@ -101,8 +102,8 @@ class Series:
     def last_value(self, value: Column) -> SeriesFunction:
         """The latest non-null value up to and including each row."""
         return SeriesFunction(
-            local=F.last(value, ignorenulls=True).over(self._rows(Window.unboundedPreceding, 0)),
-            summary=F.max_by(value, F.when(value.isNotNull(), self.position)),
+            local=F.last(value, ignorenulls=True).over(self._so_far),
+            summarize=lambda: F.max_by(value, F.when(value.isNotNull(), self.position)),
             inherit=lambda last: F.last(last, ignorenulls=True).over(self._earlier_blocks()),
             combine=F.coalesce,
         )
@@ -110,8 +111,8 @@ class Series:
     def running_max(self, value: Column) -> SeriesFunction:
         """The greatest value up to and including each row."""
         return SeriesFunction(
-            local=F.max(value).over(self._rows(Window.unboundedPreceding, 0)),
-            summary=F.max(value),
+            local=F.max(value).over(self._so_far),
+            summarize=lambda: F.max(value),
             inherit=lambda greatest: F.max(greatest).over(self._earlier_blocks()),
             combine=F.greatest,
         )
@@ -119,39 +120,44 @@ class Series:
     def running_sum(self, value: Column) -> SeriesFunction:
         """The sum of a non-null value up to and including each row."""
         return SeriesFunction(
-            local=F.sum(value).over(self._rows(Window.unboundedPreceding, 0)),
-            summary=F.sum(value),
+            local=F.sum(value).over(self._so_far),
+            summarize=lambda: F.sum(value),
             inherit=lambda total: F.sum(total).over(self._earlier_blocks()),
             combine=lambda own, earlier: own + F.coalesce(earlier, F.lit(0)),
         )
 
     def row_index(self) -> SeriesFunction:
         """Each row's zero-based position in its series, without gaps."""
-        within_block = F.row_number().over(self._ordered()).cast("long") - 1
+        within_block = F.row_number().over(self._ordered).cast("long") - 1
         return replace(self.running_sum(F.lit(1)), local=within_block)
 
     def lag(self, value: Column, offset: int = 1) -> SeriesFunction:
         """The value `offset` rows earlier, null at the start of a series."""
-        in_order = F.sort_array(F.collect_list(F.struct(self.position, value.alias("value"))))
-        rows_short = F.row_number().over(self._ordered()) - 1 - offset
-        lagged = F.lag(value, offset).over(self._ordered())
-        # No block is empty, so the `offset` blocks before this one hold enough rows.
-        return SeriesFunction(
-            local=lagged if self._whole else F.struct(lagged.alias("value"), rows_short.alias("at")),
-            summary=last_elements(in_order["value"], offset),
-            inherit=lambda tail: last_elements(
-                F.flatten(F.collect_list(tail).over(self._blocks(-offset, -1))), offset
-            ),
-            combine=lambda own, earlier: F.when(own["at"] >= 0, own["value"]).otherwise(
-                F.try_element_at(earlier, own["at"])
-            ),
-        )
+
+        def tail() -> Column:
+            in_order = F.sort_array(F.collect_list(F.struct(self.position, value.alias("value"))))
+            return last_elements(in_order["value"], offset)
+
+        def tail_before(tails: Column) -> Column:
+            # No block is empty, so the `offset` blocks before this one hold enough rows.
+            earlier = F.collect_list(tails).over(self._blocks(-offset, -1))
+            return last_elements(F.flatten(earlier), offset)
+
+        def pick(own: Column, earlier: Column) -> Column:
+            inherited = F.try_element_at(earlier, own["source"])
+            return F.when(own["source"] >= 0, own["value"]).otherwise(inherited)
+
+        local = F.lag(value, offset).over(self._ordered)
+        if not self._whole:
+            source = F.row_number().over(self._ordered) - 1 - offset
+            local = F.struct(local.alias("value"), source.alias("source"))
+        return SeriesFunction(local, tail, tail_before, pick)
 
     def first_value(self, value: Column) -> SeriesFunction:
         """The first non-null value of the whole series."""
         return SeriesFunction(
-            local=F.first(value, ignorenulls=True).over(self._rows()),
-            summary=F.min_by(value, F.when(value.isNotNull(), self.position)),
+            local=F.first(value, ignorenulls=True).over(self._entire),
+            summarize=lambda: F.min_by(value, F.when(value.isNotNull(), self.position)),
             inherit=lambda first: F.first(first, ignorenulls=True).over(self._blocks()),
             combine=lambda own, overall: F.coalesce(overall, own),
         )
@@ -159,8 +165,8 @@ class Series:
     def total(self, value: Column) -> SeriesFunction:
         """The sum over the whole series."""
         return SeriesFunction(
-            local=F.sum(value).over(self._rows()),
-            summary=F.sum(value),
+            local=F.sum(value).over(self._entire),
+            summarize=lambda: F.sum(value),
             inherit=lambda total: F.sum(total).over(self._blocks()),
             combine=lambda own, overall: F.coalesce(overall, own),
         )
@@ -182,13 +188,17 @@ class Series:
         # A struct is never null, so the single block of a short series takes part in joins.
         return rows.withColumn(_BLOCK, F.struct(F.when(self._is_long(), self.block).alias("id")))
 
+    @cached_property
     def _ordered(self) -> WindowSpec:
         return Window.partitionBy(*self._block_key).orderBy(self.position)
 
-    def _rows(
-        self, start: int = Window.unboundedPreceding, end: int = Window.unboundedFollowing
-    ) -> WindowSpec:
-        return self._ordered().rowsBetween(start, end)
+    @cached_property
+    def _so_far(self) -> WindowSpec:
+        return self._ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    @cached_property
+    def _entire(self) -> WindowSpec:
+        return self._ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def _blocks(
         self, start: int = Window.unboundedPreceding, end: int = Window.unboundedFollowing

@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import DAY, HOUR, WEEK, day_of, midnight_of, week_of
-from kilohour.functions.statistics import (
-    array_sum,
-    count_at_most,
-    moments,
-    pooled_stddev,
-    sorted_percentile,
-)
+from kilohour.functions.statistics import array_mean, moments, pooled_stddev, sorted_percentile
 from kilohour.operators.trailing import Trailing, with_trailing
 from kilohour.schema import MARKET, TIME
 
@@ -92,11 +86,10 @@ def tail_risk(frames: DataFrame, tie_margin: float = 0.0) -> DataFrame:
     `tie_margin` counts values that far above VaR as ties. It is for computed values such as
     differences, where equal amounts differ in their last bits.
     """
-    frame, var, n_tail = F.col(FRAME), F.col("var_95"), F.col("_n_tail")
-    tail_mean = array_sum(F.slice(frame, 1, n_tail)) / n_tail
+    var = F.col("var_95")
     return (
-        frames.withColumn("var_95", sorted_percentile(frame, TAIL_PERCENT))
-        .withColumn("_n_tail", count_at_most(frame, var + tie_margin))
-        .withColumn("cvar_95", F.least(tail_mean, var))
-        .drop(FRAME, "_n_tail")
+        frames.withColumn("var_95", sorted_percentile(F.col(FRAME), TAIL_PERCENT))
+        .withColumn("_tail", F.filter(FRAME, lambda value: value <= var + tie_margin))
+        .withColumn("cvar_95", F.least(array_mean(F.col("_tail")), var))
+        .drop(FRAME, "_tail")
     )

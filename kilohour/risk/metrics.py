@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import HOUR
-from kilohour.functions.statistics import array_sum, count_at_most, count_below, sorted_percentile
+from kilohour.functions.statistics import array_mean, sorted_percentile
 from kilohour.functions.values import ROUNDING_NOISE
 from kilohour.operators.trailing import Trailing, with_trailing
 from kilohour.risk.frames import DAILY, FRAME, WEEKLY, hourly_frames, period_frames, tail_risk
@@ -91,23 +91,24 @@ def daily_tail_risk(prices: DataFrame, levels: tuple[int, ...] = CONFIDENCE_LEVE
             F.struct(
                 F.lit(level).alias("confidence"),
                 F.lit(tail).alias("tail"),
-                sorted_percentile(frame, percent).alias("value_at_risk"),
+                F.lit(percent).alias("percent"),
             )
             for level in levels
             for tail, percent in (("low", 100 - level), ("high", level))
         )
     )
-    limit, is_low, n_tail = F.col("value_at_risk"), F.col("tail") == "low", F.col("n")
-    count = F.when(is_low, count_at_most(frame, limit + ROUNDING_NOISE)).otherwise(
-        F.size(frame) - count_below(frame, limit - ROUNDING_NOISE)
-    )
-    beyond = F.slice(frame, F.when(is_low, 1).otherwise(-n_tail), n_tail)
+    limit = F.col("value_at_risk")
+    beyond = F.when(
+        F.col("tail") == "low", F.filter(frame, lambda price: price <= limit + ROUNDING_NOISE)
+    ).otherwise(F.filter(frame, lambda price: price >= limit - ROUNDING_NOISE))
     return (
         period_frames(prices, F.col(PRICE), DAILY)
         .select(MARKET, DAILY.column, frame, F.inline(F.when(F.size(frame) > 0, cases)))
-        .withColumn("n", count)
-        .withColumns({"tail_mean": array_sum(beyond) / n_tail, "n_tail": n_tail.cast("long")})
-        .drop(FRAME, "n")
+        .withColumn("value_at_risk", sorted_percentile(frame, F.col("percent")))
+        .withColumn("beyond", beyond)
+        .withColumn("tail_mean", array_mean(F.col("beyond")))
+        .withColumn("n_tail", F.size("beyond").cast("long"))
+        .drop(FRAME, "percent", "beyond")
     )
 
 

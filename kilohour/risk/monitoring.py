@@ -30,14 +30,13 @@ def monthly_var_breaches(prices: DataFrame) -> DataFrame:
         "is_complete": day_is_complete(),
         "tested": F.collect_list(F.when(time > midnight_of(day_of(time)), F.col(PRICE))),
     }
-    frames = period_frames(prices, F.col(PRICE), DAILY, own)
-    days = tail_risk(frames.where(F.col("is_complete") & (F.size("tested") > 0)))
+    testable = F.col("is_complete") & (F.size("tested") > 0) & (F.size(FRAME) > 0)
+    days = tail_risk(period_frames(prices, F.col(PRICE), DAILY, own).where(testable))
     gaps = F.transform("tested", lambda price: var - price)
     breaches = F.size("shortfalls")
     n_tested, n_breaches = F.sum(F.size("tested")), F.sum(breaches)
     return (
-        days.where(var.isNotNull())
-        .withColumn("shortfalls", F.filter(gaps, lambda gap: gap > ROUNDING_NOISE))
+        days.withColumn("shortfalls", F.filter(gaps, lambda gap: gap > ROUNDING_NOISE))
         .groupBy(MARKET, month_of(F.col(DAILY.column)).alias("month_start"))
         .agg(
             n_tested.alias("n_tested"),

@@ -176,3 +176,4 @@ WEATHER = Feed(
     spaced_headers=False,
 )
 FEEDS = (ENERGY, WEATHER)
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}

@@ -28,6 +28,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Call-site capture makes building expressions over dozens of measures several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default of 100 would keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -9,7 +9,7 @@ from kilohour.schema import INPUT_SCHEMAS, Feed
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which saves a job to infer it."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(_path(data_dir, name))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -18,8 +18,8 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with whatever columns and types its files have."""
-    return spark.read.parquet(_path(data_dir, name))
+    return spark.read.parquet(input_path(data_dir, name))
 
 
-def _path(data_dir: str, name: str) -> str:
+def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

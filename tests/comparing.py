@@ -62,3 +62,11 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array, toleran
         np.testing.assert_allclose(*values, rtol=tolerance, atol=tolerance, err_msg=name)
     else:
         np.testing.assert_array_equal(*values, err_msg=name)
+
+
+def as_records(rows: DataFrame, *order: str) -> list[dict[str, object]]:
+    return rows.toArrow().sort_by([(name, "ascending") for name in order]).to_pylist()
+
+
+def column_of(rows: DataFrame, name: str, *order: str) -> list[object]:
+    return [record[name] for record in as_records(rows, *(order or [name]))]
