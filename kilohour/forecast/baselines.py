@@ -13,7 +13,6 @@ from kilohour.forecast.samples import (
     TRAIN,
     ForecastData,
     SampleBatch,
-    flat_values,
     per_sample,
     sample_value,
 )
@@ -21,7 +20,7 @@ from kilohour.forecast.scaling import element_for, measure_names
 from kilohour.forecast.scoring import actual_and_predicted
 from kilohour.functions.statistics import array_sum, root_mean_square
 from kilohour.functions.values import ROUNDING_NOISE
-from kilohour.operators.segments import map_batches
+from kilohour.operators.batches import flat_values, map_batches
 from kilohour.schema import DAY_AHEAD_PRICE, MARKET, PRICE
 from kilohour.sources.tables import TableSpec
 

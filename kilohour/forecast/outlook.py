@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from kilohour.forecast.lstm import Network
 from kilohour.forecast.model import PriceModel
-from kilohour.forecast.samples import SEQUENCE_LENGTH, flat_values, latest_rows
-from kilohour.forecast.scaling import unscaled
+from kilohour.forecast.samples import SEQUENCE_LENGTH, latest_rows
+from kilohour.forecast.scaling import measure_array, unscaled
 from kilohour.forecast.scoring import WINDOWS_PER_PASS
 from kilohour.functions.clock import HOUR
-from kilohour.operators.segments import map_batches
+from kilohour.operators.batches import flat_values, map_batches, with_arrays
 from kilohour.schema import DAY_AHEAD_PRICE, MARKET, MODEL_MEASURES, PRICE, PRICE_LAGS, TIME
 
 HOURS_PER_DAY = 24
@@ -53,7 +53,7 @@ def next_day(model: PriceModel, usable: DataFrame) -> DataFrame:
 
 def _rolled_forward(model: PriceModel, usable: DataFrame, history: int, hours: int) -> DataFrame:
     """One row per market with at least `history` rows, holding its next scaled `predictions`."""
-    row = F.struct(TIME, F.array(*MODEL_MEASURES).alias("measures"))
+    row = F.struct(TIME, measure_array().alias("measures"))
     markets = (
         latest_rows(usable, history)
         .groupBy(MARKET)
@@ -76,7 +76,7 @@ def _rolled_forward(model: PriceModel, usable: DataFrame, history: int, hours: i
         passes = zip(*(np.split(array, cuts) for array in arrays))
         precise = network.in_double_precision()
         predictions = np.vstack([_roll(precise, *arguments, hours) for arguments in passes])
-        return batch.drop_columns("history").append_column("predictions", pa.array(list(predictions)))
+        return with_arrays(batch.drop_columns("history"), predictions=list(predictions))
 
     return map_batches(
         markets,

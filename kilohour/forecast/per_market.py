@@ -17,7 +17,8 @@ from kilohour.forecast.samples import TEST, TRAIN, ForecastData, SampleBatch, sa
 from kilohour.forecast.scaling import element_for
 from kilohour.forecast.scoring import squared_error
 from kilohour.forecast.training import open_trainer
-from kilohour.operators.segments import SEGMENT, map_batches
+from kilohour.operators.batches import map_batches, with_arrays
+from kilohour.operators.segments import SEGMENT
 from kilohour.schema import MARKET, PRICE
 from kilohour.session import materialize, small_table, spread, task_slots
 from kilohour.sources.folders import Folder
@@ -79,7 +80,7 @@ class MarketModels:
                 model.append(squared_error(Network(architecture, weights.values.to_numpy()), samples))
                 baseline.append(np.sum((samples.labels.astype(np.float64) - mean.as_py()) ** 2))
             kept = batch.select([MARKET, "train_samples", "n"])
-            return kept.append_column("model", pa.array(model)).append_column("baseline", pa.array(baseline))
+            return with_arrays(kept, model=model, baseline=baseline)
 
         means = data.train_means().select(MARKET, element_for("means", PRICE).alias("train_mean"))
         per_market = models.select(MARKET, "train_samples", "parameters").join(means, MARKET)

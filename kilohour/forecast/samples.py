@@ -28,6 +28,7 @@ from kilohour.forecast.scaling import (
     without_label,
 )
 from kilohour.functions.values import all_present, quotient
+from kilohour.operators.batches import flat_values
 from kilohour.operators.rows import top_per_key
 from kilohour.operators.segments import SEGMENT, cut_segments
 from kilohour.operators.series import Series, by_time
@@ -202,8 +203,3 @@ class SampleBatch(NamedTuple):
 
     def windows(self, samples: Sequence[int] | slice) -> np.ndarray:
         return self.features[self.label_rows[samples, None] + np.arange(-SEQUENCE_LENGTH, 0)]
-
-
-def flat_values(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """All numbers of a column of arrays, however nested, in order."""
-    return pc.list_flatten(arrays, recursive=True).to_numpy()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilohour.functions.values import ROUNDING_NOISE
-from kilohour.operators.segments import map_batches
+from kilohour.operators.batches import map_batches
 
 _ONE_SIDED = ("mean", "squares", "low", "high")
 _MOMENTS = ("n", "products", *(f"{name}_{side}" for side in "ab" for name in _ONE_SIDED))

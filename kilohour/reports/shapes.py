@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import day_of, floor_to_hour
+from kilohour.operators.batches import flat_values, map_batches, with_arrays
 from kilohour.risk.metrics import priced_hours
 from kilohour.schema import MARKET, PRICE, TIME
 
@@ -15,10 +16,9 @@ HOURS = range(24)
 CLUSTERS = 6
 
 # Clustering has settled once at most this share of the days would move to another cluster.
-_MOVING_SHARE = 0.005
-_MAX_REFINEMENTS = 100
-
-Centres = list[list[float]]
+_SETTLED_SHARE = 0.008
+_SEED_CANDIDATES = 1_024
+_MAX_STEPS = 200
 
 
 def daily_shapes(prices: DataFrame) -> DataFrame:
@@ -39,54 +39,82 @@ def daily_shapes(prices: DataFrame) -> DataFrame:
 
 def cluster_shapes(
     shapes: DataFrame, count: int = CLUSTERS, seed: int = 0
-) -> tuple[DataFrame, Centres]:
-    """Add `cluster` and `distance` to stored `shapes`; also return the clusters' centres.
+) -> tuple[DataFrame, np.ndarray]:
+    """Replace `shape` by `cluster` and `distance` in stored shapes; also return the centres.
 
-    MLlib's k-means does the search. It may stop early or leave a cluster empty, so its result is
-    refined until there are `count` non-empty clusters (or one per distinct shape), each centre is
-    the mean of its members, and nearly every day is nearest to its own.
+    This is k-means with one Spark job per step. It ends with `count` non-empty clusters, or one
+    per distinct shape, each centre the mean of its members and nearly every day nearest to its
+    own. MLlib's k-means promises none of that, and fails on fewer distinct shapes than clusters.
     """
-    if shapes.isEmpty():
-        unset = {"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")}
-        return shapes.withColumns(unset), []
-    search = KMeans(k=count, seed=seed, maxIter=50, tol=1e-3)
-    found = search.fit(shapes.select(array_to_vector("shape").alias("features")))
-    anchors = [centre.tolist() for centre in found.clusterCenters()]
-    for _ in range(_MAX_REFINEMENTS):
-        assigned = _with_distances(shapes, anchors).withColumn(
-            "cluster", (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
-        )
-        clusters = sorted(
-            assigned.groupBy("cluster")
-            .agg(
-                F.count("*").alias("size"),
-                F.array(*(F.avg(F.col("shape")[h]) for h in HOURS)).alias("centre"),
-                F.min("shape").alias("first"),
-                F.max("shape").alias("last"),
-            )
-            .collect()
-        )
-        centres = [cluster.centre for cluster in clusters]
-        mixed = [cluster for cluster in clusters if cluster.first != cluster.last]
-        if len(centres) < count and mixed:
-            largest = max(mixed, key=lambda cluster: cluster.size)
-            anchors = [c for c in centres if c != largest.centre] + [largest.first, largest.last]
-            continue
-        if len(centres) == len(anchors):
-            placed = _with_distances(assigned, centres).withColumn(
-                "distance", F.col("distances")[F.col("cluster")]
-            )
-            moving = placed.where(F.col("distance") > F.array_min("distances")).count()
-            if moving <= _MOVING_SHARE * sum(cluster.size for cluster in clusters):
-                return placed.drop("distances"), centres
-        anchors = centres
-    raise RuntimeError(f"The clusters did not settle in {_MAX_REFINEMENTS} refinements")
-
-
-def _with_distances(shapes: DataFrame, centres: Centres) -> DataFrame:
-    """Set `distances` to the Euclidean distances from each shape to each centre."""
-    listed = ", ".join("array(" + ", ".join(f"{x!r}D" for x in centre) + ")" for centre in centres)
-    squares = " + ".join(f"pow(shape[{h}] - centre[{h}], 2)" for h in HOURS)
-    return shapes.withColumn(
-        "distances", F.expr(f"transform(array({listed}), centre -> sqrt({squares}))")
+    points = shapes.select("shape")
+    drawn = points.distinct().orderBy(F.xxhash64("shape", F.lit(seed))).limit(_SEED_CANDIDATES)
+    candidates = _matrix(drawn.toArrow()["shape"])
+    earlier, centres = None, _spread_out(candidates, count, np.random.default_rng(seed))
+    for _ in range(_MAX_STEPS):
+        means, moved_share = _step(points, earlier, centres)
+        if moved_share <= _SETTLED_SHARE:
+            return _with_clusters(shapes, earlier, centres), centres
+        # Only the means of a full set of clusters can be the result.
+        earlier = centres if len(means) == len(centres) else None
+        while len(means) < len(centres):
+            loneliest = _squared_distances(candidates, means).min(axis=1).argmax()
+            means = np.vstack([means, candidates[loneliest]])
+        centres = means
+    raise RuntimeError(f"The clusters did not settle in {_MAX_STEPS} steps")
+
+
+def _spread_out(candidates: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007) among distinct shapes."""
+    centres = candidates[:1]
+    while len(centres) < min(count, len(candidates)):
+        weights = _squared_distances(candidates, centres).min(axis=1)
+        centres = np.vstack([centres, random.choice(candidates, p=weights / weights.sum())])
+    return centres
+
+
+def _step(
+    points: DataFrame, earlier: np.ndarray | None, centres: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The means of the non-empty clusters, and the share of days that changed cluster."""
+
+    def assign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shapes = _matrix(batch["shape"])
+        cluster = _nearest(shapes, centres)
+        moved = cluster != (-1 if earlier is None else _nearest(shapes, earlier))
+        return pa.record_batch({"cluster": cluster, "moved": moved, "shape": batch["shape"]})
+
+    mean = F.expr(f"array({', '.join(f'avg(shape[{hour}])' for hour in HOURS)})")
+    clusters = (
+        map_batches(points, assign, "cluster long, moved boolean, shape array<double>")
+        .groupBy("cluster")
+        .agg(F.count("*").alias("size"), F.count_if("moved").alias("moved"), mean.alias("mean"))
+        .toArrow()
+        .sort_by("cluster")
     )
+    moved, size = (sum(clusters[name].to_pylist()) for name in ("moved", "size"))
+    return _matrix(clusters["mean"]), moved / max(size, 1)
+
+
+def _with_clusters(shapes: DataFrame, anchors: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Put each day into the cluster of its nearest anchor, whose members' means are `centres`."""
+
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        curves = _matrix(batch["shape"])
+        cluster = _nearest(curves, anchors).astype(np.int32)
+        distance = np.linalg.norm(curves - centres[cluster], axis=1)
+        return with_arrays(batch.drop_columns("shape"), cluster=cluster, distance=distance)
+
+    kept = shapes.drop("shape").schema.toDDL()
+    return map_batches(shapes, place, f"{kept}, cluster int, distance double")
+
+
+def _matrix(shapes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return flat_values(shapes).reshape(-1, len(HOURS))
+
+
+def _squared_distances(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.stack([np.sum((shapes - centre) ** 2, axis=1) for centre in centres], axis=1)
+
+
+def _nearest(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _squared_distances(shapes, centres).argmin(axis=1)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilohour.functions.values import quotient
-from kilohour.operators.segments import SEGMENT, cut_segments, map_batches
+from kilohour.operators.batches import map_batches, with_arrays
+from kilohour.operators.segments import SEGMENT, cut_segments
 from kilohour.operators.series import Series, by_time
 from kilohour.risk.metrics import priced_hours
 from kilohour.schema import HOUR_KEY, MARKET, PRICE
@@ -119,10 +120,8 @@ def _score_segments(segments: pa.RecordBatch) -> pa.RecordBatch:
         is_whole = len(shocks) == n_changes.as_py()
         grids.append(grid[[grid[:, 2].argmin()]] if is_whole else grid)
     owners = np.repeat(np.arange(segments.num_rows), [len(grid) for grid in grids])
-    scores = segments.drop_columns("shock").take(owners)
-    for name, values in zip(("alpha", "beta", "loss_sum", "next_variance"), np.vstack(grids).T):
-        scores = scores.append_column(name, pa.array(values))
-    return scores
+    scores = dict(zip(("alpha", "beta", "loss_sum", "next_variance"), np.vstack(grids).T))
+    return with_arrays(segments.drop_columns("shock").take(owners), **scores)
 
 
 def _score_grid(shocks: np.ndarray, warm_up: int) -> np.ndarray:
