@@ -43,7 +43,7 @@ def filled_within_cities(weather_feed: DataFrame) -> DataFrame:
     n_missing = sum_of(F.col(name).isNull().cast("int") for name in WEATHER.readings)
     located = normalize(weather_feed, WEATHER).dropna(subset=[TIME, CITY])
     readings = first_per_key(located, WEATHER.key, ["seq"]).withColumn("n_missing", n_missing)
-    filled = forward_fill(readings, by_time(weather_feed, (MARKET, CITY)), WEATHER.readings)
+    filled = forward_fill(readings, by_time(weather_feed, CITY), WEATHER.readings)
     return filled.withColumn("avg_temp", midpoint_temperature()).select(
         *WEATHER_SCHEMA.names, (F.col("n_missing") - n_missing).alias("n_filled")
     )

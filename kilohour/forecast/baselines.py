@@ -19,9 +19,9 @@ from kilohour.forecast.samples import (
 from kilohour.forecast.scaling import element_for, measure_names
 from kilohour.forecast.scoring import actual_and_predicted
 from kilohour.functions.statistics import array_sum, root_mean_square
-from kilohour.functions.values import ROUNDING_NOISE
+from kilohour.functions.values import ROUNDING_NOISE, collect_in_order
 from kilohour.operators.batches import flat_values, map_batches
-from kilohour.schema import DAY_AHEAD_PRICE, MARKET, PRICE
+from kilohour.schema import DAY_AHEAD_PRICE, MARKET, MODEL_FEATURES, PRICE
 from kilohour.sources.tables import TableSpec
 
 RIDGE_PENALTY = 0.001
@@ -76,19 +76,26 @@ def fit_linear_models(data: ForecastData, penalty: float = RIDGE_PENALTY) -> Dat
     are shuffled and solved. The intercept is not penalised.
     """
 
-    def solve(market: pa.Table) -> pa.Table:
-        sums = flat_values(market["products"]).reshape(market.num_rows, -1).sum(axis=0)
-        size = round(len(sums) ** 0.5)
-        moments = sums.reshape(size, size) / sums[0]
-        penalties = np.diag([0.0] + [penalty] * (size - 2))
-        solution = np.linalg.solve(moments[:-1, :-1] + penalties, moments[:-1, -1])
-        return pa.table({MARKET: market[MARKET][:1], "intercept": solution[:1], "weights": [solution[1:]]})
+    def solve(markets: pa.RecordBatch) -> pa.RecordBatch:
+        size = len(MODEL_FEATURES) + 2
+        sums = flat_values(markets["products"]).reshape(-1, size, size)
+        moments = sums / sums[:, :1, :1]
+        penalties = np.diag([0.0] + [penalty] * len(MODEL_FEATURES))
+        solved = np.linalg.solve(moments[:, :-1, :-1] + penalties, moments[:, :-1, -1:])[..., 0]
+        return pa.record_batch(
+            {MARKET: markets[MARKET], "intercept": solved[:, 0], "weights": list(solved[:, 1:])}
+        )
 
     segments = data.segments(TRAIN).select(MARKET, "label", "features").sortWithinPartitions(MARKET)
-    products = map_batches(segments, _summed_products, f"{MARKET} long, products array<double>")
-    return products.groupBy(MARKET).applyInArrow(
-        solve, f"{MARKET} long, intercept double, weights array<double>"
+    totals = (
+        map_batches(segments, _summed_products, f"{MARKET} long, products array<double>")
+        .select(MARKET, F.posexplode("products").alias("cell", "product"))
+        .groupBy(MARKET, "cell")
+        .agg(F.sum("product").alias("total"))
+        .groupBy(MARKET)
+        .agg(collect_in_order(F.col("cell"), F.col("total")).alias("products"))
     )
+    return map_batches(totals, solve, f"{MARKET} long, intercept double, weights array<double>")
 
 
 def linear_predictions(models: DataFrame, data: ForecastData) -> DataFrame:

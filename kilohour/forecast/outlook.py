@@ -13,6 +13,7 @@ from kilohour.forecast.samples import SEQUENCE_LENGTH, latest_rows
 from kilohour.forecast.scaling import measure_array, unscaled
 from kilohour.forecast.scoring import WINDOWS_PER_PASS
 from kilohour.functions.clock import HOUR
+from kilohour.functions.values import collect_in_order
 from kilohour.operators.batches import flat_values, map_batches, with_arrays
 from kilohour.schema import DAY_AHEAD_PRICE, MARKET, MODEL_MEASURES, PRICE, PRICE_LAGS, TIME
 
@@ -53,14 +54,13 @@ def next_day(model: PriceModel, usable: DataFrame) -> DataFrame:
 
 def _rolled_forward(model: PriceModel, usable: DataFrame, history: int, hours: int) -> DataFrame:
     """One row per market with at least `history` rows, holding its next scaled `predictions`."""
-    row = F.struct(TIME, measure_array().alias("measures"))
     markets = (
         latest_rows(usable, history)
         .groupBy(MARKET)
         .agg(
             F.min(TIME).alias("window_start"),
             F.max(TIME).alias("window_end"),
-            F.sort_array(F.collect_list(row))["measures"].alias("history"),
+            collect_in_order(F.col(TIME), measure_array()).alias("history"),
         )
         .where(F.size("history") == history)
         .join(model.bounds.select(MARKET, "low", "span"), MARKET)

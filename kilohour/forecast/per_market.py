@@ -34,13 +34,13 @@ _IDENTITY = [MARKET, "train_samples", "checksum", "settings"]
 class MarketModels:
     """Trains the markets that lack a model, in waves that are each saved as they finish.
 
-    A market is trained within one task only if it has at most `max_task_samples`, which is about
-    fifteen years of hours. A larger one is trained across shards like the shared model.
+    A market is trained within one task only if it has at most `max_task_samples`, which a history
+    of five years stays below. A larger one is trained across shards like the shared model.
     """
 
     architecture: Architecture = Architecture(hidden_size=16, num_layers=1)
     settings: TrainingSettings = TrainingSettings(epochs=20, learning_rate=0.01)
-    max_task_samples: int = 131_072
+    max_task_samples: int = 32_768
     markets_per_slot: int = 32
 
     def update(self, data: ForecastData, root: Folder) -> DataFrame:
@@ -53,7 +53,7 @@ class MarketModels:
         settings = json.dumps(asdict(self.architecture) | asdict(self.settings))
         wanted = segments.groupBy(MARKET).agg(
             F.sum(sample_count()).alias("train_samples"),
-            F.bit_xor(F.xxhash64(SEGMENT, "label", "features")).alias("checksum"),
+            F.bit_xor(F.xxhash64(SEGMENT, "label")).alias("checksum"),
             F.lit(settings).alias("settings"),
         )
         lacking = wanted.join(table.read(), _IDENTITY, "left_anti") if table.exists() else wanted
@@ -61,9 +61,10 @@ class MarketModels:
         fits_task = F.col("train_samples") <= self.max_task_samples
         n_waves = max(1, math.ceil(lacking.count() / (self.markets_per_slot * task_slots(spark))))
         for wave in range(n_waves):
-            markets = lacking.where(fits_task & (F.pmod(F.xxhash64(MARKET), n_waves) == wave))
-            weights = self._train_in_tasks(segments.join(markets, MARKET, "left_semi"))
-            table.upsert(weights.join(markets, MARKET))
+            in_wave = F.pmod(F.xxhash64(MARKET), n_waves) == wave
+            markets = lacking.where(fits_task & in_wave)
+            due = segments.where(in_wave).join(markets, MARKET, "left_semi")
+            table.upsert(self._train_in_tasks(due).join(markets, MARKET))
         for (market,) in lacking.where(~fits_task).select(MARKET).toLocalIterator():
             weights = self._train_in_shards(segments.where(F.col(MARKET) == market), market)
             table.upsert(weights.join(lacking, MARKET))

@@ -46,6 +46,11 @@ def quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def collect_in_order(position: Column, value: Column) -> Column:
+    """An aggregate for groups of bounded size: the values, nulls included, by `position`."""
+    return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
+
+
 def last_elements(values: Column, count: int) -> Column:
     """The last `count` elements of an array, or all of a shorter one."""
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)

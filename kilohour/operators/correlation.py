@@ -18,16 +18,18 @@ _ONE_SIDED = ("mean", "squares", "low", "high")
 _MOMENTS = ("n", "products", *(f"{name}_{side}" for side in "ab" for name in _ONE_SIDED))
 
 
-def column_correlations(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def column_correlations(
+    rows: DataFrame, key: str, part: Column, columns: Sequence[str]
+) -> DataFrame:
     """One row per value of a bigint `key` and pair of columns, over the rows having both.
 
-    Each Arrow batch is reduced to moments by a few matrix products, where SQL would need hundreds
-    of aggregates per row. Only moments are shuffled. A column that is constant over a pair's rows
-    gives a null correlation.
+    `part` cuts a key's rows into pieces of a size that one task can take. Tasks reduce their rows
+    to moments by a few matrix products, where SQL would need hundreds of aggregates per row, and
+    the moments are then pooled. A column that is constant over a pair's rows gives null.
     """
     names = sorted(columns)
     moments = map_batches(
-        rows.select(key, *names).sortWithinPartitions(key),
+        rows.repartition(key, part).select(key, *names).sortWithinPartitions(key),
         partial(_batch_moments, key=key, names=names),
         f"{key} long, pair long, " + ", ".join(f"{name} double" for name in _MOMENTS),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.statistics import interpolate, percentile_rank
+from kilohour.functions.values import all_present
 from kilohour.operators.series import Series
 
 # A block covers values within about one part in this many of each other.
@@ -21,13 +22,14 @@ def exact_percentiles(
 
     Spark's `percentile` holds all distinct values of a group in one task's memory. Here equal
     values are counted first, a running sum over ranges of values gives each its ranks, and only
-    the values at the wanted ranks reach the final aggregate. Keys and values must not be null.
+    the values at the wanted ranks reach the final aggregate. Null keys and values are left out.
     """
     value, copies, end, size = (F.col(name) for name in (column, "_copies", "_end", "_size"))
     block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BLOCKS_PER_LOG_UNIT)
     series = Series(keys, value, block)
+    present = rows.where(all_present([*keys, column]))
     ranked = series.with_columns(
-        rows.groupBy(*keys, column).agg(F.count("*").alias("_copies")),
+        present.groupBy(*keys, column).agg(F.count("*").alias("_copies")),
         {"_end": series.running_sum(copies), "_size": series.total(copies)},
     )
 

@@ -5,23 +5,24 @@ neighbouring rows instead. Each block runs the window on its own and is then cor
 inherits from the others, which is worked out from one summary row per block. The results equal
 the plain window's.
 
-Cutting costs an extra pass, so it is kept for the series that need it: `Series.measured_on`
-counts rows per market, and short series stay whole. When all are short the plan is just the
-plain window, and later steps on the same key reuse its shuffle.
+Cutting costs an extra pass, so it is kept for the series that need it: `by_arrival` and its
+siblings count the rows per market first, and short series stay whole. When all are short the plan
+is just the plain window, and later steps on the same key reuse its shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import INSTANT, epoch_micros
-from kilohour.functions.values import last_elements, quotient
+from kilohour.functions.values import collect_in_order, last_elements, quotient
 from kilohour.schema import MARKET, TIME
 
 BLOCK_ROWS_SETTING = "spark.kilohour.blockRows"
@@ -61,14 +62,6 @@ class Series:
     block: Column
     long_ids: tuple[object, ...] | None = None
 
-    def measured_on(self, rows: DataFrame) -> Series:
-        """Cut only what is long in `rows`. This runs one job over the first key column."""
-        counts = rows.groupBy(self.keys[0]).count()
-        long_series = counts.where(F.col("count") > block_rows(rows.sparkSession))
-        found = long_series.orderBy(self.keys[0]).limit(MAX_LISTED_SERIES + 1).collect()
-        listed = tuple(row[0] for row in found) if len(found) <= MAX_LISTED_SERIES else None
-        return replace(self, long_ids=listed)
-
     def with_columns(self, rows: DataFrame, functions: Mapping[str, SeriesFunction]) -> DataFrame:
         """Add or replace columns. Functions given together share one shuffle and one summary."""
         if self._whole:
@@ -135,8 +128,7 @@ class Series:
         """The value `offset` rows earlier, null at the start of a series."""
 
         def tail() -> Column:
-            in_order = F.sort_array(F.collect_list(F.struct(self.position, value.alias("value"))))
-            return last_elements(in_order["value"], offset)
+            return last_elements(collect_in_order(self.position, value), offset)
 
         def tail_before(tails: Column) -> Column:
             # No block is empty, so the `offset` blocks before this one hold enough rows.
@@ -209,28 +201,40 @@ class Series:
         return self._blocks(Window.unboundedPreceding, -1)
 
 
-def block_rows(spark: SparkSession) -> int:
-    """The most rows of one series that a task takes in one piece."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-
-
 def by_arrival(feed: DataFrame) -> Series:
     """Each market's rows in `seq` order. As `seq` is unique, a block cannot exceed its width."""
-    seq = F.col("seq")
-    return Series((MARKET,), seq, quotient(seq, block_rows(feed.sparkSession))).measured_on(feed)
+    long_ids, block_rows = _long_markets(feed)
+    return Series((MARKET,), F.col("seq"), quotient(F.col("seq"), block_rows), long_ids)
 
 
 def by_delivery(lines: DataFrame) -> Series:
     """Each market's rows by `file_id` and `line_no`. A block is a range of whole files."""
-    files_per_block = max(1, block_rows(lines.sparkSession) // _LINES_PER_DELIVERY)
-    block = quotient(F.col("file_id"), files_per_block)
-    return Series((MARKET,), F.struct("file_id", "line_no"), block).measured_on(lines)
+    long_ids, block_rows = _long_markets(lines)
+    block = quotient(F.col("file_id"), max(1, block_rows // _LINES_PER_DELIVERY))
+    return Series((MARKET,), F.struct("file_id", "line_no"), block, long_ids)
 
 
-def by_time(rows: DataFrame, keys: tuple[str, ...] = (MARKET,)) -> Series:
-    """Rows in time order. A block stays within bounds even with a reading every minute."""
-    width = timedelta(minutes=block_rows(rows.sparkSession)) // INSTANT
-    return Series(keys, F.col(TIME), quotient(epoch_micros(F.col(TIME)), width)).measured_on(rows)
+def by_time(rows: DataFrame, *subkeys: str) -> Series:
+    """Each market's rows in time order, in one series per value of `subkeys`, such as the city.
+
+    A block stays within its size even with a reading every minute. `rows` is only counted, so it
+    may be any table with at least as many rows per market, such as the raw feed.
+    """
+    long_ids, block_rows = _long_markets(rows)
+    block = quotient(epoch_micros(F.col(TIME)), timedelta(minutes=block_rows) // INSTANT)
+    return Series((MARKET, *subkeys), F.col(TIME), block, long_ids)
+
+
+def _long_markets(rows: DataFrame) -> tuple[tuple[int, ...] | None, int]:
+    """The markets to cut and the size of their blocks. This runs one job over `market_id`.
+
+    Blocks grow with the root of the longest series, so that its summaries fit one task as well.
+    """
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    counts = rows.groupBy(MARKET).count().where(F.col("count") > block_rows)
+    sizes = dict(counts.orderBy(F.desc("count")).limit(MAX_LISTED_SERIES + 1).collect())
+    long_ids = tuple(sorted(sizes)) if len(sizes) <= MAX_LISTED_SERIES else None
+    return long_ids, max(block_rows, math.isqrt(max(sizes.values(), default=0)))
 
 
 def forward_fill(rows: DataFrame, series: Series, columns: Iterable[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from kilohour.plans.journal import Journal
 from kilohour.risk.corrections import PriceBook
 from kilohour.risk.metrics import DAILY_RISK, daily_risk
 from kilohour.schema import MARKET, WEATHER, Feed
-from kilohour.session import materialize, run_together
+from kilohour.session import materialized, run_together
 from kilohour.sources.deliveries import overlong_lines, parse_deliveries, well_formed_rows
 from kilohour.sources.folders import Folder
 from kilohour.sources.tables import Table, TableSpec
@@ -57,10 +57,10 @@ class DeliveryMerge:
             self._finish(files, label)
 
     def _finish(self, files: DataFrame, label: str) -> None:
-        with self._journal.step(label):
-            taken = files.join(self.merged_files.written(label), "file_id", "left_semi")
-            parsed = materialize(parse_deliveries(taken, self._feed))
-            rows, quarantine = well_formed_rows(parsed), Table(self._root, overlong_table(self._feed))
+        taken = files.join(self.merged_files.written(label), "file_id", "left_semi")
+        quarantine = Table(self._root, overlong_table(self._feed))
+        with self._journal.step(label), materialized(parse_deliveries(taken, self._feed)) as parsed:
+            rows = well_formed_rows(parsed)
             run_together(
                 self._root.spark,
                 lambda: self._add(rows, by_delivery(rows), label),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilohour.etl.cleaning import clean
 from kilohour.etl.joining import weather_statistics
 from kilohour.functions.clock import hours_between, month_of
 from kilohour.functions.values import all_present, present_number
@@ -49,12 +50,12 @@ def filled_runs(rows: DataFrame, feed: Feed) -> DataFrame:
     return aggregate_each(last_present, [MARKET], "measure", feed.readings, audit)
 
 
-def time_gaps(cleaned: DataFrame, feed: Feed) -> DataFrame:
-    """Neighbouring times of a cleaned series that lie more than an hour apart."""
+def time_gaps(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The neighbouring times that lie more than an hour apart once a raw feed is cleaned."""
     # Cleaned names are never blank, so the empty name can stand for the unnamed city in a key.
     city = F.coalesce(CITY, F.lit("")) if feed.place_columns else F.lit("")
-    times = cleaned.select(*HOUR_KEY, city.alias(CITY))
-    series = by_time(times, (MARKET, CITY))
+    times = clean(rows, feed).select(*HOUR_KEY, city.alias(CITY))
+    series = by_time(rows, CITY)
     hours = hours_between(F.col("last_seen"), F.col(TIME))
     return (
         series.with_columns(times, {"last_seen": series.lag(F.col(TIME))})

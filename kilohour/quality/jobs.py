@@ -12,7 +12,7 @@ from kilohour.etl.loading import cleaned_feed, cleaned_feeds
 from kilohour.operators.rows import union_all
 from kilohour.quality import coverage, profiling, validation
 from kilohour.schema import ENERGY, FEEDS, MARKET, WEATHER, Feed
-from kilohour.session import materialize, run_for_each
+from kilohour.session import run_for_each
 from kilohour.sources.inputs import read_as_stored, read_feed
 from kilohour.sources.tables import TableSpec, output_folder, store
 
@@ -89,12 +89,9 @@ def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gaps in every cleaned series, which lags and windows by row silently step over."""
-
-    def gaps(feed: Feed) -> DataFrame:
-        times = materialize(cleaned_feed(spark, data_dir, feed).select(*feed.key))
-        return coverage.time_gaps(times, feed)
-
-    return _for_both_feeds(spark, gaps)
+    return _for_both_feeds(
+        spark, lambda feed: coverage.time_gaps(read_feed(spark, data_dir, feed), feed)
+    )
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from kilohour.functions.values import present_number, present_text
 from kilohour.operators.rows import aggregate_each, top_per_key, union_all
 from kilohour.operators.series import Series
 from kilohour.schema import CITY, ENERGY, MARKET, PRICE, TIME, Feed
+from kilohour.session import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -86,15 +87,14 @@ def sketched_profile(rows: DataFrame) -> DataFrame:
 def ranked_city_counts(stages: dict[str, DataFrame]) -> DataFrame:
     """Rows per city name in each stage's weather, ranked within the market, most frequent first."""
     counts = union_all(
-        rows.where(present_text(F.col(CITY)).isNotNull())
-        .groupBy(F.lit(stage).alias("stage"), MARKET, CITY)
-        .agg(F.count("*").alias("row_count"))
+        rows.groupBy(F.lit(stage).alias("stage"), MARKET, CITY).agg(F.count("*").alias("row_count"))
         for stage, rows in stages.items()
     )
     rarity = (-F.col("row_count")).alias("rarity")
     prefix = F.substring(CITY, 1, _NAME_PREFIX_LENGTH).alias("prefix")
     series = Series((MARKET, "stage"), F.struct(rarity, CITY), F.struct(rarity, prefix))
-    return series.with_columns(counts, {"city_rank": series.running_sum(F.lit(1))})
+    named = materialize(counts.where(present_text(F.col(CITY)).isNotNull()))
+    return series.with_columns(named, {"city_rank": series.running_sum(F.lit(1))})
 
 
 def head_and_tail(rows: DataFrame, feed: Feed, count: int = 5) -> DataFrame:

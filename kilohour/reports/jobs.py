@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilohour.etl.joining import feature_frame, weather_statistics, with_mean_weather
 from kilohour.etl.loading import cleaned_feed, cleaned_feeds
 from kilohour.operators.correlation import column_correlations
 from kilohour.reports import shapes, summaries
 from kilohour.risk.metrics import daily_risk
-from kilohour.schema import ENERGY, MARKET, MODEL_MEASURES
+from kilohour.schema import ENERGY, MARKET, MODEL_MEASURES, TIME
 from kilohour.session import materialize, small_table
 from kilohour.sources.inputs import read_input
 from kilohour.sources.tables import Table, TableSpec, output_folder, store
@@ -46,7 +47,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the forecasting measures per market, to see what drives prices and what repeats."""
     energy, weather = cleaned_feeds(spark, data_dir)
     features = feature_frame(energy, weather_statistics(weather))
-    return column_correlations(features, MARKET, MODEL_MEASURES)
+    return column_correlations(features, MARKET, F.year(TIME), MODEL_MEASURES)
 
 
 def price_by_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,10 +109,11 @@ def volatility_leaders(weekly_risk: DataFrame, top: int = 10) -> DataFrame:
     rated = weekly_risk.where(volatility.isNotNull()).withColumn("standing", standing)
     leaders = top_per_key(rated, [week], ["standing"], top, "volatility_rank")
     week_before = rated.select(F.date_add(week, WEEK.days).alias(week), MARKET, "standing")
-    former = week_before.join(leaders, [week, MARKET], "left_semi")
+    # The broadcast sides have at most `top` rows per calendar week, however many markets exist.
+    former = week_before.join(F.broadcast(leaders), [week, MARKET], "left_semi")
     previous_ranks = (
         week_before.select(week, F.col("standing").alias("rival"))
-        .join(former, week)
+        .join(F.broadcast(former), week)
         .groupBy(week, MARKET)
         .agg(F.count_if(F.col("rival") <= F.col("standing")).alias("previous_rank"))
     )

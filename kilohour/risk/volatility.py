@@ -28,7 +28,8 @@ GARCH_SEGMENT_LENGTH = 16_384
 _GRID_STEPS = 100
 # After this many changes even the slowest beta has forgotten its start: 0.99 ** 5000 < 1e-21.
 _GARCH_MEMORY = 5_000
-_ROWS_PER_PASS = 512
+_ROWS_PER_PASS = 1_024
+_FACTORS_PER_LOG = 16
 
 
 def _price_changes(prices: DataFrame) -> tuple[DataFrame, Series]:
@@ -137,11 +138,23 @@ def _score_grid(shocks: np.ndarray, warm_up: int) -> np.ndarray:
     grid = []
     for beta_index, path in enumerate(np.ascontiguousarray(excess.T)):
         alphas = steps[: _GRID_STEPS - beta_index]
-        losses = np.zeros_like(alphas)
-        for start in range(warm_up, len(shocks), _ROWS_PER_PASS):
-            scored = shocks[start : start + _ROWS_PER_PASS]
-            variance = 1 + np.outer(alphas, path[start : start + len(scored)])
-            losses += np.log(variance).sum(axis=1) + (1 / variance) @ scored
+        losses = _summed_losses(alphas, path[warm_up:-1], shocks[warm_up:])
         betas = np.full_like(alphas, steps[beta_index])
         grid.append(np.column_stack([alphas, betas, losses, 1 + alphas * path[-1]]))
     return np.vstack(grid)
+
+
+def _summed_losses(alphas: np.ndarray, excess: np.ndarray, shocks: np.ndarray) -> np.ndarray:
+    """For each alpha, the sum of `log(variance) + shock / variance`.
+
+    One logarithm of a product stands for several. Padding has a variance of 1 and adds nothing.
+    """
+    excess, shocks = (np.pad(x, (0, -len(x) % _FACTORS_PER_LOG)) for x in (excess, shocks))
+    terms, weights = np.vander(excess, 2), np.vander(alphas, 2).T
+    losses = np.zeros_like(alphas)
+    for start in range(0, len(shocks), _ROWS_PER_PASS):
+        rows = slice(start, start + _ROWS_PER_PASS)
+        variance = terms[rows] @ weights
+        products = variance.reshape(_FACTORS_PER_LOG, -1, len(alphas)).prod(axis=0)
+        losses += np.log(products).sum(axis=0) + shocks[rows] @ np.reciprocal(variance, variance)
+    return losses

@@ -30,6 +30,11 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a stream generates more classes than the default of 100 would keep compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The price streams never expire their state, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -50,8 +55,10 @@ def is_local(spark: SparkSession) -> bool:
 
 def task_slots(spark: SparkSession) -> int:
     """How many partitions keep the cluster busy with work that is heavy for its size."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -61,11 +68,15 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = Folder(spark, _checkpoint_root(spark)) / f"kilohour-{uuid.uuid4().hex}"
+    folder = _unused_folder(spark)
     folder.create_until_exit()
     return folder
 
 
+def _unused_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, _checkpoint_root(spark)) / f"kilohour-{uuid.uuid4().hex}"
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -83,7 +94,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used rather than `checkpoint()`, which computes its input twice and cannot skip
     columns when read.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+    return _written_to(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy is removed after the block, as a stream's batches need."""
+    with _unused_folder(rows.sparkSession).created_for_block() as folder:
+        yield _written_to(folder, rows)
+
+
+def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -43,12 +43,18 @@ class Folder:
 
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        file_system, path = self._locate()
-        if file_system.exists(path):
-            raise FileExistsError(self.path)
-        file_system.mkdirs(path)
+        file_system, path = self._create_new()
         file_system.deleteOnExit(path)
 
+    @contextmanager
+    def created_for_block(self) -> Iterator[Folder]:
+        """Create the folder, which must be new, and remove it again after the block."""
+        file_system, path = self._create_new()
+        try:
+            yield self
+        finally:
+            file_system.delete(path, True)
+
     def children_holding(self, file_name: str) -> list[Folder]:
         """The subfolders that contain a file of this name, in name order."""
         file_system, pattern = (self / "*" / file_name)._locate()
@@ -80,6 +86,13 @@ class Folder:
         if file_system.exists(target) or not file_system.rename(source, target):
             raise OSError(f"Could not rename {old_name} to {new_name} in {self.path}")
 
+    def _create_new(self) -> tuple[Any, Any]:
+        file_system, path = self._locate()
+        if file_system.exists(path):
+            raise FileExistsError(self.path)
+        file_system.mkdirs(path)
+        return file_system, path
+
     def _locate(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

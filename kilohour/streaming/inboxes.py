@@ -42,6 +42,10 @@ def batch_writer(
     ).option("checkpointLocation", (root / "checkpoints" / name).path)
 
 
+def batch_number(label: str) -> int:
+    return int(label.rpartition("-")[2])
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume a stream from its checkpoint, process what has arrived, and stop."""
     query = writer.trigger(availableNow=True).start()

@@ -10,7 +10,7 @@ from kilohour.functions.clock import day_of
 from kilohour.risk.corrections import VERSION_ORDER, PriceBook, quarantine_untimed
 from kilohour.risk.metrics import HOURLY_RISK, day_is_complete, price_bar
 from kilohour.schema import HOUR_KEY, INPUT_SCHEMAS, MARKET, PRICE, PRICES, TIME
-from kilohour.session import materialize, run_together
+from kilohour.session import materialized, run_together
 from kilohour.sources.folders import Folder
 from kilohour.sources.tables import Table, TableSpec
 from kilohour.streaming.inboxes import batch_writer
@@ -46,13 +46,14 @@ def keep_latest_prices(updates: DataFrame, root: Folder) -> DataStreamWriter:
 
     def handle(batch: DataFrame, label: str) -> None:
         # Reading the batch once keeps its stateful operators from running twice.
-        changed = materialize(batch)
-        as_updates = changed.select(INPUT_SCHEMAS["price_updates"].names)
-        run_together(
-            root.spark,
-            lambda: Table(root, LATEST_PRICES).upsert(changed.where(F.col(TIME).isNotNull()), label),
-            lambda: quarantine_untimed(as_updates, root, label),
-        )
+        with materialized(batch) as changed:
+            timed = changed.where(F.col(TIME).isNotNull())
+            as_updates = changed.select(INPUT_SCHEMAS["price_updates"].names)
+            run_together(
+                root.spark,
+                lambda: Table(root, LATEST_PRICES).upsert(timed, label),
+                lambda: quarantine_untimed(as_updates, root, label),
+            )
 
     return batch_writer(winners, root, "latest_prices", handle).outputMode("update")
 

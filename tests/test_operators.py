@@ -125,7 +125,9 @@ def test_exact_percentiles_handle_ties_signs_and_single_values(spark):
     ]
 
 
-def test_correlations_use_each_pairs_own_rows_across_partitions(spark):
+def test_correlations_use_each_pairs_own_rows_across_batches(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     dice = np.random.default_rng(0)
     base = dice.normal(size=200)
     columns = {
@@ -137,7 +139,7 @@ def test_correlations_use_each_pairs_own_rows_across_partitions(spark):
     }
     rows = [(1, *(None if np.isnan(x) else x for x in row)) for row in zip(*columns.values())]
     table = small_table(spark, rows, "key long, " + ", ".join(f"{name} double" for name in columns))
-    found = as_records(column_correlations(table.repartition(5), "key", columns), "measure_a", "measure_b")
+    found = as_records(column_correlations(table, "key", F.lit(0), columns), "measure_a", "measure_b")
     for record, (a, b) in zip(found, combinations(columns, 2), strict=True):
         both = ~np.isnan(columns[a] + columns[b])
         x, y = columns[a][both], columns[b][both]
