@@ -32,14 +32,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output", help="where tables, state and models are kept between runs")
     run.add_argument("--staging", help="where reloads keep their stages (default: in the output)")
-    run.add_argument("--save-result", action="store_true", help="also store the result as results/JOB")
+    run.add_argument("--model", help="a saved model's folder, used in place of model_weights")
+    run.add_argument(
+        "--save-result", action="store_true", help="also store the result as results/JOB"
+    )
     run.set_defaults(command=_run)
 
-    convert = commands.add_parser("import-csv", help="turn plain CSV files into a feed's input table")
+    convert = commands.add_parser(
+        "import-csv", help="turn plain CSV files into a feed's input table"
+    )
     convert.add_argument("feed", choices=FEEDS_BY_NAME)
     convert.add_argument("path", help="a CSV file or a folder of them")
     convert.add_argument("--data", required=True, help="the folder that gets the new input table")
-    convert.add_argument("--market", type=int, default=0, help="for files without a market_id column")
+    convert.add_argument(
+        "--market", type=int, default=0, help="for files without a market_id column"
+    )
     convert.set_defaults(command=_import_csv)
     return parser
 
@@ -55,7 +62,11 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.save_result and not arguments.output:
         raise SystemExit("--save-result needs --output")
     spark, job = build_session(), all_jobs()[arguments.job]
-    folders = {"output_dir": arguments.output, "staging_dir": arguments.staging}
+    folders = {
+        "output_dir": arguments.output,
+        "staging_dir": arguments.staging,
+        "model_dir": arguments.model,
+    }
     accepted = inspect.signature(job).parameters
     result = job(spark, arguments.data, **{k: path for k, path in folders.items() if k in accepted})
     if arguments.save_result:

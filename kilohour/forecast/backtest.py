@@ -16,7 +16,7 @@ from kilohour.functions.clock import HOUR, week_of
 from kilohour.functions.statistics import root_mean_square
 from kilohour.functions.values import all_present, sum_of
 from kilohour.operators.trailing import Trailing, with_trailing
-from kilohour.schema import DAY_AHEAD_PRICE, HOUR_KEY, MARKET, PRICE, TIME
+from kilohour.schema import DAY_AHEAD_PRICE, MARKET, PRICE, TIME
 
 MIN_TRAIN_CASES = 168
 
@@ -29,14 +29,15 @@ def walk_forward(prices: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame
 
     The model predicts a price from the one an hour before and from its day-ahead price.
     """
-    weeks = _with_earlier_moments(_weekly_moments(prices)).where(F.col("n_train") >= MIN_TRAIN_CASES)
-    return _with_weights(weeks, penalty).select(
+    weeks = _with_earlier_moments(_weekly_moments(prices))
+    fitted = _with_weights(weeks.where(F.col("n_train") >= MIN_TRAIN_CASES), penalty)
+    return fitted.select(
         MARKET, "week_start", "n_train", "n_test", _model_rmse().alias("model_rmse"), "naive_rmse"
     )
 
 
 def _weekly_moments(prices: DataFrame) -> DataFrame:
-    named = prices.select(*HOUR_KEY, F.col(PRICE).alias("actual"), F.col(DAY_AHEAD_PRICE).alias("ahead"))
+    named = prices.withColumnsRenamed({PRICE: "actual", DAY_AHEAD_PRICE: "ahead"})
     previous = {"previous": Trailing(F.max("actual"), HOUR, HOUR)}
     cases = with_trailing(named, [MARKET], F.col(TIME), previous).where(all_present(_VARIABLES))
     return cases.groupBy(MARKET, week_of(F.col(TIME)).alias("week_start")).agg(
@@ -59,7 +60,9 @@ def _with_earlier_moments(weeks: DataFrame) -> DataFrame:
     def earlier_mean(value: Column) -> Column:
         return F.sum(n * value).over(earlier) / F.sum(n).over(earlier)
 
-    relative = {f"mean_{name}": value - F.first(value).over(in_order) for name, value in mean.items()}
+    relative = {
+        f"mean_{name}": value - F.first(value).over(in_order) for name, value in mean.items()
+    }
     covariances = {
         f"train_{a}_{b}": earlier_mean(_covariance("test", a, b) + mean[a] * mean[b])
         - earlier_mean(mean[a]) * earlier_mean(mean[b])

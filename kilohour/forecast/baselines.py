@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.forecast.samples import (
-    SEQUENCE_LENGTH,
+    SAMPLE_COLUMNS,
     TEST,
     TRAIN,
     ForecastData,
@@ -30,10 +30,10 @@ LINEAR_MODELS = TableSpec("linear_price_models", (MARKET,))
 
 def naive_errors(data: ForecastData) -> DataFrame:
     """Per market, the errors of four simple forecasts on the network's own test samples."""
-    price, series = F.col(PRICE), data.series
-    lags = {"previous_row": series.lag(price), "previous_day": series.lag(price, SEQUENCE_LENGTH)}
+    price, series, steps = F.col(PRICE), data.series, data.sequence_length
+    lags = {"previous_row": series.lag(price), "previous_day": series.lag(price, steps)}
     rows = series.with_columns(data.rows, lags).withColumn("day_ahead", F.col(DAY_AHEAD_PRICE))
-    actual = F.when((F.col("split") == TEST) & (F.col("split_index") >= SEQUENCE_LENGTH), price)
+    actual = F.when((F.col("split") == TEST) & (F.col("split_index") >= steps), price)
     errors = {name: root_mean_square(actual - F.col(name)) for name in (*lags, "day_ahead")}
     # A constant forecast's squared error is the variance plus the square of its bias.
     bias = F.avg(actual) - F.avg(F.when(F.col("split") == TRAIN, price))
@@ -86,7 +86,7 @@ def fit_linear_models(data: ForecastData, penalty: float = RIDGE_PENALTY) -> Dat
             {MARKET: markets[MARKET], "intercept": solved[:, 0], "weights": list(solved[:, 1:])}
         )
 
-    segments = data.segments(TRAIN).select(MARKET, "label", "features").sortWithinPartitions(MARKET)
+    segments = data.segments(TRAIN).select(MARKET, *SAMPLE_COLUMNS).sortWithinPartitions(MARKET)
     totals = (
         map_batches(segments, _summed_products, f"{MARKET} long, products array<double>")
         .select(MARKET, F.posexplode("products").alias("cell", "product"))

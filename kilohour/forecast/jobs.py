@@ -1,4 +1,8 @@
-"""Jobs that prepare samples, train models and forecast prices."""
+"""Jobs that prepare samples, train models and forecast prices.
+
+"The saved model" is the one in `model_dir`, as a training job left it. Without that folder it is
+the network of the input table `model_weights`, with bounds fitted on the feeds.
+"""
 
 from __future__ import annotations
 
@@ -17,12 +21,19 @@ from kilohour.forecast.model import MODEL_FOLDER, PriceModel, network_from_table
 from kilohour.forecast.optimizer import TrainingSettings
 from kilohour.forecast.per_market import MarketModels
 from kilohour.forecast.quantile import INPUTS, QuantileModel
-from kilohour.forecast.samples import TEST, TRAIN, VALIDATION, ForecastData, windows
+from kilohour.forecast.samples import (
+    SEQUENCE_LENGTH,
+    TEST,
+    TRAIN,
+    VALIDATION,
+    ForecastData,
+    windows,
+)
 from kilohour.forecast.scaling import BOUNDS, bounds_by_measure
 from kilohour.forecast.training import Trained, open_trainer
 from kilohour.functions.statistics import root_mean_square
 from kilohour.schema import HOUR_KEY, TIME
-from kilohour.session import small_table
+from kilohour.session import run_together, small_table
 from kilohour.sources.folders import Folder
 from kilohour.sources.inputs import read_input
 from kilohour.sources.tables import TableSpec, output_folder, store
@@ -46,8 +57,27 @@ def _with_saved_bounds(data: ForecastData, root: Folder) -> ForecastData:
     return data.with_bounds(store(data.bounds, root, BOUNDS))
 
 
-def _given_network(spark: SparkSession, data_dir: str) -> Network:
-    return network_from_table(read_input(spark, data_dir, "model_weights"))
+def _model_and_data(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> tuple[PriceModel, ForecastData]:
+    if model_dir:
+        return PriceModel.load(Folder(spark, str(model_dir))), _from_feeds(spark, data_dir)
+    network, data = run_together(
+        spark,
+        lambda: network_from_table(read_input(spark, data_dir, "model_weights")),
+        lambda: _from_feeds(spark, data_dir),
+    )
+    return PriceModel(network, data.bounds), data
+
+
+def _save(
+    trained: Trained, data: ForecastData, settings: TrainingSettings, root: Folder
+) -> PriceModel:
+    """The trained model. It is saved unless there was nothing to train on."""
+    model = PriceModel(trained.network, data.bounds, asdict(settings), data.sequence_length)
+    if trained.history:
+        model.save(root / MODEL_FOLDER)
+    return model
 
 
 def _train(
@@ -90,18 +120,20 @@ def price_forecast_job(
     data_dir: str,
     output_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(epochs=20),
+    architecture: Architecture = Architecture(),
+    sequence_length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Forecast end to end: store the tables, train the LSTM, save it and score the test period."""
     root = output_folder(spark, output_dir)
     data = _with_saved_bounds(_from_tables(*store_feeds(data_dir, root)), root)
-    (trained,) = _train(data, [Architecture()], settings, root)
-    predictions = scoring.predict_test_period(trained.network, data)
+    data = data.with_sequence_length(sequence_length)
+    (trained,) = _train(data, [architecture], settings, root)
+    predictions = scoring.predict_test_period(_save(trained, data, settings, root), data)
     if not trained.history:
         return predictions.limit(0)
-    PriceModel(trained.network, data.bounds, asdict(settings)).save(root / MODEL_FOLDER)
     stored = store(predictions, root, TEST_FORECASTS)
-    (rmse,) = stored.agg(root_mean_square(F.col("predicted_scaled") - F.col("actual_scaled"))).first()
-    log.info("Test RMSE in scaled units: %s", rmse)
+    rmse = root_mean_square(F.col("predicted_scaled") - F.col("actual_scaled"))
+    log.info("Test RMSE in scaled units: %s", stored.agg(rmse).first()[0])
     return stored
 
 
@@ -110,6 +142,8 @@ def lstm_fit(
     data_dir: str,
     output_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(epochs=10),
+    architecture: Architecture = Architecture(),
+    sequence_length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Train and save the LSTM, and report its errors per epoch.
 
@@ -117,9 +151,9 @@ def lstm_fit(
     """
     root = output_folder(spark, output_dir)
     data = _with_saved_bounds(_from_feeds(spark, data_dir), root)
-    (trained,) = _train(data, [Architecture()], settings, root)
-    if trained.history:
-        PriceModel(trained.network, data.bounds, asdict(settings)).save(root / MODEL_FOLDER)
+    data = data.with_sequence_length(sequence_length)
+    (trained,) = _train(data, [architecture], settings, root)
+    _save(trained, data, settings, root)
     return small_table(
         spark,
         trained.history,
@@ -132,7 +166,7 @@ def lstm_size_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TrainingSettings = TrainingSettings(epochs=6, learning_rate=0.01),
+    settings: TrainingSettings = TrainingSettings(epochs=6, batch_size=128, learning_rate=0.01),
     sizes: Sequence[Architecture] = SEARCHED_SIZES,
 ) -> DataFrame:
     """Compare LSTM sizes on the validation period and save the best. Ties go to the smaller."""
@@ -148,7 +182,7 @@ def lstm_size_search(
         last, is_best = trained.history[-1], (rmse, layers, units) == min(rated)
         rows.append((units, layers, last.train_samples, last.validation_samples, rmse, is_best))
         if is_best:
-            PriceModel(trained.network, data.bounds, asdict(settings)).save(root / MODEL_FOLDER)
+            _save(trained, data, settings, root)
     return small_table(
         spark,
         rows,
@@ -169,43 +203,51 @@ def lstm_per_market(
     return models.test_errors(data, models.update(data, root))
 
 
-def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every test sample with the saved network, in scaled and in price units."""
-    return scoring.predict_test_period(_given_network(spark, data_dir), _from_feeds(spark, data_dir))
+def score_saved_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Score every test sample with the saved model, in scaled and in price units."""
+    return scoring.predict_test_period(*_model_and_data(spark, data_dir, model_dir))
 
 
-def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the saved network's test error per market and overall."""
-    return scoring.prediction_errors(score_saved_model(spark, data_dir))
+def saved_model_rmse(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Measure the saved model's test error per market and overall."""
+    return scoring.prediction_errors(score_saved_model(spark, data_dir, model_dir))
 
 
-def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+def actual_vs_predicted(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Give the table behind the forecast chart: each market's first 300 test predictions."""
-    network, data = _given_network(spark, data_dir), _from_feeds(spark, data_dir)
-    return scoring.predict_test_start(network, data, CHART_SAMPLES)
+    return scoring.predict_test_start(*_model_and_data(spark, data_dir, model_dir), CHART_SAMPLES)
 
 
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much the saved network relies on each feature, by neutralising it."""
-    return scoring.ablation_errors(_given_network(spark, data_dir), _from_feeds(spark, data_dir))
+def feature_ablation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Measure how much the saved model relies on each feature, by neutralising it."""
+    return scoring.ablation_errors(*_model_and_data(spark, data_dir, model_dir))
 
 
-def forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each market's next, still unknown price with the saved network."""
-    data = _from_feeds(spark, data_dir)
-    return outlook.next_hour(PriceModel(_given_network(spark, data_dir), data.bounds), data.rows)
+def forecast_next_hour(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Predict each market's next, still unknown price with the saved model."""
+    model, data = _model_and_data(spark, data_dir, model_dir)
+    return outlook.next_hour(model, data.rows)
 
 
-def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the saved network forward 24 hours, feeding its predictions back."""
-    data = _from_feeds(spark, data_dir)
-    return outlook.next_day(PriceModel(_given_network(spark, data_dir), data.bounds), data.rows)
+def forecast_next_day(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Roll the saved model forward 24 hours, feeding its predictions back."""
+    model, data = _model_and_data(spark, data_dir, model_dir)
+    return outlook.next_day(model, data.rows)
 
 
 def model_save_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the network with every market's bounds as one model, and list what loading it gives."""
+    model, _ = _model_and_data(spark, data_dir)
     folder = output_folder(spark, output_dir) / MODEL_FOLDER
-    PriceModel(_given_network(spark, data_dir), _from_feeds(spark, data_dir).bounds).save(folder)
+    model.save(folder)
     return PriceModel.load(folder).contents()
 
 

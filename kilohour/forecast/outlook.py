@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kilohour.forecast.lstm import Network
 from kilohour.forecast.model import PriceModel
-from kilohour.forecast.samples import SEQUENCE_LENGTH, latest_rows
+from kilohour.forecast.samples import latest_rows
 from kilohour.forecast.scaling import measure_array, unscaled
 from kilohour.forecast.scoring import WINDOWS_PER_PASS
 from kilohour.functions.clock import HOUR
@@ -23,9 +23,9 @@ _COLUMN = {measure: index for index, measure in enumerate(MODEL_MEASURES)}
 
 
 def next_hour(model: PriceModel, usable: DataFrame) -> DataFrame:
-    """The price in the hour after each market's latest 24 usable rows, if it has that many."""
+    """The price in the hour after each market's latest window of usable rows, if it has one."""
     predicted = F.col("predictions")[0]
-    return _rolled_forward(model, usable, SEQUENCE_LENGTH, hours=1).select(
+    return _rolled_forward(model, usable, model.sequence_length, hours=1).select(
         MARKET,
         "window_start",
         "window_end",
@@ -41,7 +41,7 @@ def next_day(model: PriceModel, usable: DataFrame) -> DataFrame:
     A future row repeats the weather, generation and load of 24 rows earlier. Its price, price
     difference and lags follow from the predictions.
     """
-    history = max(SEQUENCE_LENGTH, HOURS_PER_DAY, *PRICE_LAGS.values())
+    history = max(model.sequence_length, HOURS_PER_DAY, *PRICE_LAGS.values())
     rolled = _rolled_forward(model, usable, history, HOURS_PER_DAY)
     horizon = F.col("step") + 1
     return rolled.select("*", F.posexplode("predictions").alias("step", "predicted")).select(
@@ -65,7 +65,7 @@ def _rolled_forward(model: PriceModel, usable: DataFrame, history: int, hours: i
         .where(F.size("history") == history)
         .join(model.bounds.select(MARKET, "low", "span"), MARKET)
     )
-    network = model.network
+    network, steps = model.network, model.sequence_length
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
         arrays = [
@@ -75,7 +75,7 @@ def _rolled_forward(model: PriceModel, usable: DataFrame, history: int, hours: i
         cuts = range(WINDOWS_PER_PASS, batch.num_rows, WINDOWS_PER_PASS)
         passes = zip(*(np.split(array, cuts) for array in arrays))
         precise = network.in_double_precision()
-        predictions = np.vstack([_roll(precise, *arguments, hours) for arguments in passes])
+        predictions = np.vstack([_roll(precise, *arguments, steps, hours) for arguments in passes])
         return with_arrays(batch.drop_columns("history"), predictions=list(predictions))
 
     return map_batches(
@@ -87,7 +87,7 @@ def _rolled_forward(model: PriceModel, usable: DataFrame, history: int, hours: i
 
 
 def _roll(
-    network: Network, rows: np.ndarray, low: np.ndarray, span: np.ndarray, hours: int
+    network: Network, rows: np.ndarray, low: np.ndarray, span: np.ndarray, steps: int, hours: int
 ) -> np.ndarray:
     """Scaled predictions as market x hour, from unscaled `rows` as market x row x measure."""
     price, predictions = _COLUMN[PRICE], []
@@ -95,7 +95,7 @@ def _roll(
         if predictions:
             last_price = low[:, 0, price] + predictions[-1] * span[:, 0, price]
             rows = np.concatenate([rows[:, 1:], _following_row(rows, last_price)[:, None]], axis=1)
-        window = (rows[:, -SEQUENCE_LENGTH:] - low) / span
+        window = (rows[:, -steps:] - low) / span
         predictions.append(network.predict(np.delete(window, price, axis=2)))
     return np.column_stack(predictions)
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from kilohour.forecast.lstm import Architecture, Network
 from kilohour.forecast.optimizer import Learner, TrainingSettings
-from kilohour.forecast.samples import TEST, TRAIN, ForecastData, SampleBatch, sample_count
+from kilohour.forecast.samples import (
+    SAMPLE_COLUMNS,
+    TEST,
+    TRAIN,
+    ForecastData,
+    SampleBatch,
+    sample_count,
+)
 from kilohour.forecast.scaling import element_for
 from kilohour.forecast.scoring import squared_error
 from kilohour.forecast.training import open_trainer
@@ -49,7 +56,9 @@ class MarketModels:
         A stored model counts only if it was trained on the same samples with the same settings.
         """
         spark, table = root.spark, Table(root, MARKET_MODELS)
-        segments = materialize(data.segments(TRAIN).select(MARKET, "split", SEGMENT, "label", "features"))
+        segments = materialize(
+            data.segments(TRAIN).select(MARKET, "split", SEGMENT, *SAMPLE_COLUMNS)
+        )
         settings = json.dumps(asdict(self.architecture) | asdict(self.settings))
         wanted = segments.groupBy(MARKET).agg(
             F.sum(sample_count()).alias("train_samples"),
@@ -78,14 +87,15 @@ class MarketModels:
             model, baseline = [], []
             for index, (weights, mean) in enumerate(zip(batch["parameters"], batch["train_mean"])):
                 samples = SampleBatch.of(batch.slice(index, 1))
-                model.append(squared_error(Network(architecture, weights.values.to_numpy()), samples))
+                network = Network(architecture, weights.values.to_numpy())
+                model.append(squared_error(network, samples))
                 baseline.append(np.sum((samples.labels.astype(np.float64) - mean.as_py()) ** 2))
             kept = batch.select([MARKET, "train_samples", "n"])
             return with_arrays(kept, model=model, baseline=baseline)
 
         means = data.train_means().select(MARKET, element_for("means", PRICE).alias("train_mean"))
         per_market = models.select(MARKET, "train_samples", "parameters").join(means, MARKET)
-        segments = data.segments(TEST).select(MARKET, sample_count().alias("n"), "label", "features")
+        segments = data.segments(TEST).select(MARKET, sample_count().alias("n"), *SAMPLE_COLUMNS)
         sums = map_batches(
             spread(segments.join(per_market, MARKET)),
             errors,
@@ -105,7 +115,9 @@ class MarketModels:
             random = np.random.default_rng(settings.seed)
             for _ in range(settings.epochs):
                 learner, _ = learner.after_epoch(samples, settings, random)
-            return pa.table({MARKET: market[MARKET][:1], "parameters": [learner.network.parameters]})
+            return pa.table(
+                {MARKET: market[MARKET][:1], "parameters": [learner.network.parameters]}
+            )
 
         markets = segments.repartition(task_slots(segments.sparkSession), MARKET).groupBy(MARKET)
         return markets.applyInArrow(train, _WEIGHTS_SCHEMA)

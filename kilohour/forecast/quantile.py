@@ -49,8 +49,8 @@ class QuantileModel:
         solution = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)[0]
         weights = dict(zip(INPUTS, solution.tolist()))
         error = F.col("move") - _expected_move(weights)
-        (quantile,) = cases.agg(F.percentile_approx(error, TAIL_PERCENT / 100, _RANK_ACCURACY)).first()
-        return cls(weights, quantile)
+        quantile = F.percentile_approx(error, TAIL_PERCENT / 100, _RANK_ACCURACY)
+        return cls(weights, cases.agg(quantile).first()[0])
 
     def predict(self, segments: DataFrame) -> DataFrame:
         """Each sample's actual price, its predicted VaR and whether the price fell below that."""
@@ -77,7 +77,7 @@ class QuantileModel:
 
 
 def _cases(segments: DataFrame) -> DataFrame:
-    """`per_sample` rows with the inputs and the `move` to the label, all relative to the last price.
+    """`per_sample` rows with the inputs and the `move` to the label, relative to the last price.
 
     Only the window's own prices are read. Its features hold them too, as day-ahead price plus
     price difference.

@@ -2,8 +2,8 @@
 
 Neighbouring samples share all but one row, so they travel as segments rather than one by one. A
 segment is a stretch of one market's split with the arrays `date_time`, `price_actual`, `label`
-(the scaled price) and `features`. Every row after its first 24 is the label of one sample. That
-keeps shuffles and caches near the size of the table, not 24 times it.
+(the scaled price) and `features`, and the window length `steps`. Every row after its first `steps`
+labels one sample. That keeps shuffles and caches near the size of the table, not 24 times it.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ log = logging.getLogger(__name__)
 
 SEQUENCE_LENGTH = 24
 SAMPLES_PER_SEGMENT = 128
+SAMPLE_COLUMNS = ("steps", "label", "features")
 TRAIN, VALIDATION, UNUSED, TEST = "train", "validation", "unused", "test"
 
 
@@ -78,6 +79,7 @@ class ForecastData:
     rows: DataFrame
     series: Series
     bounds: DataFrame
+    sequence_length: int = SEQUENCE_LENGTH
 
     @classmethod
     def from_features(cls, features: DataFrame) -> ForecastData:
@@ -90,6 +92,9 @@ class ForecastData:
     def with_bounds(self, bounds: DataFrame) -> ForecastData:
         return replace(self, bounds=bounds)
 
+    def with_sequence_length(self, rows: int) -> ForecastData:
+        return replace(self, sequence_length=rows)
+
     def where(self, condition: Column) -> ForecastData:
         """Keep some rows, without fitting the bounds again."""
         return replace(self, rows=self.rows.where(condition))
@@ -136,42 +141,43 @@ class ForecastData:
             index=F.col("split_index"),
             columns=[TIME, PRICE, "label", "features"],
             length=SAMPLES_PER_SEGMENT,
-            overlap=SEQUENCE_LENGTH,
+            overlap=self.sequence_length,
             constants=["price_low", "price_span", *extra],
         )
-        return segments.where(sample_count() > 0)
+        return segments.withColumn("steps", F.lit(self.sequence_length)).where(sample_count() > 0)
 
 
 def sample_count() -> Column:
     """The number of samples in a segment."""
-    return F.size("label") - SEQUENCE_LENGTH
+    return F.size("label") - F.col("steps")
 
 
 def per_sample(segments: DataFrame) -> DataFrame:
     """Repeat each segment for each of its samples, with the label's array index in `at`."""
-    labels = F.sequence(F.lit(SEQUENCE_LENGTH), F.size("label") - 1)
+    labels = F.sequence("steps", F.size("label") - 1)
     return segments.withColumn("at", F.explode(labels))
 
 
-def sample_value(array: str, rows_before_label: int = 0) -> Column:
+def sample_value(array: str, rows_before_label: Column | int = 0) -> Column:
     """In `per_sample` rows: an array's element at the label's row, or some rows before it."""
     return F.col(array)[F.col("at") - rows_before_label]
 
 
 def sample_index() -> Column:
     """In `per_sample` rows: the sample's zero-based place among its market's in the split."""
-    return F.col(SEGMENT) * SAMPLES_PER_SEGMENT + F.col("at") - SEQUENCE_LENGTH
+    return F.col(SEGMENT) * SAMPLES_PER_SEGMENT + F.col("at") - F.col("steps")
 
 
 def windows(segments: DataFrame) -> DataFrame:
     """The samples one by one, each with its own copy of its window."""
+    steps = F.col("steps")
     return per_sample(segments).select(
         MARKET,
         sample_value(TIME).alias(TIME),
         "split",
-        sample_value(TIME, SEQUENCE_LENGTH).alias("window_start"),
+        sample_value(TIME, steps).alias("window_start"),
         sample_value(TIME, 1).alias("window_end"),
-        F.slice("features", F.col("at") - SEQUENCE_LENGTH + 1, SEQUENCE_LENGTH).alias("x"),
+        F.slice("features", F.col("at") - steps + 1, steps).alias("x"),
         sample_value("label").alias("y"),
     )
 
@@ -189,17 +195,19 @@ class SampleBatch(NamedTuple):
     labels: np.ndarray
     label_rows: np.ndarray
     owners: np.ndarray
+    steps: int
 
     @classmethod
     def of(cls, segments: pa.RecordBatch | pa.Table) -> SampleBatch:
-        """`features` has a row per table row. The others have an entry per sample."""
+        """From `SAMPLE_COLUMNS`. `features` has an entry per row, the other arrays per sample."""
+        steps = segments["steps"][0].as_py()
         sizes = pc.list_value_length(segments["label"]).to_numpy()
         owners = np.repeat(np.arange(len(sizes)), sizes)
         within_segment = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]
-        label_rows = np.flatnonzero(within_segment >= SEQUENCE_LENGTH)
+        label_rows = np.flatnonzero(within_segment >= steps)
         features = flat_values(segments["features"]).reshape(len(owners), -1)
         labels = flat_values(segments["label"])
-        return cls(features, labels[label_rows], label_rows, owners[label_rows])
+        return cls(features, labels[label_rows], label_rows, owners[label_rows], steps)
 
     def windows(self, samples: Sequence[int] | slice) -> np.ndarray:
-        return self.features[self.label_rows[samples, None] + np.arange(-SEQUENCE_LENGTH, 0)]
+        return self.features[self.label_rows[samples, None] + np.arange(-self.steps, 0)]

@@ -46,7 +46,9 @@ def fit_bounds(rows: DataFrame) -> DataFrame:
         measure_array("max").alias("high"),
     )
     span = F.zip_with(
-        "low", "high", lambda low, high: F.when(high - low < ROUNDING_NOISE, 1).otherwise(high - low)
+        "low",
+        "high",
+        lambda low, high: F.when(high - low < ROUNDING_NOISE, 1).otherwise(high - low),
     )
     return extremes.withColumn("span", span)
 

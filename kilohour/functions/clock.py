@@ -23,7 +23,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def wall_clock(time_text: Column) -> Column:
-    """The time that a text shows, its UTC offset dropped rather than applied. Null if unreadable."""
+    """The time that a text shows, its offset dropped rather than applied. Null if unreadable."""
     text = F.trim(time_text)
     return F.when(
         text.rlike(_TIME_TEXT), F.substring(text, 1, _WALL_CLOCK_LENGTH).try_cast("timestamp_ntz")

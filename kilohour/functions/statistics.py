@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from kilohour.functions.values import quotient
@@ -22,28 +22,36 @@ def array_mean(values: Column) -> Column:
     return F.try_divide(array_sum(values), F.size(values))
 
 
-def moments(value: Column) -> Column:
-    """An aggregate: the count `n`, `mean` and population `variance` of the non-null values."""
-    return F.struct(
-        F.count(value).alias("n"),
-        F.coalesce(F.avg(value), F.lit(0.0)).alias("mean"),
-        F.coalesce(F.var_pop(value), F.lit(0.0)).alias("variance"),
+def moments(value: Column, window: WindowSpec | None = None) -> Column:
+    """The count `n`, `mean` and population `variance` of a group's or a window's non-null values.
+
+    All three are 0 without values. Equal values have exactly their value as the mean, which a
+    sum would miss by rounding, so their variance stays exactly 0 when groups are merged.
+    """
+    n, average, greatest, variance = (
+        aggregate if window is None else aggregate.over(window)
+        for aggregate in (F.count(value), F.avg(value), F.max(value), F.var_pop(value))
     )
+    mean = F.when(variance == 0, greatest).otherwise(average)
+    return _as_moments(n, F.coalesce(mean, F.lit(0.0)), F.coalesce(variance, F.lit(0.0)))
 
 
-def pooled_stddev(parts: Column, count: Column) -> Column:
-    """The sample standard deviation of `count` values, from an array of their parts' `moments`."""
+def merged_moments(first: Column, second: Column) -> Column:
+    """The `moments` of two groups together, without the cancellation of summed squares."""
+    n, gap = first["n"] + second["n"], second["mean"] - first["mean"]
+    share = second["n"] / F.greatest(n, F.lit(1))
+    variance = (1 - share) * (first["variance"] + share * gap * gap) + share * second["variance"]
+    return _as_moments(n, first["mean"] + share * gap, variance)
 
-    def deviation(total: Column) -> Column:
-        def add_squares(squares: Column, part: Column) -> Column:
-            return squares + part["n"] * (part["variance"] + (part["mean"] - total / count) ** 2)
 
-        return F.sqrt(F.aggregate(parts, F.lit(0.0), add_squares) / (count - 1))
+def sample_stddev(group: Column) -> Column:
+    """The sample standard deviation from a group's `moments`. Null under two values."""
+    n = group["n"]
+    return F.when(n > 1, F.sqrt(group["variance"] * n / (n - 1)))
 
-    return F.when(
-        count > 1,
-        F.aggregate(parts, F.lit(0.0), lambda total, part: total + part["n"] * part["mean"], deviation),
-    )
+
+def _as_moments(n: Column, mean: Column, variance: Column) -> Column:
+    return F.struct(n.alias("n"), mean.alias("mean"), variance.alias("variance"))
 
 
 def percentile_rank(count: Column, percent: Column | int) -> tuple[Column, Column]:
@@ -57,7 +65,7 @@ def percentile_rank(count: Column, percent: Column | int) -> tuple[Column, Colum
 
 
 def interpolate(lower: Column, upper: Column, fraction: Column) -> Column:
-    """The point a fraction of the way from `lower` to `upper`. Exactly `lower` if they are equal."""
+    """A fraction of the way from `lower` to `upper`. Exactly `lower` if they are equal."""
     return lower + fraction * (F.coalesce(upper, lower) - lower)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import INSTANT, epoch_micros
+from kilohour.functions.statistics import merged_moments, moments
 from kilohour.functions.values import quotient
 
 # A block is this many look-backs long, so about 3% of the rows are shuffled twice.
@@ -45,3 +46,36 @@ def with_trailing(
         for name, (aggregate, oldest, newest) in frames.items()
     }
     return copies.withColumns(columns).where(F.col("_block") == own_block).drop("_at", "_block")
+
+
+def with_trailing_moments(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: Column,
+    value: Column,
+    lookback: timedelta,
+    name: str,
+) -> DataFrame:
+    """Add the `moments` of a value from `lookback` before each row up to, not including, its time.
+
+    Spark aggregates a sliding frame afresh for every row, which is slow for long ones. With time
+    cut into stretches of one look-back, a frame is the end of one stretch and the start of the
+    next. Both parts are running aggregates, so a row costs the same however long its frame is.
+    """
+    width, at, is_own = lookback // INSTANT, F.col("_at"), F.col("_ahead") == 0
+    offset = F.pmod(at, width)
+    copies = (
+        rows.where(time.isNotNull())
+        .withColumn("_at", epoch_micros(time))
+        .withColumn("_ahead", F.explode(F.array(F.lit(0), F.lit(width))))
+        .withColumns({"_offset": offset, "_stretch": at - offset + F.col("_ahead")})
+    )
+    stretch, start = Window.partitionBy(*keys, "_stretch"), Window.unboundedPreceding
+    parts = {
+        "_newer": moments(
+            F.when(is_own, value), stretch.orderBy("_offset").rangeBetween(start, -1)
+        ),
+        "_older": moments(F.when(~is_own, value), stretch.orderBy(F.desc("_offset"))),
+    }
+    pooled = merged_moments(F.col("_older"), F.col("_newer"))
+    return copies.withColumns(parts).where(is_own).select(*rows.columns, pooled.alias(name))

@@ -21,7 +21,10 @@ from kilohour.sources.tables import Table, TableSpec, output_folder
 
 
 def refresh_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, staging_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Run the daily full reload, from the delivered CSV files to the energy and weather tables."""
     files, output = read_input(spark, data_dir, "csv_files"), output_folder(spark, output_dir)

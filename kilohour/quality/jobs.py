@@ -44,7 +44,10 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count weather rows per city before and after cleaning, to reveal repeats and spellings."""
     return profiling.ranked_city_counts(
-        {"raw": read_feed(spark, data_dir, WEATHER), "clean": cleaned_feed(spark, data_dir, WEATHER)}
+        {
+            "raw": read_feed(spark, data_dir, WEATHER),
+            "clean": cleaned_feed(spark, data_dir, WEATHER),
+        }
     )
 
 
@@ -58,7 +61,9 @@ def feed_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check both feeds' schemas and rows, quarantine the offenders and list each broken rule."""
     root = output_folder(spark, output_dir)
-    stored = run_for_each(spark, lambda feed: read_as_stored(spark, data_dir, feed.input_name), FEEDS)
+    stored = run_for_each(
+        spark, lambda feed: read_as_stored(spark, data_dir, feed.input_name), FEEDS
+    )
     feeds = dict(zip(FEEDS, stored))
     for feed, rows in feeds.items():
         validation.check_schema(rows, feed)

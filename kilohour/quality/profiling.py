@@ -76,7 +76,9 @@ def sketched_profile(rows: DataFrame) -> DataFrame:
         )
     )
     quartiles = {
-        name: F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("quantiles", F.lit(rank)))
+        name: F.when(
+            F.col("n_values") > 0, F.kll_sketch_get_quantile_double("quantiles", F.lit(rank))
+        )
         for name, rank in QUARTILES.items()
     }
     return merged.withColumns(quartiles).select(

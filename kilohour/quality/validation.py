@@ -26,7 +26,8 @@ class SchemaMismatch(ValueError):
 def check_schema(rows: DataFrame, feed: Feed) -> None:
     """Raise `SchemaMismatch` if a declared column is absent or of another type."""
     found = dict(rows.dtypes)
-    declared = {column.name: column.dataType.simpleString() for column in INPUT_SCHEMAS[feed.input_name]}
+    schema = INPUT_SCHEMAS[feed.input_name]
+    declared = {column.name: column.dataType.simpleString() for column in schema}
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'absent')}"
         for name, kind in declared.items()

@@ -33,6 +33,11 @@ def generation_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_generation_mix(cleaned_feed(spark, data_dir, ENERGY))
 
 
+def capture_prices_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each renewable source earned per MWh, against the month's mean price."""
+    return summaries.monthly_capture_prices(cleaned_feed(spark, data_dir, ENERGY))
+
+
 def day_ahead_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each month how far the day-ahead solar, wind, load and price figures were off."""
     return summaries.monthly_day_ahead_errors(cleaned_feed(spark, data_dir, ENERGY))

@@ -51,6 +51,24 @@ def monthly_generation_mix(energy: DataFrame) -> DataFrame:
     return aggregate_each(energy, _market_month(), "source", GENERATION, mix)
 
 
+def monthly_capture_prices(energy: DataFrame) -> DataFrame:
+    """What each source earned per MWh, and that as a share of the month's mean price.
+
+    Only hours with a price and with positive generation weigh in a source's price.
+    """
+
+    def capture(source: str) -> dict[str, Column]:
+        sold = F.when(F.col(PRICE).isNotNull() & (F.col(source) > 0), F.col(source))
+        earned = F.sum(sold * F.col(PRICE)) / F.sum(sold)
+        return {
+            "avg_price": F.avg(PRICE),
+            "capture_price": earned,
+            "capture_rate": F.try_divide(earned, F.avg(PRICE)),
+        }
+
+    return aggregate_each(energy, _market_month(), "source", GENERATION, capture)
+
+
 def monthly_day_ahead_errors(energy: DataFrame) -> DataFrame:
     """Bias, mean absolute error and RMSE of each day-ahead figure, as actual minus forecast."""
 

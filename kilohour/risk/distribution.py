@@ -41,7 +41,7 @@ def daily_sketches(prices: DataFrame) -> DataFrame:
     return (
         priced_hours(prices)
         .groupBy(day_of(F.col(TIME)).alias("period_start"))
-        .agg(F.kll_sketch_agg_double(PRICE, SKETCH_SIZE).alias("sketch"))
+        .agg(_price_sketch())
     )
 
 
@@ -51,7 +51,8 @@ def sketched_percentiles(days: DataFrame) -> DataFrame:
     months = days.groupBy(month_of(start).alias("period_start")).agg(_merged_sketch())
     overall = months.groupBy(F.lit(None).cast("date").alias("period_start")).agg(_merged_sketch())
     grains = {"day": days, "month": months, "all": overall}
-    return union_all(rows.withColumn("grain", F.lit(grain)) for grain, rows in grains.items()).select(
+    periods = union_all(rows.withColumn("grain", F.lit(grain)) for grain, rows in grains.items())
+    return periods.select(
         "grain",
         start,
         F.kll_sketch_get_n_double("sketch").alias("n_prices"),
@@ -71,7 +72,7 @@ def pooled_weekly_risk(prices: DataFrame) -> DataFrame:
         own_week.alias("own_week"), (F.col(TIME) == midnight_of(own_week)).alias("opens"), PRICE
     )
     part_key = ["own_week", "opens"]
-    sketches = parts.groupBy(part_key).agg(F.kll_sketch_agg_double(PRICE, SKETCH_SIZE).alias("sketch"))
+    sketches = parts.groupBy(part_key).agg(_price_sketch())
     # A price is in the frames of the next four weeks, and in its own week's if it opens the week.
     first_frame = F.when(F.col("opens"), 0).otherwise(WEEK.days)
     days_ahead = F.explode(F.sequence(first_frame, F.lit(WEEKLY.lookback.days), F.lit(WEEK.days)))
@@ -97,6 +98,10 @@ def pooled_weekly_risk(prices: DataFrame) -> DataFrame:
     )
 
 
+def _price_sketch() -> Column:
+    return F.kll_sketch_agg_double(PRICE, SKETCH_SIZE).alias("sketch")
+
+
 def _merged_sketch() -> Column:
     return F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
 

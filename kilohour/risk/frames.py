@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import DAY, HOUR, WEEK, day_of, midnight_of, week_of
-from kilohour.functions.statistics import array_mean, moments, pooled_stddev, sorted_percentile
+from kilohour.functions.statistics import (
+    array_mean,
+    merged_moments,
+    moments,
+    sample_stddev,
+    sorted_percentile,
+)
 from kilohour.operators.trailing import Trailing, with_trailing
 from kilohour.schema import MARKET, TIME
 
@@ -60,36 +66,44 @@ def period_frames(
         )
     )
     earlier = {
-        name: Trailing(F.collect_list(name), period.lookback, DAY) for name in ("_values", "_moments")
+        name: Trailing(F.collect_list(name), period.lookback, DAY)
+        for name in ("_values", "_moments")
     }
-    parts = F.concat("_moments", F.array("_opening_moments"))
+    volatility = F.aggregate("_moments", F.col("_opening_moments"), merged_moments, sample_stddev)
     return (
         with_trailing(periods, [MARKET], midnight_of(F.col(period.column)), earlier)
         .withColumn(FRAME, F.sort_array(F.concat(F.flatten("_values"), "_opening")))
-        .withColumn(period.volatility, pooled_stddev(parts, F.size(FRAME)))
+        .withColumn(period.volatility, volatility)
         .drop(*earlier, "_opening", "_opening_moments")
     )
 
 
-def hourly_frames(rows: DataFrame, column: str, keys: Sequence[str] = (MARKET,)) -> DataFrame:
+def hourly_frames(
+    rows: DataFrame,
+    column: str,
+    keys: Sequence[str] = (MARKET,),
+    lookback: timedelta = HOURLY_LOOKBACK,
+) -> DataFrame:
     """Add the frame of a column over each row's last 24 hours, and its `volatility_1d`."""
     frames = {
-        FRAME: Trailing(F.collect_list(column), HOURLY_LOOKBACK),
-        "volatility_1d": Trailing(F.stddev_samp(column), HOURLY_LOOKBACK),
+        FRAME: Trailing(F.collect_list(column), lookback),
+        "volatility_1d": Trailing(F.stddev_samp(column), lookback),
     }
     return with_trailing(rows, keys, F.col(TIME), frames).withColumn(FRAME, F.sort_array(FRAME))
 
 
-def tail_risk(frames: DataFrame, tie_margin: float = 0.0) -> DataFrame:
-    """Replace each frame by `var_95`, its 5th percentile, and `cvar_95`, the mean at or below that.
+def tail_risk(frames: DataFrame, percent: int = TAIL_PERCENT, tie_margin: float = 0.0) -> DataFrame:
+    """Replace each frame by VaR, its low percentile, and CVaR, the mean at or below that.
 
-    `tie_margin` counts values that far above VaR as ties. It is for computed values such as
-    differences, where equal amounts differ in their last bits.
+    The columns are named for their confidence, as in `var_95` and `cvar_95`. `tie_margin` counts
+    values that far above VaR as ties. It is for computed values such as differences, where equal
+    amounts differ in their last bits.
     """
-    var = F.col("var_95")
+    confidence = 100 - percent
+    var = F.col(f"var_{confidence}")
     return (
-        frames.withColumn("var_95", sorted_percentile(F.col(FRAME), TAIL_PERCENT))
+        frames.withColumn(f"var_{confidence}", sorted_percentile(F.col(FRAME), percent))
         .withColumn("_tail", F.filter(FRAME, lambda value: value <= var + tie_margin))
-        .withColumn("cvar_95", F.least(array_mean(F.col("_tail")), var))
+        .withColumn(f"cvar_{confidence}", F.least(array_mean(F.col("_tail")), var))
         .drop(FRAME, "_tail")
     )

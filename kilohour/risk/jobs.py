@@ -65,6 +65,11 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monthly_var_breaches(_prices(spark, data_dir))
 
 
+def var_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the markets whose daily VaR is breached significantly more or less often than 5%."""
+    return monitoring.var_coverage(var_backtest(spark, data_dir))
+
+
 def var_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the consecutive hours in which a price broke its trailing VaR into episodes."""
     return monitoring.breach_episodes(_prices(spark, data_dir))

@@ -7,6 +7,8 @@ levels, without returns, sign changes or annualising, and frames have no minimum
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,17 @@ from kilohour.functions.clock import HOUR
 from kilohour.functions.statistics import array_mean, sorted_percentile
 from kilohour.functions.values import ROUNDING_NOISE
 from kilohour.operators.trailing import Trailing, with_trailing
-from kilohour.risk.frames import DAILY, FRAME, WEEKLY, hourly_frames, period_frames, tail_risk
+from kilohour.risk.frames import (
+    DAILY,
+    FRAME,
+    HOURLY_LOOKBACK,
+    TAIL_PERCENT,
+    WEEKLY,
+    Period,
+    hourly_frames,
+    period_frames,
+    tail_risk,
+)
 from kilohour.schema import DAY_AHEAD_PRICE, HOUR_KEY, MARKET, PRICE, TIME
 from kilohour.sources.tables import TableSpec
 
@@ -47,21 +59,26 @@ def day_is_complete() -> Column:
     return (F.hour(F.min(TIME)) == 0) & (F.hour(F.max(TIME)) == 23)
 
 
-def hourly_risk(prices: DataFrame) -> DataFrame:
+def hourly_risk(
+    prices: DataFrame, lookback: timedelta = HOURLY_LOOKBACK, percent: int = TAIL_PERCENT
+) -> DataFrame:
     """Each price with the risk of the 24 hours that end with it."""
-    return tail_risk(hourly_frames(prices.select(*HOUR_KEY, PRICE), PRICE))
+    hours = hourly_frames(prices.select(*HOUR_KEY, PRICE), PRICE, lookback=lookback)
+    return tail_risk(hours, percent)
 
 
-def daily_risk(prices: DataFrame) -> DataFrame:
+def daily_risk(prices: DataFrame, period: Period = DAILY, percent: int = TAIL_PERCENT) -> DataFrame:
     """Each complete day's bar and risk. Incomplete days are left out but count in later frames."""
     own = {**price_bar(), "is_complete": day_is_complete()}
-    days = period_frames(prices, F.col(PRICE), DAILY, own).where("is_complete")
-    return tail_risk(days).drop("is_complete")
+    days = period_frames(prices, F.col(PRICE), period, own).where("is_complete")
+    return tail_risk(days, percent).drop("is_complete")
 
 
-def weekly_risk(prices: DataFrame) -> DataFrame:
+def weekly_risk(
+    prices: DataFrame, period: Period = WEEKLY, percent: int = TAIL_PERCENT
+) -> DataFrame:
     """Each week's bar and risk, partial weeks included."""
-    return tail_risk(period_frames(prices, F.col(PRICE), WEEKLY, price_bar()))
+    return tail_risk(period_frames(prices, F.col(PRICE), period, price_bar()), percent)
 
 
 def daily_change_risk(prices: DataFrame) -> DataFrame:
@@ -70,7 +87,7 @@ def daily_change_risk(prices: DataFrame) -> DataFrame:
     paired = with_trailing(prices.select(*HOUR_KEY, PRICE), [MARKET], F.col(TIME), previous)
     days = period_frames(paired, F.col(PRICE) - F.col("previous"), DAILY)
     counted = days.select(MARKET, DAILY.column, _frame_size("n_changes"), DAILY.volatility, FRAME)
-    return tail_risk(counted, ROUNDING_NOISE)
+    return tail_risk(counted, tie_margin=ROUNDING_NOISE)
 
 
 def weekly_spread_risk(prices: DataFrame) -> DataFrame:
@@ -80,7 +97,7 @@ def weekly_spread_risk(prices: DataFrame) -> DataFrame:
     counted = weeks.select(
         MARKET, WEEKLY.column, "avg_spread", _frame_size("n_spreads"), WEEKLY.volatility, FRAME
     )
-    return tail_risk(counted, ROUNDING_NOISE)
+    return tail_risk(counted, tie_margin=ROUNDING_NOISE)
 
 
 def daily_tail_risk(prices: DataFrame, levels: tuple[int, ...] = CONFIDENCE_LEVELS) -> DataFrame:
@@ -116,7 +133,7 @@ def index_risk(prices: DataFrame) -> DataFrame:
     """Hourly risk of the equal-weight index of all markets, wall clocks matched as they stand."""
     index = priced_hours(prices).groupBy(TIME)
     hours = index.agg(F.count("*").alias("n_markets"), F.avg(PRICE).alias("index_price"))
-    return tail_risk(hourly_frames(hours, "index_price", keys=()), ROUNDING_NOISE)
+    return tail_risk(hourly_frames(hours, "index_price", keys=()), tie_margin=ROUNDING_NOISE)
 
 
 def _frame_size(name: str) -> Column:

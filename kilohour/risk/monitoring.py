@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import DAY, HOUR, INSTANT, WEEK, day_of, midnight_of, month_of
-from kilohour.functions.statistics import array_sum, sorted_percentile
+from kilohour.functions.statistics import array_sum, sample_stddev, sorted_percentile
 from kilohour.functions.values import ROUNDING_NOISE
 from kilohour.operators.rows import top_per_key
 from kilohour.operators.series import by_time, forward_fill
-from kilohour.operators.trailing import Trailing, with_trailing
+from kilohour.operators.trailing import Trailing, with_trailing, with_trailing_moments
 from kilohour.risk.frames import DAILY, FRAME, TAIL_PERCENT, WEEKLY, period_frames, tail_risk
 from kilohour.risk.metrics import day_is_complete, priced_hours
-from kilohour.schema import HOUR_KEY, MARKET, PRICE, TIME
+from kilohour.schema import MARKET, PRICE, TIME
 
 SPIKE_Z_SCORE = 3.0
 SPIKE_MIN_PRICES = 24
 RANKING_DECIMALS = 6
 
+# The 95% point of the chi-squared distribution with one degree of freedom.
+_COVERAGE_CRITICAL_VALUE = 3.841459
+
 
 def monthly_var_breaches(prices: DataFrame) -> DataFrame:
     """How often and how far each complete day's prices fell below that day's VaR, per month.
@@ -51,6 +54,25 @@ def monthly_var_breaches(prices: DataFrame) -> DataFrame:
     )
 
 
+def var_coverage(monthly_breaches: DataFrame) -> DataFrame:
+    """Per market, whether VaR is breached as often as it promises (Kupiec, 1995).
+
+    The test assumes independent breaches. They come in runs, so read a rejection as a warning.
+    """
+    tested, breaches, promised = F.col("n_tested"), F.col("n_breaches"), TAIL_PERCENT / 100
+
+    def surprise(count: Column, probability: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (tested * probability))).otherwise(0.0)
+
+    ratio = 2 * (surprise(breaches, promised) + surprise(tested - breaches, 1 - promised))
+    return (
+        monthly_breaches.groupBy(MARKET)
+        .agg(F.sum(tested).alias("n_tested"), F.sum(breaches).alias("n_breaches"))
+        .withColumns({"breach_rate": breaches / tested, "likelihood_ratio": ratio})
+        .withColumn("is_rejected", F.col("likelihood_ratio") > _COVERAGE_CRITICAL_VALUE)
+    )
+
+
 def breach_episodes(prices: DataFrame) -> DataFrame:
     """Runs of consecutive hours whose price lay below the VaR of the 24 hours before it."""
     priced, time = priced_hours(prices), F.col(TIME)
@@ -60,6 +82,7 @@ def breach_episodes(prices: DataFrame) -> DataFrame:
         "previous_row": Trailing(F.max(TIME), HOUR, INSTANT),
     }
     shortfall = sorted_percentile(F.col(FRAME), TAIL_PERCENT) - F.col(PRICE)
+    # Exploding drops the other rows. A filter would be pushed below the sort and repeat it.
     breaches = (
         with_trailing(priced, [MARKET], time, frames)
         .withColumn(FRAME, F.sort_array(FRAME))
@@ -83,17 +106,15 @@ def breach_episodes(prices: DataFrame) -> DataFrame:
 
 def spikes(prices: DataFrame) -> DataFrame:
     """Prices more than three standard deviations from the mean of the week before them."""
-    frames = {
-        "n_prices": Trailing(F.count(PRICE), WEEK, INSTANT),
-        "trailing_mean": Trailing(F.avg(PRICE), WEEK, INSTANT),
-        "trailing_volatility": Trailing(F.stddev_samp(PRICE), WEEK, INSTANT),
-    }
-    z_score = F.try_divide(F.col(PRICE) - F.col("trailing_mean"), F.col("trailing_volatility"))
+    price, week = F.col(PRICE), F.col("week")
+    mean, volatility = F.col("trailing_mean"), F.col("trailing_volatility")
     return (
-        with_trailing(priced_hours(prices), [MARKET], F.col(TIME), frames)
-        .withColumn("z_score", z_score)
-        .where((F.col("n_prices") >= SPIKE_MIN_PRICES) & (F.abs("z_score") > SPIKE_Z_SCORE))
-        .select(*HOUR_KEY, PRICE, "trailing_mean", "trailing_volatility", "z_score")
+        with_trailing_moments(priced_hours(prices), [MARKET], F.col(TIME), price, WEEK, "week")
+        .where(week["n"] >= SPIKE_MIN_PRICES)
+        .withColumns({"trailing_mean": week["mean"], "trailing_volatility": sample_stddev(week)})
+        .withColumn("z_score", F.try_divide(price - mean, volatility))
+        .where(F.abs("z_score") > SPIKE_Z_SCORE)
+        .drop("week")
     )
 
 

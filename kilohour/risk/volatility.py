@@ -116,7 +116,7 @@ def fit_garch(prices: DataFrame, segment_length: int = GARCH_SEGMENT_LENGTH) ->
 def _score_segments(segments: pa.RecordBatch) -> pa.RecordBatch:
     """Each segment's grid scores. A segment that is a whole market reports only its best."""
     grids = []
-    for number, n_changes, shocks in zip(segments[SEGMENT], segments["n_changes"], segments["shock"]):
+    for number, n_changes, shocks in zip(*segments.select([SEGMENT, "n_changes", "shock"]).columns):
         grid = _score_grid(shocks.values.to_numpy(), _GARCH_MEMORY if number.as_py() else 0)
         is_whole = len(shocks) == n_changes.as_py()
         grids.append(grid[[grid[:, 2].argmin()]] if is_whole else grid)

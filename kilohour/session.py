@@ -1,4 +1,4 @@
-"""The Spark session and what jobs need from it: scratch space, checkpoints and side-by-side work."""
+"""The Spark session and what jobs need from it: scratch space, checkpoints and concurrency."""
 
 from __future__ import annotations
 
@@ -82,7 +82,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
+    if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kilohour-"))
     return context.getCheckpointDir()
@@ -110,7 +110,9 @@ def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few local rows as a one-partition DataFrame. Going through Arrow starts no Python tasks."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]

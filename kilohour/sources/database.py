@@ -39,7 +39,9 @@ class Database:
         """The database named by `KILOHOUR_JDBC_URL`. Local sessions fall back to `embedded`."""
         if URL_VARIABLE not in os.environ:
             return cls.embedded(spark)
-        login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
+        login = {
+            key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ
+        }
         return cls(os.environ[URL_VARIABLE], login)
 
     @classmethod
@@ -78,7 +80,8 @@ class Database:
         time = f'"{TIME}"'
         extent = f"(SELECT MIN({time}) AS first_time, MAX({time}) AS last_time FROM {table}) extent"
         bounds = self._reader(spark, extent).load()
-        first, last = bounds.select(*(F.col(c).cast("timestamp_ntz") for c in bounds.columns)).first()
+        times = [F.col(name).cast("timestamp_ntz") for name in bounds.columns]
+        first, last = bounds.select(times).first()
         ranges = ["1 = 1"]
         if first is not None and self.connections > 1:
             step = (last - first) / self.connections

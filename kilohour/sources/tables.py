@@ -86,7 +86,7 @@ class Table:
     def read(
         self, periods: Collection[date] | None = None, before: str | None = None
     ) -> DataFrame:
-        """The current rows, optionally only those of some periods or as they were before a label."""
+        """The current rows, optionally only of some periods or as they were before a label."""
         live = self._live(before)
         if not live:
             raise FileNotFoundError(f"No table has been written to {self._versions.folder.path}")

@@ -15,7 +15,7 @@ from kilohour.etl.tables import ENERGY_WEATHER, WEATHER_AGGREGATES, overlong_tab
 from kilohour.functions.clock import hours_between, wall_clock
 from kilohour.operators.rows import union_all
 from kilohour.operators.series import by_arrival
-from kilohour.schema import ENERGY, FEEDS, INPUT_SCHEMAS, MARKET, TIME, WEATHER, Feed
+from kilohour.schema import ENERGY, FEEDS, MARKET, TIME, WEATHER, Feed
 from kilohour.session import run_for_each, run_together
 from kilohour.sources.deliveries import LINE_KEY, overlong_lines, parse_deliveries, well_formed_rows
 from kilohour.sources.folders import Folder
@@ -59,7 +59,8 @@ def ingest_files(files: DataFrame, root: Folder) -> DataStreamWriter:
         )
         known = batch.where(F.col("feed").isin([feed.name for feed in FEEDS]))
         entries = known.select("file_id", MARKET, "feed").join(contents, "file_id", "left")
-        Table(root, INGESTION_LOG).append(entries.fillna(0, ["rows_staged", "lines_quarantined"]), label)
+        counted = entries.fillna(0, ["rows_staged", "lines_quarantined"])
+        Table(root, INGESTION_LOG).append(counted, label)
 
     return batch_writer(files, root, "ingest_files", handle)
 
@@ -67,9 +68,11 @@ def ingest_files(files: DataFrame, root: Folder) -> DataStreamWriter:
 def clean_energy_rows(rows: DataFrame, root: Folder) -> DataStreamWriter:
     """Append cleaned rows to the energy table. Lags are not filled backward, so rows are final."""
     cleaner = BatchCleaner(root, ENERGY, backfill=False)
-    return batch_writer(
-        rows, root, "clean_energy", lambda batch, label: cleaner.add(batch, by_arrival(batch), label)
-    )
+
+    def handle(batch: DataFrame, label: str) -> None:
+        cleaner.add(batch, by_arrival(batch), label)
+
+    return batch_writer(rows.drop(*ENERGY.unloaded_columns), root, "clean_energy", handle)
 
 
 def report_late_rows(rows: DataFrame, root: Folder) -> DataStreamWriter:
@@ -87,13 +90,17 @@ def report_late_rows(rows: DataFrame, root: Folder) -> DataStreamWriter:
             earlier = newest_times.read(before=label).withColumnRenamed("newest_time", "earlier")
             overall = F.greatest("newest_time", "earlier")
             paced = series.attach(paced, earlier, "left").withColumn("newest_time", overall)
-            newest = newest.join(earlier, MARKET, "left").select(MARKET, overall.alias("newest_time"))
+            newest = newest.join(earlier, MARKET, "left").select(
+                MARKET, overall.alias("newest_time")
+            )
         hours_late = hours_between(F.col(TIME), F.col("newest_time"))
         late = paced.where(hours_late > LATE_AFTER_HOURS).select(
             "seq", MARKET, TIME, "newest_time", hours_late.alias("hours_late")
         )
         run_together(
-            root.spark, lambda: late_rows.append(late, label), lambda: newest_times.upsert(newest, label)
+            root.spark,
+            lambda: late_rows.append(late, label),
+            lambda: newest_times.upsert(newest, label),
         )
 
     timed = rows.select("seq", MARKET, wall_clock(F.col(ENERGY.time_column)).alias(TIME))
@@ -108,10 +115,12 @@ def aggregate_weather(rows: DataFrame, root: Folder) -> DataStreamWriter:
         cleaner.add(batch, by_arrival(batch), label)
         refresh_statistics(cleaner.table, Table(root, WEATHER_AGGREGATES), label)
 
-    return batch_writer(rows, root, "aggregate_weather", handle)
+    return batch_writer(rows.drop(*WEATHER.unloaded_columns), root, "aggregate_weather", handle)
 
 
-def join_energy_and_weather(energy: DataFrame, weather: DataFrame, root: Folder) -> DataStreamWriter:
+def join_energy_and_weather(
+    energy: DataFrame, weather: DataFrame, root: Folder
+) -> DataStreamWriter:
     """Clean both feeds and upsert the joined hours that changed. Either feed may run ahead.
 
     One query reads both sources, so the joined table has a single writer and a single checkpoint.
@@ -120,14 +129,17 @@ def join_energy_and_weather(energy: DataFrame, weather: DataFrame, root: Folder)
 
     def handle(batch: DataFrame, label: str) -> None:
         def clean(feed: Feed) -> None:
-            own = batch.where(F.col("feed") == feed.name).select(INPUT_SCHEMAS[feed.input_name].names)
+            columns = ["seq", MARKET, *feed.loaded_columns]
+            own = batch.where(F.col("feed") == feed.name).select(columns)
             cleaners[feed].add(own, by_arrival(own), label)
 
         run_for_each(root.spark, clean, FEEDS)
         joined = Table(root, ENERGY_WEATHER)
         refresh_joined(cleaners[ENERGY].table, cleaners[WEATHER].table, joined, label)
 
-    both = energy.withColumn("feed", F.lit(ENERGY.name)).unionByName(
-        weather.withColumn("feed", F.lit(WEATHER.name)), allowMissingColumns=True
+    tagged_energy, tagged_weather = (
+        rows.drop(*feed.unloaded_columns).withColumn("feed", F.lit(feed.name))
+        for feed, rows in ((ENERGY, energy), (WEATHER, weather))
     )
+    both = tagged_energy.unionByName(tagged_weather, allowMissingColumns=True)
     return batch_writer(both, root, "join_energy_and_weather", handle)

@@ -30,7 +30,8 @@ def keep_daily_bars(prices: DataFrame, root: Folder) -> DataStreamWriter:
             day_is_complete().alias("is_complete"),
         )
     )
-    return batch_writer(bars, root, "daily_bars", Table(root, DAILY_BARS).upsert).outputMode("update")
+    upsert = Table(root, DAILY_BARS).upsert
+    return batch_writer(bars, root, "daily_bars", upsert).outputMode("update")
 
 
 def keep_latest_prices(updates: DataFrame, root: Folder) -> DataStreamWriter:
@@ -40,7 +41,10 @@ def keep_latest_prices(updates: DataFrame, root: Folder) -> DataStreamWriter:
     winners = (
         updates.dropDuplicates(["update_id"])
         .groupBy(*HOUR_KEY, stray)
-        .agg(F.max(F.struct(*VERSION_ORDER, *PRICES)).alias("winner"), F.count("*").alias("n_versions"))
+        .agg(
+            F.max(F.struct(*VERSION_ORDER, *PRICES)).alias("winner"),
+            F.count("*").alias("n_versions"),
+        )
         .select(*HOUR_KEY, *(f"winner.{name}" for name in (*PRICES, *VERSION_ORDER)), "n_versions")
     )
 

@@ -65,7 +65,8 @@ class PlainForecast:
             bias = (t[f"b_input_{layer}"] + t[f"b_hidden_{layer}"])[:, 0]
             h, c, outputs = np.zeros(128), np.zeros(128), []
             for x in window:
-                i, f, g, o = (t[f"w_input_{layer}"] @ x + t[f"w_hidden_{layer}"] @ h + bias).reshape(4, -1)
+                z = t[f"w_input_{layer}"] @ x + t[f"w_hidden_{layer}"] @ h + bias
+                i, f, g, o = z.reshape(4, -1)
                 c = sigmoid(f) * c + sigmoid(i) * np.tanh(g)
                 h = sigmoid(o) * np.tanh(c)
                 outputs.append(h)
@@ -94,13 +95,19 @@ class PlainForecast:
 
     def next_hour(self) -> pd.DataFrame:
         forecasts = [
-            (market, *rows.date_time.iloc[[-24, -1]], rows.date_time.iloc[-1] + pd.Timedelta(hours=1))
+            (
+                market,
+                *rows.date_time.iloc[[-24, -1]],
+                rows.date_time.iloc[-1] + pd.Timedelta(hours=1),
+            )
             + self.after(market, rows)
             for market, rows in self.rows.groupby("market_id")
             if len(rows) >= 24
         ]
         times = ["window_start", "window_end", "forecast_time"]
-        return pd.DataFrame(forecasts, columns=["market_id", *times, "predicted_scaled", "predicted_price"])
+        return pd.DataFrame(
+            forecasts, columns=["market_id", *times, "predicted_scaled", "predicted_price"]
+        )
 
     def next_day(self) -> pd.DataFrame:
         forecasts = []
@@ -109,9 +116,13 @@ class PlainForecast:
             for horizon in range(1, 25) if len(series) >= 30 else ():
                 _, price = self.after(market, pd.DataFrame(series[-24:]))
                 time = series[-1]["date_time"] + pd.Timedelta(hours=1)
-                row = series[-24] | {f"price_lag_{n}d": series[-n]["price_actual"] for n in (1, 7, 30)}
+                row = series[-24] | {
+                    f"price_lag_{n}d": series[-n]["price_actual"] for n in (1, 7, 30)
+                }
                 difference = price - row["price_day_ahead"]
-                series.append(row | {"date_time": time, "price_actual": price, "price_difference": difference})
+                series.append(
+                    row | {"date_time": time, "price_actual": price, "price_difference": difference}
+                )
                 forecasts.append((market, horizon, time, price))
         columns = ["market_id", "horizon", "forecast_time", "predicted_price"]
         return pd.DataFrame(forecasts, columns=columns).astype({"horizon": "int32"})

@@ -76,7 +76,7 @@ def test_only_finite_decimal_numbers_are_numbers(spark):
     cases |= dict.fromkeys(("", "NaN", "inf", "1e999", "1d", "0x1p3", "1 2", '"1,5"', "err", None))
 
     def number(field):
-        return csv_text.number_values(F.array(field), F.array(F.lit(0)))[0]
+        return csv_text.number_values(F.array(field))[0]
 
     assert evaluate(spark, number, cases) == list(cases.values())
 
@@ -85,6 +85,9 @@ def test_only_finite_decimal_numbers_are_numbers(spark):
 def test_sorted_percentile_interpolates_linearly(spark, percent):
     arrays = [sorted(np.random.default_rng(size).normal(size=size)) for size in (1, 2, 21, 24, 145)]
     found = evaluate(
-        spark, lambda values: statistics.sorted_percentile(values, percent), [*arrays, []], "array<double>"
+        spark,
+        lambda values: statistics.sorted_percentile(values, percent),
+        [*arrays, []],
+        "array<double>",
     )
     assert found == pytest.approx([*(np.percentile(values, percent) for values in arrays), None])

@@ -72,7 +72,9 @@ def test_series_functions_do_not_depend_on_the_blocks(spark, feed, width, long_i
 
 def test_only_long_series_are_cut_unless_there_are_too_many(small_blocks, monkeypatch):
     sizes = {1: 200, 2: 90, 3: 91}
-    rows = [(market, 1000 * market + seq, 0) for market, size in sizes.items() for seq in range(size)]
+    rows = [
+        (market, 1000 * market + seq, 0) for market, size in sizes.items() for seq in range(size)
+    ]
     feed = small_table(small_blocks, rows, SCHEMA)
     assert by_arrival(feed).long_ids == (1, 3)
     monkeypatch.setattr(series_module, "MAX_LISTED_SERIES", 1)
@@ -102,7 +104,9 @@ def test_trailing_frames_reach_across_blocks_and_across_the_epoch(spark):
 @pytest.mark.parametrize(("length", "overlap"), [(4, 2), (3, 7), (5, 0)])
 def test_segments_overlap_and_hold_every_row(spark, length, overlap):
     sizes = (1, 6, 7, 10, 23)
-    rows = small_table(spark, [(size, seq, seq) for size in sizes for seq in range(size)][::-1], SCHEMA)
+    rows = small_table(
+        spark, [(size, seq, seq) for size in sizes for seq in range(size)][::-1], SCHEMA
+    )
     segments = cut_segments(rows, ["market_id"], F.col("seq"), ["value"], length, overlap)
     assert column_of(segments, "value", "market_id", "segment") == [
         list(range(start, min(start + length + overlap, size)))
@@ -116,10 +120,14 @@ def test_exact_percentiles_handle_ties_signs_and_single_values(spark):
     groups = {1: [4.5], 2: [-0.0, 0.0, 3.0], 3: [*[7.0] * 300, *dice.normal(0, 50, 700).round(1)]}
     rows = [(key, value) for key, values in groups.items() for value in values]
     percents = {"p0": 0, "p5": 5, "p50": 50, "p100": 100}
-    found = exact_percentiles(small_table(spark, rows, "key int, x double"), ("key",), "x", percents, "n")
+    found = exact_percentiles(
+        small_table(spark, rows, "key int, x double"), ("key",), "x", percents, "n"
+    )
     assert as_records(found, "key") == [
         pytest.approx(
-            {"key": key, "n": len(values)} | {n: np.percentile(values, p) for n, p in percents.items()}
+            {"key": key, "n": len(values)} | {
+                n: np.percentile(values, p) for n, p in percents.items()
+            }
         )
         for key, values in groups.items()
     ]
@@ -139,7 +147,9 @@ def test_correlations_use_each_pairs_own_rows_across_batches(spark):
     }
     rows = [(1, *(None if np.isnan(x) else x for x in row)) for row in zip(*columns.values())]
     table = small_table(spark, rows, "key long, " + ", ".join(f"{name} double" for name in columns))
-    found = as_records(column_correlations(table, "key", F.lit(0), columns), "measure_a", "measure_b")
+    found = as_records(
+        column_correlations(table, "key", F.lit(0), columns), "measure_a", "measure_b"
+    )
     for record, (a, b) in zip(found, combinations(columns, 2), strict=True):
         both = ~np.isnan(columns[a] + columns[b])
         x, y = columns[a][both], columns[b][both]

@@ -7,7 +7,8 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from kilohour.risk import metrics, volatility
+from kilohour.functions.clock import HOUR
+from kilohour.risk import metrics, monitoring, volatility
 from tests.comparing import as_records, column_of
 from tests.made_up import input_frame, price_rows
 
@@ -55,13 +56,27 @@ def test_a_day_needs_rows_but_no_prices_in_its_first_and_last_hour(spark):
 
 
 @pytest.mark.parametrize(
-    ("prices", "var", "cvar"), [([5.0, 5.0, 5.0, 9.0], 5, 5), ([-10.0, 0.0, 10.0], -9, -10), ([0.1] * 3, 0.1, 0.1)]
+    ("prices", "var", "cvar"),
+    [([5.0, 5.0, 5.0, 9.0], 5, 5), ([-10.0, 0.0, 10.0], -9, -10), ([0.1] * 3, 0.1, 0.1)],
 )
 def test_the_tail_includes_ties_and_never_exceeds_var(spark, prices, var, cvar):
     risk = by_period(spark, metrics.hourly_risk, price_rows(prices))
     assert risk[max(risk)][2:] == (var, cvar)
 
 
+def test_look_back_and_tail_are_parameters(spark):
+    risk = metrics.hourly_risk(input_frame(spark, "price_history", RAMP[:20]), 4 * HOUR, percent=25)
+    last = as_records(risk, "date_time")[-1]
+    assert (last["var_75"], last["cvar_75"]) == (17, 16.5)
+
+
+def test_a_move_after_a_halt_is_a_spike_only_once_the_week_has_varied(spark):
+    prices = [0.1] * 300 + [0.2, 0.3]
+    (spike,) = monitoring.spikes(input_frame(spark, "price_history", price_rows(prices))).collect()
+    week = prices[-169:-1]
+    assert spike.z_score == pytest.approx((0.3 - np.mean(week)) / np.std(week, ddof=1), rel=1e-12)
+
+
 def test_volatility_keeps_its_digits_at_high_price_levels(spark):
     prices = 1e9 + np.random.default_rng(0).normal(size=24 * 8)
     risk = by_period(spark, metrics.daily_risk, price_rows(prices, start=datetime(2015, 1, 1)))
@@ -74,9 +89,13 @@ def test_ewma_equals_its_recursion_across_stretches_and_long_halts(small_blocks,
     prices[5_500:5_640] = 50
     changes, variances = np.diff(prices), []
     for change in changes:
-        variances.append(decay * variances[-1] + (1 - decay) * change**2 if variances else change**2)
+        variances.append(
+            decay * variances[-1] + (1 - decay) * change**2 if variances else change**2
+        )
     found = volatility.ewma(input_frame(small_blocks, "price_history", price_rows(prices)), decay)
-    np.testing.assert_allclose(column_of(found, "ewma_volatility", "date_time"), np.sqrt(variances), 1e-9)
+    np.testing.assert_allclose(
+        column_of(found, "ewma_volatility", "date_time"), np.sqrt(variances), 1e-9
+    )
 
 
 def garch_changes(count, alpha, beta, seed):
@@ -116,5 +135,7 @@ def test_garch_is_as_good_as_the_best_grid_pair_also_across_segments(spark):
         loss, next_variance = garch_loss(changes, fit["alpha"], fit["beta"])
         assert fit["n_changes"] == len(changes)
         assert fit["base_variance"] == pytest.approx(np.mean(changes**2))
-        assert (fit["loss"], fit["next_volatility"]) == pytest.approx((loss, next_variance**0.5), 1e-9)
+        assert (fit["loss"], fit["next_volatility"]) == pytest.approx(
+            (loss, next_variance**0.5), 1e-9
+        )
         assert fit["loss"] <= garch_loss(changes, *grid)[0].min() + 1e-9

@@ -27,13 +27,17 @@ def delivery(text, feed="energy"):
     return {"file_id": 1, "market_id": 7, "feed": feed, "csv_text": text}
 
 
-def test_extract_matches_columns_by_header_and_quarantines_overlong_lines(spark, root, tmp_path, caplog):
+def test_extract_matches_columns_by_header_and_quarantines_overlong_lines(
+    spark, root, tmp_path, caplog
+):
     # The broken lines are made up for the test.
-    text = '\r\nprice-actual, Time, time,other\r\n1.5,x, t1,"a,b"\r\n \r\n2,x,t2,y,\r\nerr,x,NA\r\n4'
-    data_dir = write_tables(tmp_path, csv_files=[delivery(text)])
+    header = "price-actual, Time, time,other"
+    lines = ["", header, '1.5,x, t1,"a,b"', " ", "2,x,t2,y,", "err,x,NA", "4"]
+    data_dir = write_tables(tmp_path, csv_files=[delivery("\r\n".join(lines))])
     with caplog.at_level(logging.INFO, "kilohour"):
         rows = jobs.extract_energy_csv(spark, data_dir, root.path)
-    assert sorted(rows.select("line_no", "time_text", "price_actual", "price_day_ahead").collect()) == [
+    shown = rows.select("line_no", "time_text", "price_actual", "price_day_ahead")
+    assert sorted(shown.collect()) == [
         (1, "t1", 1.5, None),
         (3, None, None, None),
         (4, None, 4.0, None),

@@ -18,7 +18,7 @@ from kilohour.forecast.samples import TRAIN, VALIDATION, ForecastData, SampleBat
 from kilohour.forecast.training import Trainer, open_trainer, shard_count
 from kilohour.sources.tables import Table
 from tests.brute_force import KEY, forecast_of, rmse
-from tests.comparing import as_records, column_of, defined_result
+from tests.comparing import as_records, assert_same_rows, column_of, defined_result
 
 TINY = Architecture(hidden_size=6, num_layers=2)
 QUICK = TrainingSettings(epochs=3, batch_size=4, learning_rate=0.01)
@@ -42,16 +42,19 @@ def test_the_gradient_matches_finite_differences():
         moved = Network(network.architecture, network.parameters + shift)
         return np.mean((moved.predict(windows) - labels) ** 2)
 
-    expected = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.parameters))]
+    expected = [
+        (loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.parameters))
+    ]
     for _ in range(2):
-        np.testing.assert_allclose(network.errors_and_gradient(windows, labels)[1], expected, atol=1e-8)
+        np.testing.assert_allclose(
+            network.errors_and_gradient(windows, labels)[1], expected, atol=1e-8
+        )
 
 
 def test_a_learner_takes_textbook_adam_steps():
     dice, network = np.random.default_rng(0), Network.random(TINY, seed=0)
-    samples = SampleBatch(
-        dice.random((27, 26), np.float32), dice.random(3, np.float32), np.arange(24, 27), np.zeros(3)
-    )
+    features, labels = dice.random((27, 26), np.float32), dice.random(3, np.float32)
+    samples = SampleBatch(features, labels, np.arange(24, 27), owners=np.zeros(3), steps=24)
     learner, weights, m, v = Learner.starting_from(network), network.parameters.astype(float), 0, 0
     for step in (1, 2, 3):
         learner, _ = learner.after_epoch(samples, TrainingSettings(), dice)
@@ -91,7 +94,9 @@ def test_a_stopped_training_continues_to_the_same_weights(data, root, odd_dir, m
 
     plain, last = forecast_of(odd_dir), continued.history[-1]
     validation = plain.of_split("validation")
-    assert (last.train_samples, last.validation_samples) == (len(plain.of_split("train")), len(validation))
+    assert (last.train_samples, last.validation_samples) == (
+        len(plain.of_split("train")), len(validation)
+    )
     errors = continued.network.predict(np.stack(validation.x)) - validation.y
     assert last.validation_rmse == pytest.approx(rmse(errors), rel=1e-5)
 
@@ -117,7 +122,8 @@ def test_the_full_forecast_beats_the_train_mean_on_the_test_period(spark, root,
     saved = PriceModel.load(root / MODEL_FOLDER).network.in_double_precision()
     expected = plain.report(tests, saved.predict(np.stack(tests.x)))
     np.testing.assert_allclose(found.drop(columns=KEY), expected.drop(columns=KEY), 1e-6, 1e-6)
-    assert rmse(found.predicted_scaled - found.actual_scaled) < 0.8 * plain.mean_baseline_rmse(tests)
+    error = rmse(found.predicted_scaled - found.actual_scaled)
+    assert error < 0.8 * plain.mean_baseline_rmse(tests)
     assert all(text in caplog.text for text in ("Left out", "epoch 20", "Test RMSE"))
 
     # The same folder holds these ten epochs already, so they are not trained again.
@@ -128,12 +134,26 @@ def test_the_full_forecast_beats_the_train_mean_on_the_test_period(spark, root,
     assert history[-1]["validation_rmse"] < plain.mean_baseline_rmse(plain.of_split("validation"))
 
 
+def test_a_model_with_its_own_window_length_is_used_by_later_jobs(spark, root, odd_dir):
+    trained = jobs.price_forecast_job(spark, odd_dir, root.path, QUICK, TINY, sequence_length=5)
+    rows = forecast_of(odd_dir).rows
+    test_rows = rows[rows.split == "test"].groupby("market_id").size()
+    assert trained.count() == (test_rows - 5).clip(lower=0).sum()
+    model_dir = (root / MODEL_FOLDER).path
+    assert_same_rows(jobs.score_saved_model(spark, odd_dir, model_dir), trained)
+    forecasts = jobs.forecast_next_hour(spark, odd_dir, model_dir)
+    fifth_last = rows.groupby("market_id").date_time.nth(-5)
+    assert column_of(forecasts, "window_start", "market_id") == list(fifth_last)
+
+
 def test_the_size_search_saves_its_best_network(spark, root, medium_dir):
     plain = forecast_of(medium_dir)
     validation = plain.of_split("validation")
     rows = as_records(jobs.lstm_size_search(spark, medium_dir, root.path), "validation_rmse")
     assert [row["is_best"] for row in rows] == [True, False, False, False]
-    assert {(row["hidden_size"], row["num_layers"]) for row in rows} == {(16, 1), (16, 2), (32, 1), (32, 2)}
+    assert {(row["hidden_size"], row["num_layers"]) for row in rows} == {
+        (16, 1), (16, 2), (32, 1), (32, 2)
+    }
     saved = PriceModel.load(root / MODEL_FOLDER).network
     error = rmse(saved.predict(np.stack(validation.x)) - validation.y)
     assert rows[0]["validation_rmse"] == pytest.approx(error, rel=1e-5)
