@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kilohour.functions.clock import wall_clock
 from kilohour.functions.values import city_label, present_number, present_text, sum_of
 from kilohour.operators.rows import first_per_key
-from kilohour.operators.series import Series, by_arrival, forward_fill
+from kilohour.operators.series import BLOCK, Series, by_arrival, forward_fill
 from kilohour.schema import (
     DAY_AHEAD_PRICE,
     ENERGY,
@@ -34,8 +34,14 @@ _READABLE = "time_is_readable"
 
 def clean(rows: DataFrame, feed: Feed, series: Series | None = None) -> DataFrame:
     """Turn raw rows into the energy or weather table. `series` is their order, by default `seq`."""
-    series = series or by_arrival(rows)
-    return finish(first_readings(fill(rows, feed, series), feed, series), feed, series)
+
+    def steps(part: DataFrame, order: Series) -> DataFrame:
+        readings = first_readings(fill(part, feed, order), feed, order)
+        if feed == ENERGY:
+            return energy_columns(with_price_lags(readings, order))
+        return weather_columns(readings)
+
+    return (series or by_arrival(rows)).apply(rows, steps)
 
 
 def filled_columns(feed: Feed) -> tuple[str, ...]:
@@ -68,12 +74,12 @@ def fill(rows: DataFrame, feed: Feed, series: Series) -> DataFrame:
             feed.time_column: F.when(~parsed, text),
         }
     )
-    return forward_fill(timed, series, filled_columns(feed))
+    return forward_fill(series.blocked(timed), series, filled_columns(feed))
 
 
 def untimed_rows(filled: DataFrame) -> DataFrame:
     """The filled rows that cleaning removes for lack of a readable time."""
-    return filled.where(~F.col(_READABLE).eqNullSafe(True)).drop(TIME, _READABLE)
+    return filled.where(~F.col(_READABLE).eqNullSafe(True)).drop(TIME, _READABLE, BLOCK)
 
 
 def first_readings(filled: DataFrame, feed: Feed, series: Series) -> DataFrame:
@@ -81,13 +87,6 @@ def first_readings(filled: DataFrame, feed: Feed, series: Series) -> DataFrame:
     return first_per_key(filled.where(F.col(_READABLE)), feed.key, [series.position])
 
 
-def finish(readings: DataFrame, feed: Feed, series: Series) -> DataFrame:
-    """Add the derived measures and keep the table's columns."""
-    if feed == ENERGY:
-        return energy_columns(with_price_lags(readings, series))
-    return weather_columns(readings)
-
-
 def midpoint_temperature() -> Column:
     return (F.col("temp_min") + F.col("temp_max")) / 2
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilohour.etl.cleaning import clean, fill, finish, first_readings, untimed_rows
+from kilohour.etl.cleaning import clean, fill, untimed_rows
 from kilohour.etl.tables import cleaned_table, overlong_table, untimed_table
 from kilohour.operators.series import Series, by_arrival
 from kilohour.schema import FEEDS, Feed
@@ -33,11 +33,10 @@ def extract_deliveries(files: DataFrame, feed: Feed, staging: Staging, root: Fol
 
 def write_cleaned(rows: DataFrame, feed: Feed, series: Series, table: Table, root: Folder) -> None:
     """Replace `table` with the cleaned rows, and quarantine those without a time under `root`."""
-    filled = fill(rows, feed, series)
     run_together(
         root.spark,
-        lambda: table.replace(finish(first_readings(filled, feed, series), feed, series)),
-        lambda: Table(root, untimed_table(feed)).replace(untimed_rows(filled)),
+        lambda: table.replace(clean(rows, feed, series)),
+        lambda: Table(root, untimed_table(feed)).replace(untimed_rows(fill(rows, feed, series))),
     )
 
 

@@ -25,9 +25,9 @@ from kilohour.forecast.scaling import element_for
 from kilohour.forecast.scoring import squared_error
 from kilohour.forecast.training import open_trainer
 from kilohour.operators.batches import map_batches, with_arrays
-from kilohour.operators.segments import SEGMENT
+from kilohour.operators.segments import SEGMENT, spread
 from kilohour.schema import MARKET, PRICE
-from kilohour.session import materialize, small_table, spread, task_slots
+from kilohour.session import materialize, small_table, task_slots
 from kilohour.sources.folders import Folder
 from kilohour.sources.tables import Table, TableSpec
 
@@ -95,9 +95,9 @@ class MarketModels:
 
         means = data.train_means().select(MARKET, element_for("means", PRICE).alias("train_mean"))
         per_market = models.select(MARKET, "train_samples", "parameters").join(means, MARKET)
-        segments = data.segments(TEST).select(MARKET, sample_count().alias("n"), *SAMPLE_COLUMNS)
+        columns = [MARKET, SEGMENT, sample_count().alias("n"), *SAMPLE_COLUMNS]
         sums = map_batches(
-            spread(segments.join(per_market, MARKET)),
+            spread(data.segments(TEST).select(columns).join(per_market, MARKET)),
             errors,
             f"{MARKET} long, train_samples long, n int, model double, baseline double",
         )

@@ -86,7 +86,7 @@ class ForecastData:
         """Split the forecasting frame and fit bounds on everything before the test period."""
         usable = store_usable_rows(features)
         series = by_time(usable)
-        rows = split_by_time(usable, series)
+        rows = split_by_time(series.blocked(usable), series)
         return cls(rows, series, fit_bounds(rows.where(F.col("split") != TEST)))
 
     def with_bounds(self, bounds: DataFrame) -> ForecastData:

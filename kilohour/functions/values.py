@@ -30,7 +30,7 @@ def city_label(name: Column) -> Column:
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this can be pushed through joins."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

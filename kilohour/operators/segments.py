@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.values import quotient
+from kilohour.schema import MARKET
+from kilohour.session import task_slots
 
 SEGMENT = "segment"
 
@@ -38,3 +40,17 @@ def cut_segments(
     return gathered.where((F.col(SEGMENT) == 0) | (F.col("_size") > overlap)).select(
         *keys, SEGMENT, *constants, *(F.col("_rows")[name].alias(name) for name in columns)
     )
+
+
+def share_of(parts: int) -> Column:
+    """Which of `parts` a segment falls to when each market's segments are dealt out in turn."""
+    return F.pmod(F.hash(MARKET) + F.col(SEGMENT), parts).cast("int")
+
+
+def spread(segments: DataFrame, parts: int | None = None) -> DataFrame:
+    """Deal segments evenly over partitions, by default enough to keep the cluster busy.
+
+    Adaptive execution would pack them by their bytes, which are few for the work that they mean.
+    """
+    parts = parts or task_slots(segments.sparkSession)
+    return segments.repartitionById(parts, share_of(parts))

@@ -6,8 +6,8 @@ inherits from the others, which is worked out from one summary row per block. Th
 the plain window's.
 
 Cutting costs an extra pass, so it is kept for the series that need it: `by_arrival` and its
-siblings count the rows per market first, and short series stay whole. When all are short the plan
-is just the plain window, and later steps on the same key reuse its shuffle.
+siblings count the rows per market first, and short series stay whole. For those the plan is just
+the plain window, and later steps on the same key reuse its shuffle.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from kilohour.functions.clock import INSTANT, epoch_micros
 from kilohour.functions.values import collect_in_order, last_elements, quotient
 from kilohour.schema import MARKET, TIME
+from kilohour.session import task_slots
 
+BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.kilohour.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
 # With more long series than this, all series are cut rather than listing the long ones.
-MAX_LISTED_SERIES = 1_000
+MAX_LISTED = 1_000
 
+_MAX_BLOCKS_LEFT_WHOLE = 16
 _LINES_PER_DELIVERY = 256
-_BLOCK = "_block"
 
 
 @dataclass(frozen=True)
@@ -62,11 +64,28 @@ class Series:
     block: Column
     long_ids: tuple[object, ...] | None = None
 
+    def apply(self, rows: DataFrame, steps: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
+        """Run a chain of steps on the short and on the long series apart.
+
+        The short ones then need one shuffle for the whole chain, whatever the long ones need.
+        """
+        if not self.long_ids:
+            return steps(rows, self)
+        short = steps(rows.where(~self._is_long()), replace(self, long_ids=()))
+        return short.unionByName(steps(rows.where(self._is_long()), replace(self, long_ids=None)))
+
+    def blocked(self, rows: DataFrame) -> DataFrame:
+        """Mark each row with its block. Steps on marked rows keep the mark and share a shuffle."""
+        if self._whole or BLOCK in rows.columns:
+            return rows
+        # A struct is never null, so the single block of a short series takes part in joins.
+        return rows.withColumn(BLOCK, F.struct(F.when(self._is_long(), self.block).alias("id")))
+
     def with_columns(self, rows: DataFrame, functions: Mapping[str, SeriesFunction]) -> DataFrame:
         """Add or replace columns. Functions given together share one shuffle and one summary."""
         if self._whole:
             return rows.withColumns({name: f.local for name, f in functions.items()})
-        blocked = self._blocked(rows)
+        blocked = self.blocked(rows)
         summaries = (
             blocked.where(self._is_long())
             .groupBy(*self._block_key)
@@ -88,9 +107,10 @@ class Series:
         """Join one row per series onto `rows`, copying it to each block of a long series."""
         if self._whole:
             return rows.join(per_series, list(self.keys), how)
-        blocked = self._blocked(rows)
+        blocked = self.blocked(rows)
         per_block = blocked.select(self._block_key).distinct().join(per_series, list(self.keys))
-        return blocked.join(per_block, self._block_key, how).drop(_BLOCK)
+        joined = blocked.join(per_block, self._block_key, how)
+        return joined if BLOCK in rows.columns else joined.drop(BLOCK)
 
     def last_value(self, value: Column) -> SeriesFunction:
         """The latest non-null value up to and including each row."""
@@ -169,17 +189,13 @@ class Series:
 
     @property
     def _block_key(self) -> list[str]:
-        return list(self.keys) if self._whole else [*self.keys, _BLOCK]
+        return list(self.keys) if self._whole else [*self.keys, BLOCK]
 
     def _is_long(self) -> Column:
         if self.long_ids is None:
             return F.lit(True)
         return F.col(self.keys[0]).isin(list(self.long_ids))
 
-    def _blocked(self, rows: DataFrame) -> DataFrame:
-        # A struct is never null, so the single block of a short series takes part in joins.
-        return rows.withColumn(_BLOCK, F.struct(F.when(self._is_long(), self.block).alias("id")))
-
     @cached_property
     def _ordered(self) -> WindowSpec:
         return Window.partitionBy(*self._block_key).orderBy(self.position)
@@ -195,12 +211,17 @@ class Series:
     def _blocks(
         self, start: int = Window.unboundedPreceding, end: int = Window.unboundedFollowing
     ) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(start, end)
+        return Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(start, end)
 
     def _earlier_blocks(self) -> WindowSpec:
         return self._blocks(Window.unboundedPreceding, -1)
 
 
+def forward_fill(rows: DataFrame, series: Series, columns: Iterable[str]) -> DataFrame:
+    """Replace each null with its column's last earlier value. Leading nulls stay."""
+    return series.with_columns(rows, {name: series.last_value(F.col(name)) for name in columns})
+
+
 def by_arrival(feed: DataFrame) -> Series:
     """Each market's rows in `seq` order. As `seq` is unique, a block cannot exceed its width."""
     long_ids, block_rows = _long_markets(feed)
@@ -208,9 +229,17 @@ def by_arrival(feed: DataFrame) -> Series:
 
 
 def by_delivery(lines: DataFrame) -> Series:
-    """Each market's rows by `file_id` and `line_no`. A block is a range of whole files."""
+    """Each market's rows by `file_id` and `line_no`.
+
+    A block is a range of files. A range with too many rows is cut by file and line instead.
+    """
     long_ids, block_rows = _long_markets(lines)
-    block = quotient(F.col("file_id"), max(1, block_rows // _LINES_PER_DELIVERY))
+    block = files = quotient(F.col("file_id"), max(1, block_rows // _LINES_PER_DELIVERY))
+    if long_ids != ():
+        crowded = lines.groupBy(files, MARKET).count().where(F.col("count") > block_rows)
+        ranges = _listed([row[0] for row in crowded.limit(MAX_LISTED + 1).collect()])
+        piece = F.struct("file_id", quotient(F.col("line_no"), block_rows))
+        block = F.struct(files, piece if ranges is None else F.when(files.isin(*ranges), piece))
     return Series((MARKET,), F.struct("file_id", "line_no"), block, long_ids)
 
 
@@ -228,15 +257,18 @@ def by_time(rows: DataFrame, *subkeys: str) -> Series:
 def _long_markets(rows: DataFrame) -> tuple[tuple[int, ...] | None, int]:
     """The markets to cut and the size of their blocks. This runs one job over `market_id`.
 
-    Blocks grow with the root of the longest series, so that its summaries fit one task as well.
+    A market of a few blocks stays whole as long as it is well within a task's fair share. Blocks
+    grow with the root of the longest series, so that its summaries fit one task as well.
     """
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    counts = rows.groupBy(MARKET).count().where(F.col("count") > block_rows)
-    sizes = dict(counts.orderBy(F.desc("count")).limit(MAX_LISTED_SERIES + 1).collect())
-    long_ids = tuple(sorted(sizes)) if len(sizes) <= MAX_LISTED_SERIES else None
+    spark = rows.sparkSession
+    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    largest = rows.groupBy(MARKET).count().orderBy(F.desc("count")).limit(MAX_LISTED + 1)
+    sizes = dict(largest.collect())
+    half_share = sum(sizes.values()) // (2 * task_slots(spark))
+    limit = min(max(block_rows, half_share), _MAX_BLOCKS_LEFT_WHOLE * block_rows)
+    long_ids = _listed([market for market, size in sizes.items() if size > limit])
     return long_ids, max(block_rows, math.isqrt(max(sizes.values(), default=0)))
 
 
-def forward_fill(rows: DataFrame, series: Series, columns: Iterable[str]) -> DataFrame:
-    """Replace each null with its column's last earlier value. Leading nulls stay."""
-    return series.with_columns(rows, {name: series.last_value(F.col(name)) for name in columns})
+def _listed(ids: list[int]) -> tuple[int, ...] | None:
+    return tuple(sorted(ids)) if len(ids) <= MAX_LISTED else None

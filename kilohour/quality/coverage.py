@@ -30,9 +30,8 @@ def filled_runs(rows: DataFrame, feed: Feed) -> DataFrame:
     """
     series, index = by_arrival(rows), F.col("index")
     flags = {name: present_number(F.col(name)).isNotNull() for name in feed.readings}
-    numbered = series.with_columns(
-        rows.withColumns(flags).select(MARKET, "seq", *flags), {"index": series.row_index()}
-    )
+    flagged = series.blocked(rows.withColumns(flags).select(MARKET, "seq", *flags))
+    numbered = series.with_columns(flagged, {"index": series.row_index()})
     last_present = series.with_columns(
         numbered, {name: series.running_max(F.when(F.col(name), index)) for name in flags}
     )

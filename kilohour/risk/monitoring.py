@@ -89,7 +89,7 @@ def breach_episodes(prices: DataFrame) -> DataFrame:
         .withColumn("shortfall", F.explode(F.when(shortfall > ROUNDING_NOISE, F.array(shortfall))))
         .drop(FRAME)
     )
-    linked = series.with_columns(breaches, {"previous_breach": series.lag(time)})
+    linked = series.with_columns(series.blocked(breaches), {"previous_breach": series.lag(time)})
     continues = F.coalesce(F.col("previous_breach") == F.col("previous_row"), F.lit(False))
     starts = linked.withColumn("start_time", F.when(~continues, time))
     return (

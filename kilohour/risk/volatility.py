@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from kilohour.functions.values import quotient
 from kilohour.operators.batches import map_batches, with_arrays
-from kilohour.operators.segments import SEGMENT, cut_segments
+from kilohour.operators.segments import SEGMENT, cut_segments, spread
 from kilohour.operators.series import Series, by_time
 from kilohour.risk.metrics import priced_hours
 from kilohour.schema import HOUR_KEY, MARKET, PRICE
-from kilohour.session import spread
 
 EWMA_DECAY = 0.94
 GARCH_MIN_CHANGES = 168

@@ -61,11 +61,6 @@ def task_slots(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly over `task_slots`. Adaptive execution would pack them by their bytes."""
-    return rows.repartition(task_slots(rows.sparkSession))
-
-
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a folder under `spark.checkpoint.dir` that lasts as long as the application."""
     folder = _unused_folder(spark)

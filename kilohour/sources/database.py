@@ -7,6 +7,7 @@ import os
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,16 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database for trials. Only this JVM sees it."""
+        """A new Derby database for trials, in scratch space. Only this JVM can open it."""
         if not is_local(spark):
             raise ValueError(f"Set {URL_VARIABLE} to a database that all executors can reach.")
-        system = spark._jvm.java.lang.System
-        if system.getProperty("derby.stream.error.file") is None:
-            log_file = (scratch_folder(spark) / "derby.log").path.removeprefix("file:")
-            system.setProperty("derby.stream.error.file", log_file)
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+        scratch = urlsplit(scratch_folder(spark).uri())
+        location = f"memory:{uuid.uuid4().hex}"
+        if scratch.scheme == "file":
+            location = f"{scratch.path}/database"
+            settings = spark._jvm.java.lang.System.getProperties()
+            settings.putIfAbsent("derby.stream.error.file", f"{scratch.path}/derby.log")
+        return cls(f"jdbc:derby:{location};create=true", connections=4)
 
     def replace(self, table: str, rows: DataFrame, attempts: int = 2) -> int:
         """Replace a table, read it back whole to check it, and return its row count.

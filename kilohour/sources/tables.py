@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -68,6 +68,10 @@ class Table:
         """Whether the write with this label is done. Labels last until the next full version."""
         return any(_label(version) == label for version in self._live())
 
+    def was_reloaded(self) -> bool:
+        """Whether the latest full version came from a plain `replace` rather than from batches."""
+        return any(_kind(version) == _FULL and not _label(version) for version in self._live())
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, _FULL, label)
 
@@ -81,12 +85,10 @@ class Table:
 
     def compact(self) -> None:
         """Fold the change sets into a new full version."""
-        self.replace(self.read())
+        self.replace(self.read(), "compacted")
 
-    def read(
-        self, periods: Collection[date] | None = None, before: str | None = None
-    ) -> DataFrame:
-        """The current rows, optionally only of some periods or as they were before a label."""
+    def read(self, periods: Column | None = None, before: str | None = None) -> DataFrame:
+        """The current rows, optionally only of `periods_of` others, or as before a label."""
         live = self._live(before)
         if not live:
             raise FileNotFoundError(f"No table has been written to {self._versions.folder.path}")
@@ -106,21 +108,20 @@ class Table:
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """The rows from one day to another, both included, without opening other periods."""
-        first_period = F.trunc(F.lit(first), self.spec.period)
-        step = F.expr(f"INTERVAL 1 {self.spec.period}")
-        periods = self._spark.range(1).select(F.sequence(first_period, F.lit(last), step))
+        periods = F.col(PERIOD).between(F.trunc(F.lit(first), self.spec.period), last)
         day = F.col(self.spec.time_column).cast("date")
-        return self.read(periods.first()[0]).where(day.between(first, last))
+        return self.read(periods).where(day.between(first, last))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label brought."""
         labelled = [version for version in self._live() if _label(version) == label]
         return self._scan(labelled, None).drop(PERIOD)
 
-    def periods_of(self, rows: DataFrame) -> list[date]:
-        """This table's periods in which `rows` fall. The calendar bounds the list's length."""
-        periods = rows.select(self.spec.period_start()).dropna().distinct()
-        return [row[0] for row in periods.collect()]
+    def periods_of(self, rows: DataFrame) -> Column:
+        """A filter for the periods in which `rows` fall. The calendar bounds their number."""
+        starts = rows.select(F.unix_date(self.spec.period_start())).distinct().collect()
+        listed = [f"date_from_unix_date({day})" for (day,) in starts if day is not None]
+        return F.expr(f"{PERIOD} IN ({', '.join(listed)})" if listed else "false")
 
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may remove once their last readers have finished."""
@@ -151,10 +152,10 @@ class Table:
         with self._versions.publish(f"{kind}.{label}".rstrip("."), details) as folder:
             arranged.write.partitionBy(*partitions).parquet(folder.path)
 
-    def _scan(self, versions: Sequence[Version], periods: Collection[date] | None) -> DataFrame:
+    def _scan(self, versions: Sequence[Version], periods: Column | None) -> DataFrame:
         schema = StructType.fromJson(versions[-1].details()["schema"])
         rows = self._spark.read.schema(schema).parquet(*(v.folder.path for v in versions))
-        return rows if periods is None else rows.where(F.col(PERIOD).isin(list(periods)))
+        return rows if periods is None else rows.where(periods)
 
 
 def _since_last_full(versions: list[Version]) -> list[Version]:

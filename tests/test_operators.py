@@ -17,7 +17,7 @@ from kilohour.operators import series as series_module
 from kilohour.operators.correlation import column_correlations
 from kilohour.operators.percentiles import exact_percentiles
 from kilohour.operators.segments import cut_segments
-from kilohour.operators.series import Series, by_arrival
+from kilohour.operators.series import Series, by_arrival, by_delivery
 from kilohour.operators.trailing import Trailing, with_trailing
 from kilohour.session import small_table
 from tests.comparing import as_records, column_of
@@ -77,10 +77,27 @@ def test_only_long_series_are_cut_unless_there_are_too_many(small_blocks, monkey
     ]
     feed = small_table(small_blocks, rows, SCHEMA)
     assert by_arrival(feed).long_ids == (1, 3)
-    monkeypatch.setattr(series_module, "MAX_LISTED_SERIES", 1)
+    monkeypatch.setattr(series_module, "MAX_LISTED", 1)
     assert by_arrival(feed).long_ids is None
 
 
+def test_a_large_delivery_is_cut_by_line_while_small_ones_share_blocks(spark):
+    spark = spark.newSession()
+    spark.conf.set(series_module.BLOCK_ROWS_SETTING, "1024")
+    lines = [
+        (1, file_id, line_no)
+        for file_id in range(12)
+        for line_no in range(1, 3_000 if file_id == 5 else 10)
+    ]
+    rows = small_table(spark, lines, "market_id long, file_id long, line_no long")
+    series = by_delivery(rows)
+    assert column_of(rows.groupBy(series.block).count(), "count") == [
+        9, 9, 9, 36, 36, 952, 1023, 1024
+    ]
+    numbered = series.with_columns(rows, {"index": series.row_index()})
+    assert column_of(numbered, "index", "file_id", "line_no") == list(range(len(lines)))
+
+
 @pytest.mark.parametrize("long_ids", [None, (1,), ()])
 def test_attach_gives_every_row_its_series_value_once(spark, long_ids):
     rows = small_table(spark, [(seq % 3, seq, 0) for seq in range(30)], SCHEMA)
