@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from kilohour.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_OVERRIDING = Lock()
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -61,6 +63,18 @@ def task_slots(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting for a short call that takes a copy of it, such as starting a stream."""
+    with _OVERRIDING:
+        original = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, original)
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a folder under `spark.checkpoint.dir` that lasts as long as the application."""
     folder = _unused_folder(spark)
@@ -118,8 +132,12 @@ def small_table(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within the block. Lost partitions are recomputed."""
+    # Without this, a small cached result keeps one partition per shuffle partition.
+    coalescing = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with overridden(rows.sparkSession, coalescing, "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kilohour.functions.clock import epoch_micros
 from kilohour.functions.values import sum_of
 from kilohour.schema import INPUT_SCHEMAS, TIME
-from kilohour.session import run_for_each
+from kilohour.session import materialized, overridden, run_for_each, task_slots
 from kilohour.sources.folders import Folder, Versions
 from kilohour.sources.inputs import read_input
 
@@ -42,13 +42,31 @@ def batch_writer(
     ).option("checkpointLocation", (root / "checkpoints" / name).path)
 
 
+def update_writer(
+    aggregated: DataFrame, root: Folder, name: str, handle: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """A `batch_writer` for a streaming aggregation, whose batches are the groups that changed.
+
+    The aggregation's state advances only when a batch is computed. So that happens exactly once,
+    whether `handle` then reads the rows several times or, after a restart, not at all.
+    """
+
+    def computed_once(batch: DataFrame, label: str) -> None:
+        with materialized(batch) as changed:
+            handle(changed, label)
+
+    return batch_writer(aggregated, root, name, computed_once).outputMode("update")
+
+
 def batch_number(label: str) -> int:
     return int(label.rpartition("-")[2])
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume a stream from its checkpoint, process what has arrived, and stop."""
-    query = writer.trigger(availableNow=True).start()
+    # Every shuffle partition gets a state store that commits in every batch, however empty.
+    with overridden(spark, "spark.sql.shuffle.partitions", str(task_slots(spark))):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -81,7 +99,7 @@ def replay(
             waiting = f"{outbox.name}/delivery={number}"
             if (folder / waiting).exists():
                 folder.rename_child(waiting, f"inbox/delivery-{number}")
-        catch_up(writer)
+        catch_up(root.spark, writer)
 
 
 def _cut_deliveries(rows: DataFrame, folder: Folder, deliveries: int) -> Folder:

@@ -10,10 +10,10 @@ from kilohour.functions.clock import day_of
 from kilohour.risk.corrections import VERSION_ORDER, PriceBook, quarantine_untimed
 from kilohour.risk.metrics import HOURLY_RISK, day_is_complete, price_bar
 from kilohour.schema import HOUR_KEY, INPUT_SCHEMAS, MARKET, PRICE, PRICES, TIME
-from kilohour.session import materialized, run_together
+from kilohour.session import run_together
 from kilohour.sources.folders import Folder
 from kilohour.sources.tables import Table, TableSpec
-from kilohour.streaming.inboxes import batch_writer
+from kilohour.streaming.inboxes import batch_writer, update_writer
 
 DAILY_BARS = TableSpec("daily_bars", (MARKET, "day"), "day", "year")
 LATEST_PRICES = TableSpec("latest_prices", HOUR_KEY, TIME)
@@ -30,8 +30,7 @@ def keep_daily_bars(prices: DataFrame, root: Folder) -> DataStreamWriter:
             day_is_complete().alias("is_complete"),
         )
     )
-    upsert = Table(root, DAILY_BARS).upsert
-    return batch_writer(bars, root, "daily_bars", upsert).outputMode("update")
+    return update_writer(bars, root, "daily_bars", Table(root, DAILY_BARS).upsert)
 
 
 def keep_latest_prices(updates: DataFrame, root: Folder) -> DataStreamWriter:
@@ -48,18 +47,16 @@ def keep_latest_prices(updates: DataFrame, root: Folder) -> DataStreamWriter:
         .select(*HOUR_KEY, *(f"winner.{name}" for name in (*PRICES, *VERSION_ORDER)), "n_versions")
     )
 
-    def handle(batch: DataFrame, label: str) -> None:
-        # Reading the batch once keeps its stateful operators from running twice.
-        with materialized(batch) as changed:
-            timed = changed.where(F.col(TIME).isNotNull())
-            as_updates = changed.select(INPUT_SCHEMAS["price_updates"].names)
-            run_together(
-                root.spark,
-                lambda: Table(root, LATEST_PRICES).upsert(timed, label),
-                lambda: quarantine_untimed(as_updates, root, label),
-            )
+    def handle(changed: DataFrame, label: str) -> None:
+        timed = changed.where(F.col(TIME).isNotNull())
+        as_updates = changed.select(INPUT_SCHEMAS["price_updates"].names)
+        run_together(
+            root.spark,
+            lambda: Table(root, LATEST_PRICES).upsert(timed, label),
+            lambda: quarantine_untimed(as_updates, root, label),
+        )
 
-    return batch_writer(winners, root, "latest_prices", handle).outputMode("update")
+    return update_writer(winners, root, "latest_prices", handle)
 
 
 def keep_hourly_risk(updates: DataFrame, root: Folder) -> DataStreamWriter:
