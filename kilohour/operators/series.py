@@ -33,6 +33,7 @@ DEFAULT_BLOCK_ROWS = 65_536
 MAX_LISTED = 1_000
 
 _MAX_BLOCKS_LEFT_WHOLE = 16
+_MANY_MARKETS = 1_000
 _LINES_PER_DELIVERY = 256
 
 
@@ -257,15 +258,17 @@ def by_time(rows: DataFrame, *subkeys: str) -> Series:
 def _long_markets(rows: DataFrame) -> tuple[tuple[int, ...] | None, int]:
     """The markets to cut and the size of their blocks. This runs one job over `market_id`.
 
-    A market of a few blocks stays whole as long as it is well within a task's fair share. Blocks
-    grow with the root of the longest series, so that its summaries fit one task as well.
+    A market of a few blocks stays whole if it cannot hold a stage up: it is well within a task's
+    fair share, or a thousand others are as large. Blocks grow with the root of the longest series,
+    so that its summaries fit one task as well.
     """
     spark = rows.sparkSession
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     largest = rows.groupBy(MARKET).count().orderBy(F.desc("count")).limit(MAX_LISTED + 1)
     sizes = dict(largest.collect())
     half_share = sum(sizes.values()) // (2 * task_slots(spark))
-    limit = min(max(block_rows, half_share), _MAX_BLOCKS_LEFT_WHOLE * block_rows)
+    common_size = min(sizes.values()) if len(sizes) >= _MANY_MARKETS else 0
+    limit = min(max(block_rows, half_share, common_size), _MAX_BLOCKS_LEFT_WHOLE * block_rows)
     long_ids = _listed([market for market, size in sizes.items() if size > limit])
     return long_ids, max(block_rows, math.isqrt(max(sizes.values(), default=0)))
 

@@ -28,6 +28,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Prices compress so well that a megabyte of them, the default, is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Call-site capture makes building expressions over dozens of measures several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a stream generates more classes than the default of 100 would keep compiled.

@@ -7,6 +7,7 @@ import os
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
@@ -29,7 +30,7 @@ class LoadMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection and how many tasks may use it at once. It never shows up in logs."""
+    """A JDBC connection and how many tasks may use it at once. Its `repr` hides the login."""
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -80,48 +81,41 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """Read a whole table in parallel. Ranges of `date_time` spread even one large market."""
-        time = f'"{TIME}"'
-        extent = f"(SELECT MIN({time}) AS first_time, MAX({time}) AS last_time FROM {table}) extent"
-        bounds = self._reader(spark, extent).load()
-        times = [F.col(name).cast("timestamp_ntz") for name in bounds.columns]
-        first, last = bounds.select(times).first()
-        ranges = ["1 = 1"]
-        if first is not None and self.connections > 1:
-            step = (last - first) / self.connections
-            cuts = [
-                f"'{(first + step * index).isoformat(' ', 'seconds')}'"
-                for index in range(1, self.connections)
-            ]
-            ranges = [
-                f"{time} < {cuts[0]} OR {time} IS NULL",
-                *(f"{time} >= {low} AND {time} < {high}" for low, high in zip(cuts, cuts[1:])),
-                f"{time} >= {cuts[-1]}",
-            ]
-        stored = self._reader(spark, table).jdbc(self.url, table, predicates=ranges)
+        ranges = self._time_ranges(spark, table)
+        stored = self._reader(spark).jdbc(self.url, table, predicates=ranges)
         return stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
-    def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
-        return spark.read.format("jdbc").options(
-            url=self.url,
-            dbtable=table,
-            preferTimestampNTZ=True,
-            fetchsize=_ROWS_PER_EXCHANGE,
-            **self.properties,
+    def _time_ranges(self, spark: SparkSession, table: str) -> list[str] | None:
+        """One SQL condition per connection, which together cover the table. None if one will do."""
+        time = f'"{TIME}"'
+        query = f"(SELECT MIN({time}) AS first_time, MAX({time}) AS last_time FROM {table}) extent"
+        extent = self._reader(spark).jdbc(self.url, query)
+        times = [F.col(name).cast("timestamp_ntz") for name in extent.columns]
+        first, last = extent.select(times).first()
+        if first is None or self.connections == 1:
+            return None
+        step = (last - first) / self.connections
+        cuts = [(first + step * n).isoformat(" ", "seconds") for n in range(1, self.connections)]
+        return [
+            f"{time} < '{cuts[0]}' OR {time} IS NULL",
+            *(f"{time} >= '{low}' AND {time} < '{high}'" for low, high in pairwise(cuts)),
+            f"{time} >= '{cuts[-1]}'",
+        ]
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.options(
+            preferTimestampNTZ=True, fetchsize=_ROWS_PER_EXCHANGE, **self.properties
         )
 
     def _write(self, table: str, rows: DataFrame) -> dict[str, object]:
-        sent = Observation()
+        sent, options = Observation(), {"batchsize": str(_ROWS_PER_EXCHANGE), **self.properties}
         outgoing = rows.repartition(self.connections, TIME).observe(sent, *_fingerprint(rows))
         if not _jvm_runs_in_utc(rows.sparkSession):
             # JDBC passes timestamps through the JVM's zone, which loses an hour at clock changes.
             log.warning("The JVM's time zone is not UTC, so %s.%s is stored as text", table, TIME)
             outgoing = outgoing.withColumn(TIME, F.col(TIME).cast("string"))
-            writer = outgoing.write.option("createTableColumnTypes", f"{TIME} VARCHAR(26)")
-        else:
-            writer = outgoing.write
-        writer.option("batchsize", _ROWS_PER_EXCHANGE).jdbc(
-            self.url, table, mode="overwrite", properties=dict(self.properties)
-        )
+            options["createTableColumnTypes"] = f"{TIME} VARCHAR(26)"
+        outgoing.write.jdbc(self.url, table, mode="overwrite", properties=options)
         return sent.get
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 from itertools import accumulate, combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -81,6 +82,16 @@ def test_only_long_series_are_cut_unless_there_are_too_many(small_blocks, monkey
     assert by_arrival(feed).long_ids is None
 
 
+def test_among_many_markets_only_those_that_stand_out_are_cut(small_blocks):
+    seq = F.col("id")
+    market = F.when(seq < 1_200 * 100, seq % 1_200).otherwise(7)
+    feed = small_blocks.range(1_200 * 100 + 2_000).select(
+        seq.alias("seq"), market.alias("market_id")
+    )
+    with patch.object(series_module, "task_slots", return_value=10_000):
+        assert by_arrival(feed).long_ids == (7,)
+
+
 def test_a_large_delivery_is_cut_by_line_while_small_ones_share_blocks(spark):
     spark = spark.newSession()
     spark.conf.set(series_module.BLOCK_ROWS_SETTING, "1024")
