@@ -5,6 +5,8 @@ Like batch cleaning, each step works under a label and can be run again after a
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ UNTIMED_UPDATES = TableSpec("quarantine/price_updates_without_time", ("update_id
 # Of an hour's versions, the one that is greatest in these columns counts.
 VERSION_ORDER = ("published_at", "update_id")
 
+# A month of this many markets is about three million prices, a good size for a file.
+MARKETS_PER_BUCKET = 4096
+
 _DAY_KEY = [MARKET, DAILY.column]
 
 
@@ -38,14 +43,19 @@ class PriceBook:
         self.table = Table(root, PRICE_TABLE)
         self._root = root
 
-    def load(self, history: DataFrame) -> None:
-        """Replace the table with the history, whose rows give way to any update."""
+    def load(self, history: DataFrame, markets_per_bucket: int = MARKETS_PER_BUCKET) -> None:
+        """Replace the table with the history, whose rows give way to any update.
+
+        It is laid out by month and bucket of markets, and a correction opens only its own.
+        """
+        markets = history.select(MARKET).distinct().count()
+        buckets = max(1, math.ceil(markets / markets_per_bucket))
         unversioned = {
             "published_at": F.lit(None).cast("timestamp_ntz"),
             "update_id": F.lit(None).cast("long"),
         }
         timed = history.where(F.col(TIME).isNotNull()).select(*HOUR_KEY, *PRICES)
-        self.table.replace(timed.withColumns(unversioned))
+        self.table.replace(timed.withColumns(unversioned), buckets=buckets)
 
     def apply(self, updates: DataFrame, label: str) -> None:
         """Upsert each hour's latest update, unless the table holds that version or a later one."""

@@ -34,11 +34,6 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a stream generates more classes than the default of 100 would keep compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The price streams never expire their state, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -66,15 +61,23 @@ def task_slots(spark: SparkSession) -> int:
 
 
 @contextmanager
-def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Change a setting for a short call that takes a copy of it, such as starting a stream."""
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a short call that takes a copy of them, such as starting a stream."""
     with _OVERRIDING:
-        original = spark.conf.get(setting)
-        spark.conf.set(setting, value)
+        originals = {name: spark.conf.get(name, None) for name in settings}
+        _apply(spark, settings)
         try:
             yield
         finally:
-            spark.conf.set(setting, original)
+            _apply(spark, originals)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
@@ -115,6 +118,25 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written_to(folder, rows)
 
 
+@contextmanager
+def stored_in_parts(rows: DataFrame, *columns: str) -> Iterator[Callable[..., DataFrame]]:
+    """Store `rows` for the block; give a function that reads those with given integer `columns`.
+
+    A loop over the parts then reads every row once, and lists only the files that it opens.
+    """
+    spark, schema = rows.sparkSession, rows.drop(*columns).schema
+    with _unused_folder(spark).created_for_block() as folder:
+        rows.write.partitionBy(*columns).parquet((folder / "rows").path)
+
+        def read(*values: int) -> DataFrame:
+            part = folder / "rows" / "/".join(map("{}={}".format, columns, values))
+            if not part.exists():
+                return small_table(spark, [], schema)
+            return spark.read.schema(schema).parquet(part.path)
+
+        yield read
+
+
 def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
     path = (folder / "rows").path
     rows.write.parquet(path)
@@ -136,7 +158,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within the block. Lost partitions are recomputed."""
     # Without this, a small cached result keeps one partition per shuffle partition.
     coalescing = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    with overridden(rows.sparkSession, coalescing, "true"):
+    with overridden(rows.sparkSession, {coalescing: "true"}):
         rows.persist()
     try:
         yield rows

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,7 +13,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-_MARKER = "_published.json"
+_DETAILS = "_details.json"
+_MANIFESTS = "_manifests"
+_VERSION_NAME = re.compile(r"\d{8}-[0-9a-f]{8}-.+")
+
+# The replaceable versions that this process wrote, by the folder that they are in.
+_OWN_VERSIONS: dict[str, Folder] = {}
 
 
 @dataclass(frozen=True)
@@ -55,11 +62,10 @@ class Folder:
         finally:
             file_system.delete(path, True)
 
-    def children_holding(self, file_name: str) -> list[Folder]:
-        """The subfolders that contain a file of this name, in name order."""
-        file_system, pattern = (self / "*" / file_name)._locate()
-        found = file_system.globStatus(pattern) or []
-        return [self / name for name in sorted(f.getPath().getParent().getName() for f in found)]
+    def subfolders(self) -> list[Folder]:
+        file_system, path = self._locate()
+        found = (entry for entry in file_system.listStatus(path) if entry.isDirectory())
+        return [self / name for name in sorted(entry.getPath().getName() for entry in found)]
 
     def read_file(self, name: str) -> bytes:
         file_system, path = (self / name)._locate()
@@ -114,33 +120,80 @@ class Version:
 
     def details(self) -> dict[str, Any]:
         """What the writer recorded when publishing."""
-        return json.loads(self.folder.read_file(_MARKER))
+        return json.loads(self.folder.read_file(_DETAILS))
 
 
 @dataclass(frozen=True)
 class Versions:
     """A folder that changes only by gaining numbered subfolders. It has one writer at a time.
 
-    A subfolder counts once its marker file is there, and the marker is written last. Readers
-    therefore never see half-written content, and a failed write harms nothing.
+    A subfolder counts once the manifest of its number is there, which is written last. Readers
+    therefore never see half-written content, and a failed write harms nothing. A manifest names the
+    versions that are then live, so finding these does not get slower as old ones pile up.
     """
 
     folder: Folder
 
-    def published(self) -> list[Version]:
-        """All finished versions, oldest first."""
-        return [Version(child) for child in self.folder.children_holding(_MARKER)]
+    def live(self, as_of: int | None = None) -> list[Version]:
+        """The versions since the last that replaced all before it, now or as of a version."""
+        number = self._last_number() if as_of is None else as_of
+        if not number:
+            return []
+        names = json.loads((self.folder / _MANIFESTS).read_file(str(number)))
+        return [Version(self.folder / name) for name in names]
 
     def latest(self, ignoring_tag: str | None = None) -> Version:
-        published = [version for version in self.published() if version.tag != ignoring_tag]
-        if not published:
+        live = [version for version in self.live() if version.tag != ignoring_tag]
+        if not live:
             raise FileNotFoundError(f"Nothing has been published in {self.folder.path}")
-        return published[-1]
+        return live[-1]
 
     @contextmanager
-    def publish(self, tag: str, details: Mapping[str, Any] | None = None) -> Iterator[Folder]:
+    def publish(
+        self, tag: str, details: Mapping[str, Any] | None = None, replacing: bool = False
+    ) -> Iterator[Folder]:
         """Hand out an empty folder, which becomes the next version if the block succeeds."""
-        number = max((version.number for version in self.published()), default=0) + 1
-        draft = self.folder / f"{number:08d}-{uuid.uuid4().hex[:8]}-{tag}"
+        last = self._last_number()
+        draft = self.folder / f"{last + 1:08d}-{uuid.uuid4().hex[:8]}-{tag}"
         yield draft
-        draft.write_file(_MARKER, json.dumps(details or {}).encode())
+        draft.write_file(_DETAILS, json.dumps(details or {}).encode())
+        names = [] if replacing else [version.folder.name for version in self.live(last)]
+        manifest = json.dumps([*names, draft.name]).encode()
+        (self.folder / _MANIFESTS).write_file(str(last + 1), manifest)
+
+    @contextmanager
+    def overwrite(self, tag: str, details: Mapping[str, Any]) -> Iterator[Folder]:
+        """Publish a replacing version, and remove the one that this run wrote here before."""
+        with self.publish(tag, details, replacing=True) as draft:
+            yield draft
+        earlier = _OWN_VERSIONS.get(self.folder.uri())
+        _OWN_VERSIONS[self.folder.uri()] = draft
+        if earlier is not None:
+            file_system, path = (self.folder / earlier.name)._locate()
+            file_system.delete(path, True)
+
+    def _last_number(self) -> int:
+        """Manifests are numbered without gaps, so a binary search finds the last."""
+
+        def is_missing(number: int) -> bool:
+            return not (self.folder / _MANIFESTS / str(number)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def superseded_folders(root: Folder) -> list[str]:
+    """What a retention job may remove under `root`, once no job is reading or writing there.
+
+    These are the replaced versions of tables, staging folders, models and catalog tables, and the
+    drafts of writes that failed.
+    """
+    live, found = {version.folder for version in Versions(root).live()}, []
+    for child in root.subfolders():
+        if not _VERSION_NAME.fullmatch(child.name):
+            found += superseded_folders(child)
+        elif child not in live:
+            found.append(child.path)
+    return found

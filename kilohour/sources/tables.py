@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilohour.operators.rows import first_per_key
+from kilohour.schema import MARKET
 from kilohour.session import scratch_folder
-from kilohour.sources.folders import Folder, Version, Versions
+from kilohour.sources.folders import Folder, Version, Versions, superseded_folders
 
 PERIOD = "period"
+BUCKET = "market_bucket"
 MAX_CHANGE_SETS = 100
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
@@ -36,15 +38,19 @@ class TableSpec:
     def period_start(self) -> Column:
         return F.trunc(F.col(self.time_column).cast("date"), self.period)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the period and group rows by it into evenly sized files, splitting busy periods."""
-        if self.time_column is None:
+    def layout(self, buckets: int = 1) -> dict[str, Column]:
+        """The partition columns: the period, and the market's bucket if there are several."""
+        columns = {PERIOD: self.period_start()} if self.time_column else {}
+        if buckets > 1:
+            columns[BUCKET] = F.pmod(F.hash(MARKET), F.lit(buckets))
+        return columns
+
+    def arrange(self, rows: DataFrame, buckets: int = 1) -> DataFrame:
+        """Add the partition columns and group rows by them into evenly sized files."""
+        if not (layout := self.layout(buckets)):
             return rows
-        return (
-            rows.withColumn(PERIOD, self.period_start())
-            .hint("rebalance", PERIOD)
-            .sortWithinPartitions(PERIOD, *self.keys)
-        )
+        grouped = rows.withColumns(layout).hint("rebalance", *layout)
+        return grouped.sortWithinPartitions(*layout, *self.keys)
 
 
 class Table:
@@ -72,8 +78,9 @@ class Table:
         """Whether the latest full version came from a plain `replace` rather than from batches."""
         return any(_kind(version) == _FULL and not _label(version) for version in self._live())
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        self._write(rows, _FULL, label)
+    def replace(self, rows: DataFrame, label: str = "", buckets: int = 1) -> None:
+        """Write a full version. With `buckets`, its markets are spread over that many folders."""
+        self._write(rows, _FULL, label, buckets)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows whose keys the table does not hold yet."""
@@ -85,7 +92,7 @@ class Table:
 
     def compact(self) -> None:
         """Fold the change sets into a new full version."""
-        self.replace(self.read(), "compacted")
+        self.replace(self.read(), "compacted", _buckets(self._live()))
 
     def read(self, periods: Column | None = None, before: str | None = None) -> DataFrame:
         """The current rows, optionally only of `periods_of` others, or as before a label."""
@@ -104,7 +111,7 @@ class Table:
                 newest = first_per_key(located, keys, [F.desc("file")]).drop("file")
             kept = rows.join(patches.select(keys), keys, "left_anti").select(rows.columns)
             rows = kept.unionByName(newest)
-        return rows.drop(PERIOD)
+        return rows.drop(PERIOD, BUCKET)
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """The rows from one day to another, both included, without opening other periods."""
@@ -115,25 +122,29 @@ class Table:
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label brought."""
         labelled = [version for version in self._live() if _label(version) == label]
-        return self._scan(labelled, None).drop(PERIOD)
+        return self._scan(labelled, None).drop(PERIOD, BUCKET)
 
     def periods_of(self, rows: DataFrame) -> Column:
-        """A filter for the periods in which `rows` fall. The calendar bounds their number."""
-        starts = rows.select(F.unix_date(self.spec.period_start())).distinct().collect()
-        listed = [f"date_from_unix_date({day})" for (day,) in starts if day is not None]
-        return F.expr(f"{PERIOD} IN ({', '.join(listed)})" if listed else "false")
+        """A filter for the partitions in which `rows` fall, at most one per month and bucket."""
+        buckets = _buckets(self._live())
+        number = f"unix_date({PERIOD})" + (f" * {buckets}L + {BUCKET}" if buckets > 1 else "")
+        placed = rows.withColumns(self.spec.layout(buckets)).selectExpr(number)
+        listed = [str(one) for (one,) in placed.distinct().collect() if one is not None]
+        if not listed:
+            return F.lit(False)
+        # Parquet statistics, which prune change sets, serve only the plain list of periods.
+        starts = sorted({f"date_from_unix_date({int(one) // buckets})" for one in listed})
+        return F.expr(f"{PERIOD} IN ({', '.join(starts)}) AND {number} IN ({', '.join(listed)})")
 
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may remove once their last readers have finished."""
-        live = self._live()
-        return [v.folder.path for v in self._versions.published() if v not in live]
+        return superseded_folders(self._versions.folder)
 
     def _live(self, before: str | None = None) -> list[Version]:
-        published = self._versions.published()
-        live = _since_last_full(published)
+        live = self._versions.live()
         for version in live:
             if _label(version) == before:
-                return _since_last_full(published[: published.index(version)])
+                return self._versions.live(as_of=version.number - 1)
         return live
 
     def _change(self, rows: DataFrame, kind: str, label: str) -> None:
@@ -142,14 +153,15 @@ class Table:
             return
         if len(live) > MAX_CHANGE_SETS:
             self.compact()
-        self._write(rows, kind if live else _FULL, label)
+        self._write(rows, kind if live else _FULL, label, _buckets(live))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        arranged = self.spec.arrange(rows)
+    def _write(self, rows: DataFrame, kind: str, label: str, buckets: int) -> None:
+        arranged = self.spec.arrange(rows, buckets)
         # Change sets are small and may touch many periods: Parquet statistics prune them instead.
-        partitions = [PERIOD] if self.spec.time_column and kind == _FULL else []
-        details = {"schema": arranged.schema.jsonValue()}
-        with self._versions.publish(f"{kind}.{label}".rstrip("."), details) as folder:
+        partitions = list(self.spec.layout(buckets)) if kind == _FULL else []
+        details = {"schema": arranged.schema.jsonValue(), "buckets": buckets}
+        tag = f"{kind}.{label}".rstrip(".")
+        with self._versions.publish(tag, details, replacing=kind == _FULL) as folder:
             arranged.write.partitionBy(*partitions).parquet(folder.path)
 
     def _scan(self, versions: Sequence[Version], periods: Column | None) -> DataFrame:
@@ -158,9 +170,8 @@ class Table:
         return rows if periods is None else rows.where(periods)
 
 
-def _since_last_full(versions: list[Version]) -> list[Version]:
-    starts = [index for index, version in enumerate(versions) if _kind(version) == _FULL]
-    return versions[starts[-1] :] if starts else []
+def _buckets(live: Sequence[Version]) -> int:
+    return live[0].details()["buckets"] if live else 1
 
 
 def _kind(version: Version) -> str:
