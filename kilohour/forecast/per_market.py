@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
-import math
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilohour.forecast.lstm import Architecture, Network
@@ -23,17 +27,16 @@ from kilohour.forecast.samples import (
 )
 from kilohour.forecast.scaling import element_for
 from kilohour.forecast.scoring import squared_error
-from kilohour.forecast.training import open_trainer
-from kilohour.operators.batches import map_batches, with_arrays
+from kilohour.operators.batches import flat_values, map_batches, with_arrays
 from kilohour.operators.segments import SEGMENT, spread
 from kilohour.schema import MARKET, PRICE
-from kilohour.session import materialize, small_table, task_slots
+from kilohour.session import materialize, materialized, small_table, stored_in_parts, task_slots
 from kilohour.sources.folders import Folder
 from kilohour.sources.tables import Table, TableSpec
 
 MARKET_MODELS = TableSpec("market_models", (MARKET,))
 
-_WEIGHTS_SCHEMA = f"{MARKET} long, parameters array<float>"
+_STATE_SCHEMA = f"{MARKET} long, state array<float>"
 _IDENTITY = [MARKET, "train_samples", "checksum", "settings"]
 
 
@@ -41,13 +44,14 @@ _IDENTITY = [MARKET, "train_samples", "checksum", "settings"]
 class MarketModels:
     """Trains the markets that lack a model, in waves that are each saved as they finish.
 
-    A market is trained within one task only if it has at most `max_task_samples`, which a history
-    of five years stays below. A larger one is trained across shards like the shared model.
+    Every market gets plain Adam. An epoch takes it through its samples in chunks of at most
+    `chunk_segments` segments, which bounds a task, and its state is carried from chunk to chunk in
+    a table. The markets of a wave have equally many chunks and advance together.
     """
 
     architecture: Architecture = Architecture(hidden_size=16, num_layers=1)
     settings: TrainingSettings = TrainingSettings(epochs=20, learning_rate=0.01)
-    max_task_samples: int = 32_768
+    chunk_segments: int = 256
     markets_per_slot: int = 32
 
     def update(self, data: ForecastData, root: Folder) -> DataFrame:
@@ -59,24 +63,27 @@ class MarketModels:
         segments = materialize(
             data.segments(TRAIN).select(MARKET, "split", SEGMENT, *SAMPLE_COLUMNS)
         )
-        settings = json.dumps(asdict(self.architecture) | asdict(self.settings))
+        chunking = {"chunk_segments": self.chunk_segments}
+        settings = json.dumps(asdict(self.architecture) | asdict(self.settings) | chunking)
         wanted = segments.groupBy(MARKET).agg(
             F.sum(sample_count()).alias("train_samples"),
-            F.bit_xor(F.xxhash64(SEGMENT, "label")).alias("checksum"),
+            F.bit_xor(F.xxhash64(SEGMENT, *SAMPLE_COLUMNS)).alias("checksum"),
+            F.ceil(F.count("*") / self.chunk_segments).alias("chunks"),
             F.lit(settings).alias("settings"),
         )
         lacking = wanted.join(table.read(), _IDENTITY, "left_anti") if table.exists() else wanted
-        lacking = materialize(lacking.join(data.bounds, MARKET))
-        fits_task = F.col("train_samples") <= self.max_task_samples
-        n_waves = max(1, math.ceil(lacking.count() / (self.markets_per_slot * task_slots(spark))))
-        for wave in range(n_waves):
-            in_wave = F.pmod(F.xxhash64(MARKET), n_waves) == wave
-            markets = lacking.where(fits_task & in_wave)
-            due = segments.where(in_wave).join(markets, MARKET, "left_semi")
-            table.upsert(self._train_in_tasks(due).join(markets, MARKET))
-        for (market,) in lacking.where(~fits_task).select(MARKET).toLocalIterator():
-            weights = self._train_in_shards(segments.where(F.col(MARKET) == market), market)
-            table.upsert(weights.join(lacking, MARKET))
+        lacking = materialize(self._in_waves(lacking.join(data.bounds, MARKET)))
+        due = segments.join(lacking.select(MARKET, "chunks", "wave"), MARKET)
+        due = due.withColumn("chunk", F.col(SEGMENT) % F.col("chunks"))
+        with (
+            stored_in_parts(lacking, "chunks", "wave") as read_markets,
+            stored_in_parts(due, "chunks", "wave", "chunk") as read_chunk,
+        ):
+            waves = sorted(lacking.select("chunks", "wave").distinct().collect())
+            for chunks, wave in waves or [(0, 0)]:
+                with ExitStack() as scratch:
+                    weights = self._train(spark, partial(read_chunk, chunks, wave), chunks, scratch)
+                    table.upsert(weights.join(read_markets(chunks, wave), MARKET))
         return table.read().join(wanted, _IDENTITY, "left_semi")
 
     def test_errors(self, data: ForecastData, models: DataFrame) -> DataFrame:
@@ -107,23 +114,40 @@ class MarketModels:
             F.sqrt(F.sum("baseline") / F.sum("n")).alias("baseline_rmse"),
         )
 
-    def _train_in_tasks(self, segments: DataFrame) -> DataFrame:
+    def _in_waves(self, markets: DataFrame) -> DataFrame:
+        wave_size = self.markets_per_slot * task_slots(markets.sparkSession)
+        counts = markets.groupBy("chunks").agg(F.ceil(F.count("*") / wave_size).alias("waves"))
+        wave = F.pmod(F.xxhash64(MARKET), "waves")
+        return markets.join(counts, "chunks").withColumn("wave", wave).drop("waves")
+
+    def _train(
+        self, spark: SparkSession, read: Callable[[int], DataFrame], chunks: int, scratch: ExitStack
+    ) -> DataFrame:
+        """One wave's weights. Consecutive passes over the same chunk share a task."""
+        states = small_table(spark, [], _STATE_SCHEMA)
+        schedule = product(range(self.settings.epochs), range(chunks))
+        for chunk, passes in groupby(schedule, itemgetter(1)):
+            advanced = self._after_passes(states, read(chunk), list(passes))
+            states = scratch.enter_context(materialized(advanced))
+        parameters = F.slice("state", 1, self.architecture.n_parameters)
+        return states.select(MARKET, parameters.alias("parameters"))
+
+    def _after_passes(
+        self, states: DataFrame, segments: DataFrame, passes: Sequence[tuple[int, int]]
+    ) -> DataFrame:
         settings, start = self.settings, Network.random(self.architecture, self.settings.seed)
 
-        def train(market: pa.Table) -> pa.Table:
-            samples, learner = SampleBatch.of(market.sort_by(SEGMENT)), Learner.starting_from(start)
-            random = np.random.default_rng(settings.seed)
-            for _ in range(settings.epochs):
+        def train(chunk: pa.Table, carried: pa.Table) -> pa.Table:
+            samples, learner = SampleBatch.of(chunk.sort_by(SEGMENT)), Learner.starting_from(start)
+            if carried.num_rows:
+                learner = Learner(start.architecture, flat_values(carried["state"]))
+            for epoch_and_chunk in passes:
+                random = np.random.default_rng([settings.seed, *epoch_and_chunk])
                 learner, _ = learner.after_epoch(samples, settings, random)
-            return pa.table(
-                {MARKET: market[MARKET][:1], "parameters": [learner.network.parameters]}
-            )
-
-        markets = segments.repartition(task_slots(segments.sparkSession), MARKET).groupBy(MARKET)
-        return markets.applyInArrow(train, _WEIGHTS_SCHEMA)
-
-    def _train_in_shards(self, segments: DataFrame, market: int) -> DataFrame:
-        with open_trainer(segments, self.settings) as trainer:
-            (trained,) = trainer.fit([Network.random(self.architecture, self.settings.seed)])
-        row = (market, trained.network.parameters)
-        return small_table(segments.sparkSession, [row], _WEIGHTS_SCHEMA)
+            return pa.table({MARKET: chunk[MARKET][:1], "state": [learner.state]})
+
+        slots = task_slots(segments.sparkSession)
+        chunks, carried = (
+            rows.repartition(slots, MARKET).groupBy(MARKET) for rows in (segments, states)
+        )
+        return chunks.cogroup(carried).applyInArrow(train, _STATE_SCHEMA)

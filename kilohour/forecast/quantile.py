@@ -2,31 +2,35 @@
 
 The model follows filtered historical simulation (Barone-Adesi et al., 1999). The next price move
 is measured in units of the window's mean hourly move. A linear model, shared by all markets,
-gives its expected size, and the 5% quantile of that model's errors gives the distance below it.
+gives its expected size from the window's prices and its last row of weather, generation and load.
+The 5% quantile of that model's errors gives the distance below it.
 Working in moves keeps the model calibrated when prices leave the range that it was fitted on.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.forecast.samples import SEQUENCE_LENGTH, per_sample, sample_value
 from kilohour.functions.values import sum_of
+from kilohour.operators.batches import map_batches
 from kilohour.risk.frames import TAIL_PERCENT
-from kilohour.schema import MARKET, PRICE, TIME
+from kilohour.schema import MARKET, MODEL_FEATURES, PRICE, TIME
 from kilohour.session import materialize
 from kilohour.sources.folders import Folder, Versions
 
-INPUTS = ("constant", "hour_before", "day_before", "window_mean", "window_low", "window_high")
+_PRICE_INPUTS = ("hour_before", "day_before", "window_mean", "window_low", "window_high")
+INPUTS = ("constant", *_PRICE_INPUTS, *MODEL_FEATURES)
 
 # The least unit of a move, as a share of the market's price range. It keeps halted markets finite.
 _MIN_UNIT = 0.002
 _RANK_ACCURACY = 10_000
+_RIDGE = 0.001
 
 
 @dataclass(frozen=True)
@@ -39,14 +43,13 @@ class QuantileModel:
         """Fit on all samples of the segments. Returns None if there are none."""
         columns = (*INPUTS, "move")
         cases = materialize(_cases(segments).select(*columns))
-        cells = list(combinations_with_replacement(range(len(columns)), 2))
-        means = cases.agg(*(F.avg(F.col(columns[a]) * F.col(columns[b])) for a, b in cells)).first()
-        if means[0] is None:
+        products = map_batches(cases, _products, "cell long, product double")
+        sums = products.groupBy("cell").sum("product").toArrow().sort_by("cell")[1].to_numpy()
+        if not len(sums):
             return None
-        moments = np.zeros((len(columns), len(columns)))
-        for (a, b), mean in zip(cells, means):
-            moments[a, b] = moments[b, a] = mean
-        solution = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)[0]
+        moments = sums.reshape(len(columns), -1) / sums[0]
+        penalised = moments[:-1, :-1] + _RIDGE * np.eye(len(INPUTS))
+        solution = np.linalg.solve(penalised, moments[:-1, -1])
         weights = dict(zip(INPUTS, solution.tolist()))
         error = F.col("move") - _expected_move(weights)
         quantile = F.percentile_approx(error, TAIL_PERCENT / 100, _RANK_ACCURACY)
@@ -66,7 +69,7 @@ class QuantileModel:
         )
 
     def save(self, folder: Folder, bounds: DataFrame) -> None:
-        with Versions(folder).publish("model", asdict(self)) as draft:
+        with Versions(folder).overwrite("model", asdict(self)) as draft:
             bounds.write.parquet((draft / "bounds").path)
 
     @classmethod
@@ -79,8 +82,7 @@ class QuantileModel:
 def _cases(segments: DataFrame) -> DataFrame:
     """`per_sample` rows with the inputs and the `move` to the label, relative to the last price.
 
-    Only the window's own prices are read. Its features hold them too, as day-ahead price plus
-    price difference.
+    Features are clipped to their fitted range, so that a drifting one cannot carry the limit away.
     """
     prices = [sample_value("label", back).cast("double") for back in range(SEQUENCE_LENGTH, 0, -1)]
     travel = sum_of(F.abs(later - earlier) for earlier, later in zip(prices, prices[1:]))
@@ -95,9 +97,19 @@ def _cases(segments: DataFrame) -> DataFrame:
     measured = per_sample(segments).withColumns(
         {"last": prices[-1], "unit": travel / (len(prices) - 1) + _MIN_UNIT, "constant": F.lit(1.0)}
     )
-    return measured.withColumns(
-        {name: (level - F.col("last")) / F.col("unit") for name, level in levels.items()}
-    )
+    moves = {name: (level - F.col("last")) / F.col("unit") for name, level in levels.items()}
+    latest = {
+        name: F.expr(f"least(greatest(double(features[at - 1][{place}]), 0D), 1D)")
+        for place, name in enumerate(MODEL_FEATURES)
+    }
+    return measured.withColumns(moves | latest)
+
+
+def _products(cases: pa.RecordBatch) -> pa.RecordBatch:
+    """The summed products of every two columns."""
+    matrix = np.column_stack([column.to_numpy() for column in cases.columns])
+    products = (matrix.T @ matrix).ravel()
+    return pa.record_batch({"cell": np.arange(len(products)), "product": products})
 
 
 def _expected_move(weights: dict[str, float]) -> Column:

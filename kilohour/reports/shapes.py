@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilohour.functions.clock import day_of, floor_to_hour
+from kilohour.functions.statistics import array_sum
 from kilohour.operators.batches import flat_values, map_batches, with_arrays
 from kilohour.risk.metrics import priced_hours
 from kilohour.schema import MARKET, PRICE, TIME
@@ -17,7 +20,6 @@ CLUSTERS = 6
 
 # Clustering has settled once at most this share of the days would move to another cluster.
 _SETTLED_SHARE = 0.008
-_SEED_CANDIDATES = 1_024
 _MAX_STEPS = 200
 
 
@@ -47,9 +49,7 @@ def cluster_shapes(
     own. MLlib's k-means promises none of that, and fails on fewer distinct shapes than clusters.
     """
     points = shapes.select("shape")
-    drawn = points.distinct().orderBy(F.xxhash64("shape", F.lit(seed))).limit(_SEED_CANDIDATES)
-    candidates = _matrix(drawn.toArrow()["shape"])
-    earlier, centres = None, _spread_out(candidates, count, np.random.default_rng(seed))
+    earlier, centres = None, _spread_out(shapes, count, seed)
     for _ in range(_MAX_STEPS):
         means, moved_share = _step(points, earlier, centres)
         if moved_share <= _SETTLED_SHARE:
@@ -57,21 +57,42 @@ def cluster_shapes(
         # Only the means of a full set of clusters can be the result.
         earlier = centres if len(means) == len(centres) else None
         while len(means) < len(centres):
-            loneliest = _squared_distances(candidates, means).min(axis=1).argmax()
-            means = np.vstack([means, candidates[loneliest]])
+            means = np.vstack([means, _best_shape(points, _gap_to(means))])
         centres = means
     raise RuntimeError(f"The clusters did not settle in {_MAX_STEPS} steps")
 
 
-def _spread_out(candidates: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007) among distinct shapes."""
-    centres = candidates[:1]
-    while len(centres) < min(count, len(candidates)):
-        weights = _squared_distances(candidates, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(candidates, p=weights / weights.sum())])
+def _spread_out(shapes: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007) among all days.
+
+    The day with the greatest weight over an exponential variate is a draw in proportion to weight.
+    """
+    centres = np.empty((0, len(HOURS)))
+    for draw in range(count):
+        uniform = (F.hash(MARKET, "day", F.lit(seed), F.lit(draw)) + 2.0**31 + 0.5) / 2.0**32
+        weight = _gap_to(centres) if len(centres) else F.lit(1.0)
+        centres = np.vstack([centres, _best_shape(shapes, weight / -F.log(uniform))])
     return centres
 
 
+def _best_shape(shapes: DataFrame, merit: Column) -> np.ndarray:
+    """The shape of the greatest positive merit as a matrix of one row, or of none."""
+    rated = shapes.select(merit.alias("merit"), "shape").orderBy(F.desc("merit"), "shape")
+    best = [row.shape for row in rated.take(1) if row.merit > 0]
+    return np.array(best).reshape(-1, len(HOURS))
+
+
+def _gap_to(centres: np.ndarray) -> Column:
+    """A shape's squared distance from the nearest centre."""
+
+    def gap(centre: Column) -> Column:
+        squares = F.zip_with("shape", centre, lambda own, other: (own - other) * (own - other))
+        return array_sum(squares)
+
+    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.array_min(F.transform(listed, gap))
+
+
 def _step(
     points: DataFrame, earlier: np.ndarray | None, centres: np.ndarray
 ) -> tuple[np.ndarray, float]:

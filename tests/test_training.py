@@ -15,7 +15,9 @@ from kilohour.forecast.optimizer import Learner, TrainingSettings
 from kilohour.forecast.per_market import MARKET_MODELS, MarketModels
 from kilohour.forecast.quantile import QuantileModel
 from kilohour.forecast.samples import TRAIN, VALIDATION, ForecastData, SampleBatch
-from kilohour.forecast.training import Trainer, open_trainer, shard_count
+from kilohour.forecast.training import Trainer, open_trainer, turn_count
+from kilohour.schema import MODEL_FEATURES
+from kilohour.session import small_table
 from kilohour.sources.tables import Table
 from tests.brute_force import KEY, forecast_of, rmse
 from tests.comparing import as_records, assert_same_rows, column_of, defined_result
@@ -67,7 +69,47 @@ def test_a_learner_takes_textbook_adam_steps():
 @pytest.mark.parametrize("samples", [1, 600, 70_000, 10**9])
 def test_shards_stay_within_their_size(samples):
     settings = TrainingSettings()
-    assert 0 < samples / shard_count(samples, settings) <= settings.max_shard_samples
+    shards = turn_count(samples, settings) * settings.workers
+    assert 0 < samples / shards <= settings.batches_per_turn * settings.batch_size
+
+
+def test_steps_per_epoch_grow_with_the_samples(spark):
+    settings = TrainingSettings(epochs=1, batch_size=2, workers=2, batches_per_turn=4)
+    for segments in (2, 4, 12):
+        rows = spark.range(segments).selectExpr(
+            "1L AS market_id",
+            "'train' AS split",
+            "id AS segment",
+            "2 AS steps",
+            "array_repeat(0.5F, 6) AS label",
+            "array_repeat(array_repeat(0.5F, 26), 6) AS features",
+        )
+        with open_trainer(rows, settings) as trainer:
+            (trained,) = trainer.fit([Network.random(TINY, seed=0)])
+        assert trained.learner.steps == segments
+
+
+def test_a_changed_feature_alone_retrains_shared_and_own_models(data, root):
+    windier = data.rows.withColumn("avg_wind_speed", data.rows.avg_wind_speed * 2)
+    settings, results = replace(QUICK, epochs=1), []
+    for version in (data, replace(data, rows=windier)):
+        (shared,) = jobs._train(version, [TINY], settings, root)
+        own = column_of(MarketModels(TINY, settings).update(version, root), "parameters", KEY[0])
+        results.append([list(shared.network.parameters), *own])
+    assert len(results[1]) == 3 and all(before != after for before, after in zip(*results))
+
+
+def test_a_market_of_several_chunks_takes_plain_adam_steps(data, root, monkeypatch):
+    monkeypatch.setattr("kilohour.forecast.samples.SAMPLES_PER_SEGMENT", 100)
+    market, settings = data.where(data.rows.market_id == 1), replace(QUICK, epochs=2)
+    segments = market.segments(TRAIN).toArrow().sort_by("segment")
+    learner = Learner.starting_from(Network.random(TINY, settings.seed))
+    for epoch, chunk in np.ndindex(2, segments.num_rows):
+        random = np.random.default_rng([settings.seed, epoch, chunk])
+        learner, _ = learner.after_epoch(SampleBatch.of(segments.slice(chunk, 1)), settings, random)
+    (model,) = MarketModels(TINY, settings, chunk_segments=1).update(market, root).collect()
+    assert segments.num_rows == 2
+    np.testing.assert_allclose(model.parameters, learner.network.parameters, atol=1e-5)
 
 
 def test_a_stopped_training_continues_to_the_same_weights(data, root, odd_dir, monkeypatch):
@@ -105,7 +147,7 @@ def test_averaging_in_stages_equals_averaging_at_once(data, monkeypatch):
     monkeypatch.setattr("kilohour.forecast.samples.SAMPLES_PER_SEGMENT", 20)
     start = [Network.random(TINY, seed=0), Network.random(Architecture(3, 1), seed=0)]
     with open_trainer(data.segments(TRAIN), replace(QUICK, epochs=1)) as trainer:
-        assert trainer.shards.select("shard").distinct().count() > 2
+        assert trainer.read_turn(0).select("shard").distinct().count() > 2
         at_once = trainer.fit(start)
         monkeypatch.setattr(training, "MAX_COPIES_AVERAGED", 2)
         for staged, expected in zip(trainer.fit(start), at_once):
@@ -175,7 +217,7 @@ def test_only_markets_without_a_model_are_trained(data, root):
     models, table = MarketModels(TINY, QUICK), Table(root, MARKET_MODELS)
     alone = as_records(models.update(data.where(data.rows.market_id == 2), root), "market_id")
     first_files = set(table.read().inputFiles())
-    together = as_records(replace(models, max_task_samples=100).update(data, root), "market_id")
+    together = as_records(models.update(data, root), "market_id")
     assert [model["market_id"] for model in together] == [1, 2]
     assert together[0]["train_samples"] > 100 and together[1:] == alone
     added = root.spark.read.parquet(*set(table.read().inputFiles()) - first_files)
@@ -198,3 +240,14 @@ def test_the_forecast_var_is_calibrated_and_beats_the_train_quantile(spark, root
     assert pinball_loss(found.predicted_var_95) < pinball_loss(constant)
     model, bounds = QuantileModel.load(root / "quantile_model")
     assert model.error_quantile < 0 and bounds.count() == len(plain.span)
+
+
+def test_the_forecast_var_follows_a_feature_that_drives_the_price(spark):
+    features = np.random.default_rng(0).random((600, 26))
+    wind = features[:, MODEL_FEATURES.index("avg_wind_speed")]
+    labels = np.cumsum(np.append(0.5, 0.05 * (0.5 - wind[:-1])))
+    segment = (24, labels.tolist(), features.tolist())
+    schema = "steps int, label array<float>, features array<array<float>>"
+    model = QuantileModel.fit(small_table(spark, [segment], schema))
+    assert max(MODEL_FEATURES, key=lambda name: abs(model.weights[name])) == "avg_wind_speed"
+    assert model.weights["avg_wind_speed"] < -2 and model.error_quantile > -0.5
