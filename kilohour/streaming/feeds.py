@@ -16,7 +16,7 @@ from kilohour.functions.clock import hours_between, wall_clock
 from kilohour.operators.rows import union_all
 from kilohour.operators.series import by_arrival
 from kilohour.schema import ENERGY, FEEDS, MARKET, TIME, WEATHER, Feed
-from kilohour.session import run_for_each, run_together
+from kilohour.session import cached, run_for_each, run_together
 from kilohour.sources.deliveries import LINE_KEY, overlong_lines, parse_deliveries, well_formed_rows
 from kilohour.sources.folders import Folder
 from kilohour.sources.tables import Table, TableSpec
@@ -37,13 +37,10 @@ def ingest_files(files: DataFrame, root: Folder) -> DataStreamWriter:
 
     def stage(batch: DataFrame, feed: Feed, label: str) -> DataFrame:
         """Store a feed's lines and return one row for each, read back from where it went."""
-        parsed = parse_deliveries(batch, feed)
         staged, quarantine = Table(root, staged_table(feed)), Table(root, overlong_table(feed))
-        run_together(
-            root.spark,
-            lambda: staged.append(well_formed_rows(parsed), label),
-            lambda: quarantine.append(overlong_lines(parsed), label),
-        )
+        with cached(parse_deliveries(batch, feed)) as parsed:
+            staged.append(well_formed_rows(parsed), label)
+            quarantine.append(overlong_lines(parsed), label)
         time = wall_clock(F.col(feed.time_column)).alias(TIME)
         kept = staged.written(label).select("file_id", F.lit(True).alias("staged"), time)
         refused = quarantine.written(label).select("file_id", F.lit(False).alias("staged"))

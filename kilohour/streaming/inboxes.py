@@ -7,26 +7,49 @@ up and stops.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kilohour.functions.clock import epoch_micros
 from kilohour.functions.values import sum_of
-from kilohour.schema import INPUT_SCHEMAS, TIME
+from kilohour.schema import INPUT_SCHEMAS, MARKET, TIME
 from kilohour.session import materialized, overridden, run_for_each, task_slots
 from kilohour.sources.folders import Folder, Versions
 from kilohour.sources.inputs import read_input
 
 REPLAY_DELIVERIES = 3
+BATCH_BYTES_PER_SLOT = 256 << 20
+
+# The price streams never expire their state, so it belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class InputChanged(ValueError):
+    """An input no longer continues what a stream has already taken from it."""
 
 
 def read_inbox(inbox: Folder, input_name: str) -> DataFrame:
-    """Stream an input table's files from an inbox, with the table's declared schema."""
-    reader = inbox.spark.readStream.schema(INPUT_SCHEMAS[input_name])
-    return reader.option("recursiveFileLookup", True).parquet(inbox.path)
+    """Stream an input table's files from an inbox, with the table's declared schema.
+
+    Batches are limited in size, except those of the feeds: a limit could part the files of one
+    delivery and so take rows out of `seq` order.
+    """
+    schema = INPUT_SCHEMAS[input_name]
+    reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if "seq" not in schema.names:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_SLOT * task_slots(inbox.spark))
+    return reader.parquet(inbox.path)
 
 
 def batch_writer(
@@ -62,11 +85,17 @@ def batch_number(label: str) -> int:
     return int(label.rpartition("-")[2])
 
 
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start or resume a stream with its state in RocksDB, whatever the session's settings."""
+    # Every shuffle partition gets a state store that commits in every batch, however empty.
+    partitions = {"spark.sql.shuffle.partitions": str(task_slots(spark))}
+    with overridden(spark, _STATE_ON_DISK | partitions):
+        return writer.start()
+
+
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume a stream from its checkpoint, process what has arrived, and stop."""
-    # Every shuffle partition gets a state store that commits in every batch, however empty.
-    with overridden(spark, "spark.sql.shuffle.partitions", str(task_slots(spark))):
-        query = writer.trigger(availableNow=True).start()
+    query = start(spark, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:
@@ -83,40 +112,77 @@ def replay(
     """Feed stored input tables through a stream in order of arrival, as for a backfill.
 
     `build_writer` gets one stream per input and then `root`. The stream is stopped after each
-    delivery and resumed for the next. A replay that was interrupted continues where it was.
+    delivery and resumed for the next. A replay that was interrupted continues where it was, and
+    a later one delivers the rows added since. If earlier rows changed, it raises `InputChanged`.
     """
     folders = [root / "replay" / name for name in input_names]
 
-    def prepare(folder: Folder) -> Folder:
+    def prepare(folder: Folder) -> list[str]:
+        """The deliveries that wait in the folder, oldest first."""
         (folder / "inbox").create()
-        return _cut_deliveries(read_input(root.spark, data_dir, folder.name), folder, deliveries)
-
-    outboxes = run_for_each(root.spark, prepare, folders)
+        _cut_new_rows(read_input(root.spark, data_dir, folder.name), folder, deliveries)
+        return [
+            f"{outbox.folder.name}/{delivery.name}"
+            for outbox in Versions(folder).live()
+            for delivery in sorted(outbox.folder.subfolders(), key=lambda one: len(one.name))
+        ]
+
+    waiting = run_for_each(root.spark, prepare, folders)
     streams = [read_inbox(folder / "inbox", folder.name) for folder in folders]
     writer = build_writer(*streams, root)
-    for number in range(deliveries):
-        for folder, outbox in zip(folders, outboxes):
-            waiting = f"{outbox.name}/delivery={number}"
-            if (folder / waiting).exists():
-                folder.rename_child(waiting, f"inbox/delivery-{number}")
+    if any((folder / "inbox").subfolders() for folder in folders):
         catch_up(root.spark, writer)
+    for names in zip_longest(*waiting):
+        for folder, name in zip(folders, names):
+            if name:
+                folder.rename_child(name, "inbox/" + re.sub(r"\W", "_", name))
+        catch_up(root.spark, writer)
+
+
+def require_unchanged(rows: DataFrame, record: Folder) -> None:
+    """Note the rows that a stream starts from, and refuse other ones on later runs."""
+    found = list(rows.agg(F.count("*"), F.sum(F.hash(*rows.columns).cast("long"))).first())
+    if not (record / "checksum.json").exists():
+        record.write_file("checksum.json", json.dumps(found).encode())
+    elif json.loads(record.read_file("checksum.json")) != found:
+        raise InputChanged(f"{record.name} has changed. Start again in a new output folder.")
 
 
-def _cut_deliveries(rows: DataFrame, folder: Folder, deliveries: int) -> Folder:
-    """Write the rows as about equal deliveries, unless an earlier run has. Returns their folder."""
+def _cut_new_rows(rows: DataFrame, folder: Folder, deliveries: int) -> None:
+    """Write the rows that no earlier run has taken as about equal deliveries."""
     outboxes = Versions(folder)
-    if not outboxes.published():
-        arrival = _arrival_order(rows)
-        shares = [number / deliveries for number in range(1, deliveries + 1)]
-        (ends,) = rows.agg(F.percentile_approx(arrival, shares, 100)).first()
-        with outboxes.publish("outbox") as outbox:
-            if ends is None:
-                rows.write.parquet((outbox / "delivery=0").path)
-            else:
-                later = (F.when(arrival > end, 1).otherwise(0) for end in ends[:-1])
-                numbered = rows.withColumn("delivery", sum_of([F.lit(0), *later]))
-                numbered.write.partitionBy("delivery").parquet(outbox.path)
-    return outboxes.latest().folder
+    if not outboxes.live():
+        _cut_deliveries(rows, outboxes, deliveries)
+        return
+    places = [(folder / "inbox").path, *(outbox.folder.path for outbox in outboxes.live())]
+    taken = folder.spark.read.schema(rows.schema).parquet(*places, recursiveFileLookup=True)
+    with materialized(rows.exceptAll(taken)) as new:
+        if taken.count() + new.count() != rows.count() or _arrive_too_early(new, taken):
+            raise InputChanged(f"Rows of {folder.name} have changed. Start in a new output folder.")
+        if not new.isEmpty():
+            _cut_deliveries(new, outboxes, deliveries)
+
+
+def _arrive_too_early(new: DataFrame, taken: DataFrame) -> bool:
+    """Whether a feed gained rows before the end of what a market has already sent."""
+    if "seq" not in new.columns:
+        return False
+    starts = new.groupBy(MARKET).agg(F.min("seq").alias("start"))
+    ends = taken.groupBy(MARKET).agg(F.max("seq").alias("end"))
+    return not starts.join(ends, MARKET).where(F.col("start") < F.col("end")).isEmpty()
+
+
+def _cut_deliveries(rows: DataFrame, outboxes: Versions, deliveries: int) -> None:
+    arrival = _arrival_order(rows)
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    (ends,) = rows.agg(F.percentile_approx(arrival, shares, 100)).first()
+    with outboxes.publish("outbox") as outbox:
+        if ends is None:
+            rows.write.parquet((outbox / "delivery=0").path)
+        else:
+            later = (F.when(arrival > end, 1).otherwise(0) for end in ends[:-1])
+            numbered = rows.withColumn("delivery", sum_of([F.lit(0), *later]))
+            numbered.write.partitionBy("delivery").parquet(outbox.path)
 
 
 def _arrival_order(rows: DataFrame) -> Column:
