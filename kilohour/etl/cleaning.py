@@ -34,14 +34,17 @@ _READABLE = "time_is_readable"
 
 def clean(rows: DataFrame, feed: Feed, series: Series | None = None) -> DataFrame:
     """Turn raw rows into the energy or weather table. `series` is their order, by default `seq`."""
+    return (series or by_arrival(rows)).apply(
+        rows, lambda part, order: clean_filled(fill(part, feed, order), feed, order)
+    )
 
-    def steps(part: DataFrame, order: Series) -> DataFrame:
-        readings = first_readings(fill(part, feed, order), feed, order)
-        if feed == ENERGY:
-            return energy_columns(with_price_lags(readings, order))
-        return weather_columns(readings)
 
-    return (series or by_arrival(rows)).apply(rows, steps)
+def clean_filled(filled: DataFrame, feed: Feed, series: Series) -> DataFrame:
+    """The steps of `clean` that follow the fill."""
+    readings = first_readings(filled, feed, series)
+    if feed == ENERGY:
+        return energy_columns(with_price_lags(readings, series))
+    return weather_columns(readings)
 
 
 def filled_columns(feed: Feed) -> tuple[str, ...]:

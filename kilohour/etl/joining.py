@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilohour.functions.values import all_present
 from kilohour.schema import HOUR_KEY, MODEL_MEASURES, WEATHER_MEANS, WEATHER_STATISTICS
 
 
@@ -34,3 +35,8 @@ def with_mean_weather(energy: DataFrame, weather: DataFrame) -> DataFrame:
 def feature_frame(energy: DataFrame, statistics: DataFrame) -> DataFrame:
     """Every hour of the weather statistics with its energy measures, which may be absent."""
     return statistics.join(energy, list(HOUR_KEY), "left").select(*HOUR_KEY, *MODEL_MEASURES)
+
+
+def usable_features(energy: DataFrame, weather: DataFrame) -> DataFrame:
+    """The rows of the forecasting frame that have every measure."""
+    return feature_frame(energy, weather_statistics(weather)).where(all_present(MODEL_MEASURES))

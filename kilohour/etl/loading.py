@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kilohour.etl.cleaning import clean, fill, untimed_rows
+from kilohour.etl.cleaning import clean, clean_filled, fill, untimed_rows
 from kilohour.etl.tables import cleaned_table, overlong_table, untimed_table
+from kilohour.operators.rows import union_all
 from kilohour.operators.series import Series, by_arrival
-from kilohour.schema import FEEDS, Feed
-from kilohour.session import run_for_each, run_together
+from kilohour.schema import ENERGY, ENERGY_SCHEMA, FEEDS, WEATHER_SCHEMA, Feed
+from kilohour.session import cached, run_for_each, run_together
+from kilohour.sources.database import Database
 from kilohour.sources.deliveries import overlong_lines, parse_deliveries, well_formed_rows
 from kilohour.sources.folders import Folder
-from kilohour.sources.inputs import read_feed
+from kilohour.sources.inputs import has_input, read_feed
 from kilohour.sources.staging import Staging
 from kilohour.sources.tables import Table
 
@@ -22,26 +26,40 @@ def feed_staging(root: Folder, feed: Feed) -> Staging:
 
 def extract_deliveries(files: DataFrame, feed: Feed, staging: Staging, root: Folder) -> int:
     """Stage the rows of a feed's files, quarantine overlong lines and return the row count."""
-    parsed = parse_deliveries(files, feed)
-    count, _ = run_together(
-        root.spark,
-        lambda: staging.replace(well_formed_rows(parsed)),
-        lambda: Table(root, overlong_table(feed)).replace(overlong_lines(parsed)),
-    )
+    return stage_parsed(parse_deliveries(files, feed), feed, staging, root)
+
+
+def stage_parsed(parsed: DataFrame, feed: Feed, staging: Staging, root: Folder) -> int:
+    """Stage the well-formed rows and quarantine the others, from one parse."""
+    with cached(parsed):
+        count = staging.replace(well_formed_rows(parsed))
+        Table(root, overlong_table(feed)).replace(overlong_lines(parsed))
     return count
 
 
 def write_cleaned(rows: DataFrame, feed: Feed, series: Series, table: Table, root: Folder) -> None:
-    """Replace `table` with the cleaned rows, and quarantine those without a time under `root`."""
-    run_together(
-        root.spark,
-        lambda: table.replace(clean(rows, feed, series)),
-        lambda: Table(root, untimed_table(feed)).replace(untimed_rows(fill(rows, feed, series))),
-    )
+    """Replace `table` with the cleaned rows, and quarantine those without a time under `root`.
+
+    Both come from one fill. It is cached rather than stored, which keeps its partitioning.
+    """
+    with ExitStack() as caches:
+        parts = [
+            (caches.enter_context(cached(fill(part, feed, order))), order)
+            for part, order in series.parts(rows)
+        ]
+        cleaned = union_all(clean_filled(filled, feed, order) for filled, order in parts)
+        untimed = union_all(untimed_rows(filled) for filled, _ in parts)
+        run_together(
+            root.spark,
+            lambda: table.replace(cleaned),
+            lambda: Table(root, untimed_table(feed)).replace(untimed),
+        )
 
 
 def store_feed(data_dir: str, feed: Feed, root: Folder) -> DataFrame:
-    """Clean a raw feed into its table under `root` and return the stored rows."""
+    """Clean a raw feed into its table under `root`, if not yet loaded, and return its rows."""
+    if not has_input(root.spark, data_dir, feed.input_name):
+        return loaded_table(root.spark, data_dir, feed)
     rows = read_feed(root.spark, data_dir, feed)
     table = Table(root, cleaned_table(feed))
     write_cleaned(rows, feed, by_arrival(rows), table, root)
@@ -54,10 +72,23 @@ def store_feeds(data_dir: str, root: Folder) -> list[DataFrame]:
 
 
 def cleaned_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's cleaned rows as a lazy plan, from which Spark prunes what a job does not use."""
+    """A feed's cleaned rows as a lazy plan, from which Spark prunes what a job does not use.
+
+    A folder without the raw feed is taken for the output of an earlier load, whose table is read.
+    """
+    if not has_input(spark, data_dir, feed.input_name):
+        return loaded_table(spark, data_dir, feed)
     return clean(read_feed(spark, data_dir, feed), feed)
 
 
+def loaded_table(spark: SparkSession, source: str | Database, feed: Feed) -> DataFrame:
+    """The energy or weather table of a folder or database. A missing table or column is refused."""
+    schema = ENERGY_SCHEMA if feed == ENERGY else WEATHER_SCHEMA
+    if isinstance(source, Database):
+        return source.read(spark, feed.name, schema)
+    return Table(Folder(spark, str(source)), cleaned_table(feed)).read().select(schema.names)
+
+
 def cleaned_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The cleaned energy and weather rows, in that order, without storing them."""
     return run_for_each(spark, lambda feed: cleaned_feed(spark, data_dir, feed), FEEDS)

@@ -12,6 +12,7 @@ the plain window, and later steps on the same key reuse its shuffle.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kilohour.functions.clock import INSTANT, epoch_micros
 from kilohour.functions.values import collect_in_order, last_elements, quotient
+from kilohour.operators.rows import union_all
 from kilohour.schema import MARKET, TIME
 from kilohour.session import task_slots
 
@@ -35,6 +37,7 @@ MAX_LISTED = 1_000
 _MAX_BLOCKS_LEFT_WHOLE = 16
 _MANY_MARKETS = 1_000
 _LINES_PER_DELIVERY = 256
+_CROWDED_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -70,10 +73,16 @@ class Series:
 
         The short ones then need one shuffle for the whole chain, whatever the long ones need.
         """
+        return union_all(steps(*part) for part in self.parts(rows))
+
+    def parts(self, rows: DataFrame) -> list[tuple[DataFrame, Series]]:
+        """The rows of the short and of the long series, each with the order that suits them."""
         if not self.long_ids:
-            return steps(rows, self)
-        short = steps(rows.where(~self._is_long()), replace(self, long_ids=()))
-        return short.unionByName(steps(rows.where(self._is_long()), replace(self, long_ids=None)))
+            return [(rows, self)]
+        return [
+            (rows.where(~self._is_long()), replace(self, long_ids=())),
+            (rows.where(self._is_long()), replace(self, long_ids=None)),
+        ]
 
     def blocked(self, rows: DataFrame) -> DataFrame:
         """Mark each row with its block. Steps on marked rows keep the mark and share a shuffle."""
@@ -224,9 +233,39 @@ def forward_fill(rows: DataFrame, series: Series, columns: Iterable[str]) -> Dat
 
 
 def by_arrival(feed: DataFrame) -> Series:
-    """Each market's rows in `seq` order. As `seq` is unique, a block cannot exceed its width."""
+    """Each market's rows in `seq` order.
+
+    A block is a range of `seq`, as wide as holds a block of the market's rows on average. A range
+    with too many rows is cut by `seq` itself, which is unique and so bounds any block.
+    """
+    seq = F.col("seq")
     long_ids, block_rows = _long_markets(feed)
-    return Series((MARKET,), F.col("seq"), quotient(F.col("seq"), block_rows), long_ids)
+    block = narrow = quotient(seq, block_rows)
+    if long_ids != ():
+        wide = F.call_function("div", seq, _seq_width(feed, long_ids, block_rows))
+        block = _cut_if_crowded(feed, wide, narrow, _CROWDED_BLOCKS * block_rows)
+    return Series((MARKET,), seq, block, long_ids)
+
+
+def _seq_width(feed: DataFrame, long_ids: tuple[int, ...] | None, block_rows: int) -> Column:
+    """Each long market's width. If they are too many to list, the largest stand for the rest."""
+    extent = F.max("seq").cast("double") - F.min("seq") + 1
+    width = F.greatest(F.ceil(extent * block_rows / F.count("*")), F.lit(block_rows))
+    markets = feed.groupBy(MARKET).agg(F.count("*").alias("size"), width.alias("width"))
+    largest = markets.orderBy(F.desc("size"), MARKET).limit(len(long_ids or ()) or MAX_LISTED + 1)
+    ids, _, widths = zip(*largest.collect())
+    if long_ids is None:
+        return F.lit(sorted(widths)[len(widths) // 2])
+    ids, widths = (F.from_json(F.lit(json.dumps(part)), "array<long>") for part in (ids, widths))
+    return F.get(widths, F.array_position(ids, F.col(MARKET)).cast("int") - 1)
+
+
+def _cut_if_crowded(rows: DataFrame, coarse: Column, fine: Column, limit: int) -> Column:
+    """Blocks that are the `coarse` ranges, and their `fine` pieces where one is over the limit."""
+    counted = rows.where(coarse.isNotNull()).groupBy(coarse, MARKET).count()
+    crowded = counted.where(F.col("count") > limit).limit(MAX_LISTED + 1)
+    ranges = _listed([row[0] for row in crowded.collect()])
+    return F.struct(coarse, fine if ranges is None else F.when(coarse.isin(*ranges), fine))
 
 
 def by_delivery(lines: DataFrame) -> Series:
@@ -237,10 +276,8 @@ def by_delivery(lines: DataFrame) -> Series:
     long_ids, block_rows = _long_markets(lines)
     block = files = quotient(F.col("file_id"), max(1, block_rows // _LINES_PER_DELIVERY))
     if long_ids != ():
-        crowded = lines.groupBy(files, MARKET).count().where(F.col("count") > block_rows)
-        ranges = _listed([row[0] for row in crowded.limit(MAX_LISTED + 1).collect()])
         piece = F.struct("file_id", quotient(F.col("line_no"), block_rows))
-        block = F.struct(files, piece if ranges is None else F.when(files.isin(*ranges), piece))
+        block = _cut_if_crowded(lines, files, piece, block_rows)
     return Series((MARKET,), F.struct("file_id", "line_no"), block, long_ids)
 
 

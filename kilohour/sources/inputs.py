@@ -1,25 +1,43 @@
-"""The Parquet input tables, which lie side by side in one folder."""
+"""The input tables, side by side in one folder: Parquet files, or tables imported from CSV."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kilohour.schema import INPUT_SCHEMAS, Feed
+from kilohour.sources.folders import Folder
+from kilohour.sources.tables import Table, TableSpec
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which saves a job to infer it."""
+    if _is_imported(spark, data_dir, name):
+        return _imported(spark, data_dir, name).read().to(INPUT_SCHEMAS[name])
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, input_path(data_dir, name)).exists() or _is_imported(spark, data_dir, name)
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_input(spark, data_dir, feed.input_name)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with whatever columns and types its files have."""
+    if _is_imported(spark, data_dir, name):
+        return read_input(spark, data_dir, name)
     return spark.read.parquet(input_path(data_dir, name))
 
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def _imported(spark: SparkSession, data_dir: str, name: str) -> Table:
+    return Table(Folder(spark, str(data_dir)), TableSpec(name))
+
+
+def _is_imported(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in INPUT_SCHEMAS and _imported(spark, data_dir, name).exists()
