@@ -1,19 +1,23 @@
-"""Risk jobs over the price history."""
+"""Risk jobs over the price history, or over the energy table that an earlier load stored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilohour.etl.loading import cleaned_feed
 from kilohour.risk import distribution, metrics, monitoring, volatility
+from kilohour.schema import ENERGY, INPUT_SCHEMAS
 from kilohour.session import materialize
-from kilohour.sources.inputs import read_input
+from kilohour.sources.inputs import has_input, read_input
 from kilohour.sources.tables import TableSpec, output_folder, store
 
 DAILY_PRICE_SKETCHES = TableSpec("daily_price_sketches", ("period_start",))
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "price_history")
+    if has_input(spark, data_dir, "price_history"):
+        return read_input(spark, data_dir, "price_history")
+    return cleaned_feed(spark, data_dir, ENERGY).select(INPUT_SCHEMAS["price_history"].names)
 
 
 def risk_metrics_hourly(
@@ -67,7 +71,7 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def var_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the markets whose daily VaR is breached significantly more or less often than 5%."""
-    return monitoring.var_coverage(var_backtest(spark, data_dir))
+    return monitoring.var_coverage(monitoring.daily_var_breaches(_prices(spark, data_dir)))
 
 
 def var_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilohour.functions.clock import DAY, HOUR, INSTANT, WEEK, day_of, midnight_of, month_of
+from kilohour.functions.clock import (
+    DAY,
+    HOUR,
+    INSTANT,
+    WEEK,
+    day_of,
+    midnight_of,
+    month_of,
+    week_of,
+)
 from kilohour.functions.statistics import array_sum, sample_stddev, sorted_percentile
 from kilohour.functions.values import ROUNDING_NOISE
 from kilohour.operators.rows import top_per_key
@@ -19,12 +28,12 @@ SPIKE_Z_SCORE = 3.0
 SPIKE_MIN_PRICES = 24
 RANKING_DECIMALS = 6
 
-# The 95% point of the chi-squared distribution with one degree of freedom.
-_COVERAGE_CRITICAL_VALUE = 3.841459
+# The two-sided 95% point of the normal distribution.
+_COVERAGE_CRITICAL_VALUE = 1.959964
 
 
-def monthly_var_breaches(prices: DataFrame) -> DataFrame:
-    """How often and how far each complete day's prices fell below that day's VaR, per month.
+def daily_var_breaches(prices: DataFrame) -> DataFrame:
+    """Each complete day's VaR, its `tested` prices and the `shortfalls` of those below the VaR.
 
     The midnight price belongs to the day's frame, so only later ones are tested.
     """
@@ -36,10 +45,15 @@ def monthly_var_breaches(prices: DataFrame) -> DataFrame:
     testable = F.col("is_complete") & (F.size("tested") > 0) & (F.size(FRAME) > 0)
     days = tail_risk(period_frames(prices, F.col(PRICE), DAILY, own).where(testable))
     gaps = F.transform("tested", lambda price: var - price)
-    breaches = F.size("shortfalls")
+    return days.withColumn("shortfalls", F.filter(gaps, lambda gap: gap > ROUNDING_NOISE))
+
+
+def monthly_var_breaches(prices: DataFrame) -> DataFrame:
+    """How often and how far each complete day's prices fell below that day's VaR, per month."""
+    breaches, var = F.size("shortfalls"), F.col("var_95")
     n_tested, n_breaches = F.sum(F.size("tested")), F.sum(breaches)
     return (
-        days.withColumn("shortfalls", F.filter(gaps, lambda gap: gap > ROUNDING_NOISE))
+        daily_var_breaches(prices)
         .groupBy(MARKET, month_of(F.col(DAILY.column)).alias("month_start"))
         .agg(
             n_tested.alias("n_tested"),
@@ -54,23 +68,27 @@ def monthly_var_breaches(prices: DataFrame) -> DataFrame:
     )
 
 
-def var_coverage(monthly_breaches: DataFrame) -> DataFrame:
-    """Per market, whether VaR is breached as often as it promises (Kupiec, 1995).
+def var_coverage(days: DataFrame) -> DataFrame:
+    """Per market of `daily_var_breaches`, whether VaR is breached as often as it promises.
 
-    The test assumes independent breaches. They come in runs, so read a rejection as a warning.
+    Breaches come in runs, so hours are no independent trials. The variance of the excess breaches
+    is taken from whole weeks, and is at least that of days which breach in all hours or in none.
     """
     tested, breaches, promised = F.col("n_tested"), F.col("n_breaches"), TAIL_PERCENT / 100
-
-    def surprise(count: Column, probability: float) -> Column:
-        return F.when(count > 0, count * F.log(count / (tested * probability))).otherwise(0.0)
-
-    ratio = 2 * (surprise(breaches, promised) + surprise(tested - breaches, 1 - promised))
-    return (
-        monthly_breaches.groupBy(MARKET)
-        .agg(F.sum(tested).alias("n_tested"), F.sum(breaches).alias("n_breaches"))
-        .withColumns({"breach_rate": breaches / tested, "likelihood_ratio": ratio})
-        .withColumn("is_rejected", F.col("likelihood_ratio") > _COVERAGE_CRITICAL_VALUE)
+    weeks = days.groupBy(MARKET, week_of(F.col(DAILY.column))).agg(
+        F.sum(F.size("tested")).alias("n_tested"),
+        F.sum(F.size("shortfalls")).alias("n_breaches"),
+        F.sum(F.size("tested") ** 2 * promised * (1 - promised)).alias("least_variance"),
+    )
+    excess = breaches - promised * tested
+    variance = F.greatest(F.sum(excess**2), F.sum("least_variance"))
+    markets = weeks.groupBy(MARKET).agg(
+        F.sum(tested).alias("n_tested"),
+        F.sum(breaches).alias("n_breaches"),
+        (F.sum(breaches) / F.sum(tested)).alias("breach_rate"),
+        (F.sum(excess) / F.sqrt(variance)).alias("z_score"),
     )
+    return markets.withColumn("is_rejected", F.abs("z_score") > _COVERAGE_CRITICAL_VALUE)
 
 
 def breach_episodes(prices: DataFrame) -> DataFrame:

@@ -1,14 +1,7 @@
-WITH tested AS (
-    SELECT d.market_id, d.day, d.var_95, d.cvar_95, p.price_actual, d.var_95 - p.price_actual > 1e-9 AS breach
-    FROM {{risk_metrics_daily}} AS d
-    JOIN {{priced_hours}} AS p
-        ON p.market_id = d.market_id AND p.date_time::DATE = d.day AND p.date_time > d.day
-    WHERE d.var_95 IS NOT NULL
-)
 SELECT market_id, date_trunc('month', day)::DATE AS month_start, count(*) AS n_tested,
        count(*) FILTER (breach) AS n_breaches, n_breaches / n_tested AS breach_rate,
        count(DISTINCT day) FILTER (breach) AS breach_days,
        avg(var_95 - price_actual) FILTER (breach) AS mean_shortfall,
        avg(var_95 - cvar_95) FILTER (breach) AS expected_shortfall
-FROM tested
+FROM {{tested_prices}}
 GROUP BY market_id, month_start

@@ -139,3 +139,23 @@ def test_garch_is_as_good_as_the_best_grid_pair_also_across_segments(spark):
             (loss, next_variance**0.5), 1e-9
         )
         assert fit["loss"] <= garch_loss(changes, *grid)[0].min() + 1e-9
+
+
+def test_breaches_are_counted_against_the_days_own_var(spark):
+    prices = price_rows([10.0] * 25 + [7.0, 9.0] + [10.0] * 21, start=datetime(2015, 1, 1))
+    history = input_frame(spark, "price_history", prices)
+    (month,) = monitoring.monthly_var_breaches(history).collect()
+    assert month[1:] == (date(2015, 1, 1), 46, 2, 2 / 46, 1, 2.0, 0.0)
+
+
+def test_clustered_breaches_flag_only_miscalibrated_markets(spark):
+    # Whole days breach, two at a time: 5% of them in a hundred markets, and 20% in twenty more.
+    chance = "if(market_id < 100, 5, 20)"
+    days = spark.range(120 * 364).selectExpr(
+        "id div 364 AS market_id",
+        "date_add(date '2024-01-01', int(id % 364)) AS day",
+        "array_repeat(1, 23) AS tested",
+        f"if(pmod(xxhash64(id div 2), 100) < {chance}, tested, array()) AS shortfalls",
+    )
+    flags = column_of(monitoring.var_coverage(days), "is_rejected", "market_id")
+    assert sum(flags[:100]) <= 12 and sum(flags[100:]) >= 19
