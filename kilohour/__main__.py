@@ -1,4 +1,4 @@
-"""The command line: `python -m kilohour list`, `run JOB` and `import-csv FEED`."""
+"""The command line: `python -m kilohour list`, `run JOB`, and commands for CSV files."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ import logging
 from collections.abc import Sequence
 
 from kilohour.jobs import AREAS, all_jobs, jobs_of
+from kilohour.plans.csv_folders import import_rows, reload_database
+from kilohour.quality.inference import infer_schemas
 from kilohour.schema import FEEDS_BY_NAME
 from kilohour.session import build_session
 from kilohour.sources.csv_feeds import read_csv_feed
-from kilohour.sources.inputs import input_path
+from kilohour.sources.database import Database
+from kilohour.sources.folders import Folder, superseded_folders
 from kilohour.sources.tables import TableSpec, output_folder, store
 
 
@@ -48,6 +51,19 @@ def _parser() -> argparse.ArgumentParser:
         "--market", type=int, default=0, help="for files without a market_id column"
     )
     convert.set_defaults(command=_import_csv)
+
+    load = commands.add_parser("load-database", help="reload the database from CSV files")
+    load.add_argument("path", help="a folder of files named FEED_MARKET_..._NUMBER.csv")
+    load.add_argument("--staging", required=True, help="where stages and refused rows are kept")
+    load.set_defaults(command=_load_database)
+
+    infer = commands.add_parser("infer-schemas", help="show the columns and types of CSV files")
+    infer.add_argument("path", help="a CSV file or a folder of them")
+    infer.set_defaults(command=_infer_schemas)
+
+    old = commands.add_parser("superseded", help="list the folders that retention may remove")
+    old.add_argument("path", help="an output or staging folder")
+    old.set_defaults(command=_list_superseded)
     return parser
 
 
@@ -77,8 +93,25 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _import_csv(arguments: argparse.Namespace) -> None:
     feed = FEEDS_BY_NAME[arguments.feed]
-    rows = read_csv_feed(build_session(), arguments.path, feed, arguments.market)
-    rows.write.parquet(input_path(arguments.data, feed.input_name))
+    spark = build_session()
+    parsed = read_csv_feed(spark, arguments.path, feed, arguments.market)
+    import_rows(parsed, feed, Folder(spark, arguments.data))
+
+
+def _load_database(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    database = Database.from_environment(spark)
+    reload_database(spark, arguments.path, arguments.staging, database).show()
+
+
+def _infer_schemas(arguments: argparse.Namespace) -> None:
+    columns = infer_schemas(build_session(), arguments.path)
+    columns.orderBy("file_name", "column_position").show(1000, truncate=False)
+
+
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    for path in superseded_folders(Folder(build_session(), arguments.path)):
+        print(path)
 
 
 if __name__ == "__main__":

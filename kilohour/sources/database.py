@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import Any
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
@@ -22,6 +24,8 @@ log = logging.getLogger(__name__)
 URL_VARIABLE = "KILOHOUR_JDBC_URL"
 _LOGIN_VARIABLES = {"user": "KILOHOUR_JDBC_USER", "password": "KILOHOUR_JDBC_PASSWORD"}
 _ROWS_PER_EXCHANGE = 10_000
+_TIME = f'"{TIME}"'
+_CLOCK_PARTS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
 
 
 class LoadMismatch(RuntimeError):
@@ -60,17 +64,19 @@ class Database:
         return cls(f"jdbc:derby:{location};create=true", connections=4)
 
     def replace(self, table: str, rows: DataFrame, attempts: int = 2) -> int:
-        """Replace a table, read it back whole to check it, and return its row count.
+        """Load a table under another name, check it, swap it in, and return its row count.
 
-        An executor lost just after its commit makes the task's retry insert the same rows again.
-        The check notices that, and the table is then loaded afresh.
+        A failed load leaves the earlier table as it was. An executor lost just after its commit
+        makes the task's retry insert the same rows again; the check notices, and loading restarts.
         """
+        spark, loading = rows.sparkSession, f"{table}_loading"
         try:
             for _ in range(attempts):
-                sent = self._write(table, rows)
-                stored = self.read(rows.sparkSession, table, rows.schema)
+                sent = self._write(loading, rows)
+                stored = self.read(spark, loading, rows.schema)
                 found = stored.agg(*_fingerprint(stored)).first().asDict()
                 if found == sent:
+                    self._swap(spark, loading, table)
                     log.info("Loaded %d rows into the database table %s", sent["rows"], table)
                     return sent["rows"]
                 log.warning("The database table %s holds %s instead of %s", table, found, sent)
@@ -82,16 +88,27 @@ class Database:
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """Read a whole table in parallel. Ranges of `date_time` spread even one large market."""
         ranges = self._time_ranges(spark, table)
-        stored = self._reader(spark).jdbc(self.url, table, predicates=ranges)
+        query = f'(SELECT {table}.*, {self._clock_parts(_TIME, "own")} FROM {table}) stored'
+        stored = self._reader(spark).jdbc(self.url, query, predicates=ranges)
+        stored = stored.withColumn(TIME, _wall_clock("own"))
         return stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _clock_parts(self, time: str, prefix: str) -> str:
+        """SQL for a timestamp as numbers, which the JVM's time zone cannot shift on their way."""
+        form = "{part}({time})" if self._is_derby else "EXTRACT({part} FROM {time})"
+        parts = (f"{form.format(part=part, time=time)} AS {prefix}_{part}" for part in _CLOCK_PARTS)
+        return ", ".join(parts)
+
     def _time_ranges(self, spark: SparkSession, table: str) -> list[str] | None:
         """One SQL condition per connection, which together cover the table. None if one will do."""
-        time = f'"{TIME}"'
-        query = f"(SELECT MIN({time}) AS first_time, MAX({time}) AS last_time FROM {table}) extent"
-        extent = self._reader(spark).jdbc(self.url, query)
-        times = [F.col(name).cast("timestamp_ntz") for name in extent.columns]
-        first, last = extent.select(times).first()
+        time = _TIME
+        parts = ", ".join(self._clock_parts(f"{end}({time})", end) for end in ("MIN", "MAX"))
+        extent = self._reader(spark).jdbc(self.url, f"(SELECT {parts} FROM {table}) extent")
+        first, last = extent.select(_wall_clock("MIN"), _wall_clock("MAX")).first()
         if first is None or self.connections == 1:
             return None
         step = (last - first) / self.connections
@@ -110,14 +127,54 @@ class Database:
     def _write(self, table: str, rows: DataFrame) -> dict[str, object]:
         sent, options = Observation(), {"batchsize": str(_ROWS_PER_EXCHANGE), **self.properties}
         outgoing = rows.repartition(self.connections, TIME).observe(sent, *_fingerprint(rows))
-        if not _jvm_runs_in_utc(rows.sparkSession):
-            # JDBC passes timestamps through the JVM's zone, which loses an hour at clock changes.
-            log.warning("The JVM's time zone is not UTC, so %s.%s is stored as text", table, TIME)
-            outgoing = outgoing.withColumn(TIME, F.col(TIME).cast("string"))
-            options["createTableColumnTypes"] = f"{TIME} VARCHAR(26)"
-        outgoing.write.jdbc(self.url, table, mode="overwrite", properties=options)
+        if _jvm_runs_in_utc(rows.sparkSession):
+            outgoing.write.jdbc(self.url, table, mode="overwrite", properties=options)
+            return sent.get
+
+        # JDBC passes timestamps through the JVM's zone, which loses an hour at clock changes.
+        # They are sent as text instead, and cast inside the database.
+        as_text, text_type = f"{table}_text", {"createTableColumnTypes": f"{TIME} VARCHAR(26)"}
+        outgoing = outgoing.withColumn(TIME, F.col(TIME).cast("string"))
+        outgoing.write.jdbc(self.url, as_text, mode="overwrite", properties=options | text_type)
+        rows.limit(0).write.jdbc(self.url, table, mode="overwrite", properties=options)
+        values = ", ".join(f'"{name}"' for name in rows.columns)
+        cast = "TIMESTAMP({})" if self._is_derby else "CAST({} AS TIMESTAMP)"
+        values = values.replace(_TIME, cast.format(_TIME))
+        with self._transaction(rows.sparkSession) as statement:
+            statement.executeUpdate(f"INSERT INTO {table} SELECT {values} FROM {as_text}")
+            statement.executeUpdate(f"DROP TABLE {as_text}")
         return sent.get
 
+    def _swap(self, spark: SparkSession, loaded: str, table: str) -> None:
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        with self._transaction(spark) as statement:
+            connection = statement.getConnection()
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
+                exists = found.next()
+            if exists:
+                statement.executeUpdate(f"DROP TABLE {table}")
+            statement.executeUpdate(rename.format(loaded, table))
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Any]:
+        """A JDBC statement whose updates take effect together if the block succeeds."""
+        login = spark._jvm.java.util.Properties()
+        login.putAll(dict(self.properties))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as opened:
+            opened.setAutoCommit(False)
+            try:
+                yield opened.createStatement()
+                opened.commit()
+            finally:
+                opened.rollback()
+
+
+def _wall_clock(prefix: str) -> Column:
+    *whole, second = (F.col(f"{prefix}_{part}") for part in _CLOCK_PARTS)
+    return F.make_timestamp_ntz(*(part.cast("int") for part in whole), second.cast("decimal(8, 6)"))
+
 
 def _fingerprint(rows: DataFrame) -> list[Column]:
     checksum = F.sum(F.hash(*rows.columns).cast("long"))
