@@ -13,7 +13,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilohour.etl.joining import feature_frame, weather_statistics
+from kilohour.etl.joining import feature_frame, usable_features, weather_statistics
 from kilohour.etl.loading import cleaned_feeds, store_feeds
 from kilohour.forecast import backtest, baselines, outlook, scoring
 from kilohour.forecast.lstm import Architecture, Network
@@ -70,6 +70,17 @@ def _model_and_data(
     return PriceModel(network, data.bounds), data
 
 
+def _model_and_rows(
+    spark: SparkSession, data_dir: str, model_dir: str | None
+) -> tuple[PriceModel, DataFrame]:
+    """A saved model has its bounds, so the usable rows need not be split or stored for it."""
+    if model_dir:
+        usable = usable_features(*cleaned_feeds(spark, data_dir))
+        return PriceModel.load(Folder(spark, str(model_dir))), usable
+    model, data = _model_and_data(spark, data_dir)
+    return model, data.rows
+
+
 def _save(
     trained: Trained, data: ForecastData, settings: TrainingSettings, root: Folder
 ) -> PriceModel:
@@ -231,16 +242,14 @@ def forecast_next_hour(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Predict each market's next, still unknown price with the saved model."""
-    model, data = _model_and_data(spark, data_dir, model_dir)
-    return outlook.next_hour(model, data.rows)
+    return outlook.next_hour(*_model_and_rows(spark, data_dir, model_dir))
 
 
 def forecast_next_day(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Roll the saved model forward 24 hours, feeding its predictions back."""
-    model, data = _model_and_data(spark, data_dir, model_dir)
-    return outlook.next_day(model, data.rows)
+    return outlook.next_day(*_model_and_rows(spark, data_dir, model_dir))
 
 
 def model_save_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

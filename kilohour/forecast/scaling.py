@@ -45,6 +45,20 @@ def fit_bounds(rows: DataFrame) -> DataFrame:
         measure_array("min").alias("low"),
         measure_array("max").alias("high"),
     )
+    return _with_spans(extremes)
+
+
+def bounds_from_rows(listed: DataFrame) -> DataFrame:
+    """Bounds from one row per market and `measure`. Markets that lack a measure get none."""
+    place = F.array_position(measure_names(), F.col("measure"))
+    known = listed.where(place > 0).groupBy(MARKET)
+    markets = known.agg(F.sort_array(F.collect_set(F.struct(place, "low", "high"))).alias("all"))
+    complete = markets.where(F.size("all") == len(MODEL_MEASURES))
+    unknown_count = F.lit(None).cast("long").alias("n_rows")
+    return _with_spans(complete.select(MARKET, unknown_count, "all.low", "all.high"))
+
+
+def _with_spans(extremes: DataFrame) -> DataFrame:
     span = F.zip_with(
         "low",
         "high",

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilohour.etl.joining import with_mean_weather
 from kilohour.etl.loading import extract_deliveries, store_feeds
 from kilohour.etl.tables import ENERGY_WEATHER, cleaned_table
+from kilohour.forecast.model import MODEL_FOLDER, PriceModel, network_from_table
+from kilohour.forecast.scaling import bounds_from_rows
 from kilohour.operators.rows import union_all
 from kilohour.operators.series import by_arrival, by_delivery
 from kilohour.plans.merging import DeliveryMerge, PriceMerge
 from kilohour.plans.reload import Reload
-from kilohour.risk import metrics
+from kilohour.plans.serving import build_outlook, derived_tables, publish_tables
 from kilohour.schema import ENERGY, MARKET, PRICE, WEATHER, Feed
 from kilohour.session import run_for_each
+from kilohour.sources.catalog import CatalogDatabase
 from kilohour.sources.folders import Folder
-from kilohour.sources.inputs import read_feed, read_input
+from kilohour.sources.inputs import has_input, read_feed, read_input
 from kilohour.sources.tables import Table, TableSpec, output_folder
 
 
@@ -76,14 +78,8 @@ def _staging_folder(output: Folder, staging_dir: str | None) -> Folder:
 def full_market_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build all six stored tables from the raw feeds, and summarise each per market."""
     root = output_folder(spark, output_dir)
-    energy, weather = store_feeds(data_dir, root)
-    derived = {
-        ENERGY_WEATHER: lambda: with_mean_weather(energy, weather),
-        metrics.HOURLY_RISK: lambda: metrics.hourly_risk(energy),
-        metrics.DAILY_RISK: lambda: metrics.daily_risk(energy),
-        metrics.WEEKLY_RISK: lambda: metrics.weekly_risk(energy),
-    }
-    run_for_each(spark, lambda spec: Table(root, spec).replace(derived[spec]()), derived)
+    derived = derived_tables(*store_feeds(data_dir, root))
+    run_for_each(spark, lambda spec: Table(root, spec).replace(derived[spec]), derived)
     key_measures = dict.fromkeys(derived, "cvar_95") | {
         cleaned_table(ENERGY): PRICE,
         cleaned_table(WEATHER): "avg_temp",
@@ -103,6 +99,34 @@ def _summary(root: Folder, spec: TableSpec, measure: str) -> DataFrame:
     )
 
 
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the joined and risk tables in the catalog, and read each hour's risk by plain SQL."""
+    root = output_folder(spark, output_dir)
+    return publish_tables(*store_feeds(data_dir, root), CatalogDatabase(root, database))
+
+
+def outlook_from_stored_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Give each market's latest risk and next-hour forecast, from loaded tables and a saved model.
+
+    Raw feeds in `data_dir` are loaded first, and without `model_dir` a model is saved from the
+    tables `model_weights` and `model_bounds`. The outlook itself reads only what is then stored.
+    """
+    root = output_folder(spark, output_dir)
+    if model_dir is None:
+        network = network_from_table(read_input(spark, data_dir, "model_weights"))
+        bounds = bounds_from_rows(read_input(spark, data_dir, "model_bounds"))
+        PriceModel(network, bounds).save(root / MODEL_FOLDER)
+        model_dir = (root / MODEL_FOLDER).path
+    if has_input(spark, data_dir, ENERGY.input_name):
+        store_feeds(data_dir, root)
+        data_dir = root.path
+    return build_outlook(spark, data_dir, model_dir, root.path)
+
+
 def merge_energy_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -110,6 +110,11 @@ INPUT_SCHEMAS = {
         + _fields(IntegerType(), "n_rows", "n_cols")
         + _fields(ArrayType(FloatType()), "weights")
     ),
+    "model_bounds": StructType(
+        _fields(LongType(), MARKET)
+        + _fields(StringType(), "measure")
+        + _fields(DoubleType(), "low", "high")
+    ),
 }
 
 ENERGY_SCHEMA = StructType(

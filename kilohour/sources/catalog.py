@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
-from kilohour.sources.folders import Folder
-from kilohour.sources.tables import PERIOD, TableSpec
+from kilohour.sources.folders import Folder, Versions
+from kilohour.sources.tables import TableSpec
 
 
 class CatalogDatabase:
@@ -28,26 +27,25 @@ class CatalogDatabase:
 
     def declare(self, spec: TableSpec, columns: Mapping[str, str]) -> None:
         """Drop a table, whatever it held, and create it empty with these SQL column types."""
-        table = self.qualified(spec.name)
-        location = self._root / "catalog" / f"{spec.name}-{uuid.uuid4().hex[:12]}"
-        location.create()
-        declarations = ", ".join(f"{_quoted(name)} {kind}" for name, kind in columns.items())
-        self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self._spark.sql(
-            f"CREATE TABLE {table} ({declarations}) USING parquet "
-            f"PARTITIONED BY ({PERIOD} date) LOCATION {_text_literal(location.uri())}"
-        )
+        with self._versions(spec).publish("table", replacing=True) as location:
+            location.create()
+        self._create(spec.name, columns, location)
+
+    def publish(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Make the name show exactly `rows`. The old table is readable until they are written."""
+        with self._versions(spec).publish("table", replacing=True) as location:
+            _in_time_order(rows, spec).write.parquet(location.path)
+        self._create(spec.name, dict(rows.dtypes), location)
 
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows by column name. Spark rejects values that do not fit the declared types."""
         ordered = rows.select(*self.column_types(spec.name))
-        spec.arrange(ordered).write.insertInto(self.qualified(spec.name))
+        _in_time_order(ordered, spec).write.insertInto(self.qualified(spec.name))
 
     def column_types(self, name: str) -> dict[str, str]:
-        """A table's declared columns and SQL types, in order, without its partition column."""
+        """A table's declared columns and SQL types, in order."""
         described = self._spark.sql(f"DESCRIBE TABLE {self.qualified(name)}").collect()
-        declared = takewhile(lambda row: row.col_name != PERIOD, described)
-        return {row.col_name: row.data_type for row in declared}
+        return {row.col_name: row.data_type for row in described}
 
     def publish_view(self, name: str, query: str) -> None:
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
@@ -55,6 +53,26 @@ class CatalogDatabase:
     def read(self, name: str) -> DataFrame:
         return self._spark.table(self.qualified(name))
 
+    def _versions(self, spec: TableSpec) -> Versions:
+        return Versions(self._root / "catalog" / self.name / spec.name)
+
+    def _create(self, name: str, columns: Mapping[str, str], location: Folder) -> None:
+        table, catalog = self.qualified(name), self._spark.catalog
+        if catalog.tableExists(table):
+            is_view = catalog.getTable(table).tableType == "VIEW"
+            self._spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {table}")
+        declarations = ", ".join(f"{_quoted(column)} {kind}" for column, kind in columns.items())
+        self._spark.sql(
+            f"CREATE TABLE {table} ({declarations}) USING parquet "
+            f"LOCATION {_text_literal(location.uri())}"
+        )
+
+
+def _in_time_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each file gets one range of time, so Parquet's statistics let a time filter skip the rest."""
+    order = dict.fromkeys([spec.time_column, *spec.keys])
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

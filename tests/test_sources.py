@@ -77,7 +77,7 @@ def test_declared_tables_replace_any_earlier_ones_and_refuse_long_names(spark, r
     catalog.declare(spec, {"date_time": "timestamp_ntz", "unrelated": "int"})
     jobs.load_declared_tables(spark, odd_dir, root.path, "declared")
     stored, refused = catalog.read("weather"), Table(root, jobs.LONG_CITY_NAMES).read()
-    assert list(catalog.column_types("weather")) == WEATHER_SCHEMA.names
+    assert stored.columns == list(catalog.column_types("weather")) == WEATHER_SCHEMA.names
     assert stored.agg(F.max(F.length("city_name"))).first()[0] == 100
     assert set(column_of(refused, "city_name")) == {"ñ" * 101, "x" * 100 + " "}
     with pytest.raises(PySparkException):
@@ -113,6 +113,7 @@ def test_database_round_trip_is_exact_and_replaces_the_table(spark, jvm_zone):
     assert database.replace("weather", rows.withColumn("market_id", F.lit(2).cast("long"))) == 8
     assert database.replace("weather", rows) == 8
     assert_same_rows(database.read(spark, "weather", WEATHER_SCHEMA), rows, tolerance=0)
+    assert dict(spark.read.jdbc(database.url, "weather").dtypes)["date_time"] == "timestamp"
 
 
 def test_rows_doubled_by_a_retried_task_are_noticed(spark, monkeypatch):
@@ -128,7 +129,8 @@ def test_rows_doubled_by_a_retried_task_are_noticed(spark, monkeypatch):
     monkeypatch.setattr(Database, "_write", write_with_a_repeat)
     assert database.replace("weather", rows) == 8
     with pytest.raises(LoadMismatch):
-        database.replace("weather", rows, attempts=1)
+        database.replace("weather", rows.limit(3), attempts=1)
+    assert_same_rows(database.read(spark, "weather", WEATHER_SCHEMA), rows)
 
 
 def test_a_failed_load_is_logged_and_raised(spark, monkeypatch, caplog):
