@@ -24,15 +24,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     records = materialize(records)
     responses = records.where(F.col("record_type").isin("response", "revisit"))
-    captures = responses.select(
-        F.col("record_id").alias("capture_id"),
+    captures = responses.withColumnRenamed("record_id", "capture_id").join(
+        _companions(records, responses), "capture_id", "left"
+    )
+    # Nesting comes last, so that payloads stay out of the shuffles unless they are asked for.
+    return _with_originals(captures).select(
+        "capture_id",
         "record_type",
         "target_uri",
         "archive",
+        "request",
         F.struct(*_RESPONSE_FIELDS).alias("response"),
-        "refers_to",
-    ).join(_companions(records, responses), "capture_id", "left")
-    return _with_originals(captures)
+        "metadata",
+        "original",
+    )
 
 
 def _companions(records: DataFrame, responses: DataFrame) -> DataFrame:
@@ -56,18 +61,13 @@ def _companions(records: DataFrame, responses: DataFrame) -> DataFrame:
 def _with_originals(captures: DataFrame) -> DataFrame:
     """The originals are stored, which lets Spark split the join for one that has many revisits."""
     referred = captures.select(F.col("refers_to").alias("capture_id")).distinct()
-    original = F.struct(
-        "capture_id", "metadata", "response.payload_bytes", "response.payload_sha256"
-    )
+    original = F.struct("capture_id", "metadata", "payload_bytes", "payload_sha256")
     originals = materialize(
-        captures.join(referred, "capture_id", "left_semi")
+        captures.join(referred, "capture_id")
         .groupBy(F.col("capture_id").alias("holder"))
         .agg(F.first(original).alias("original"))
     )
-    # A capture that refers to nothing joins by its own id, as null keys would meet in one task.
-    return (
-        captures.withColumn("holder", F.coalesce("refers_to", "capture_id"))
-        .join(originals, "holder", "left")
-        .withColumn("original", F.when(F.col("refers_to").isNotNull(), F.col("original")))
-        .drop("holder", "refers_to")
-    )
+    # Null keys would meet in one task, so a capture that refers to nothing gets a key of its own.
+    unmatched = F.concat(F.lit("none for "), "capture_id")
+    keyed = captures.withColumn("holder", F.coalesce("refers_to", unmatched))
+    return keyed.join(originals, "holder", "left")

@@ -9,7 +9,7 @@ from kilohour.llm.warc_reader import read_records
 from kilohour.llm.warc_writer import write_archives
 from kilohour.session import small_table
 from tests.comparing import as_records
-from tests.llm.corpus import assert_rows, sha256, stored, with_clashes
+from tests.llm.corpus import assert_rows, plan_of, sha256, stored, with_clashes
 
 
 def test_the_job_matches_brute_force(spark, corpus_dir):
@@ -21,7 +21,9 @@ def test_the_job_matches_brute_force(spark, corpus_dir):
         original = min(earlier) if earlier and size >= 100 else None
         kind = "response" if original is None else "revisit"
         expected.append((page_id, size, sha256(html), kind, original))
-    assert_rows(archive_round_trip(spark, corpus_dir), expected)
+    report = archive_round_trip(spark, corpus_dir)
+    assert "payload#" not in plan_of(report)
+    assert_rows(report, expected)
 
 
 def test_written_files_are_plain_warc(spark, tmp_path):
