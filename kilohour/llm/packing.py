@@ -132,13 +132,15 @@ def curve_keys(ids: pa.ListArray) -> np.ndarray:
 def _with_tokens_before(tokens: DataFrame) -> DataFrame:
     """Add `before`, the number of tokens at earlier places, with one shuffle of the tokens.
 
-    The curve is cut into one range per task slot. Only a border and a total per range are
-    collected and broadcast.
+    The curve is cut into one range per task slot, each with about as many tokens. Only a border and
+    a total per range are collected and broadcast.
     """
     spark = tokens.sparkSession
     count = task_slots(spark)
     shares = [(number + 1) / count for number in range(count)]
-    borders = np.array(tokens.approxQuantile("place", shares, 0.1 / count)[:-1])
+    weights = F.sequence(F.lit(0), F.floor(F.col("doc_tokens") / SEQUENCE_LENGTH))
+    weighted = tokens.select("place", F.explode(weights))
+    borders = np.array(weighted.approxQuantile("place", shares, 0.1 / count)[:-1])
 
     def range_of(places: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(borders, places.to_numpy()), pa.int32())
