@@ -21,9 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from kilohour.llm.arrays import binaries, lists, offsets_of, ranges, raw_bytes, sliced_udf
+from kilohour.llm.arrays import (
+    binaries,
+    lists,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    sliced_udf,
+    slices_of,
+    structs,
+)
 from kilohour.llm.chunks import SPLIT_PATTERN, TEXT_AT_ONCE, encode_by_chunks, joined
-from kilohour.llm.documents import whole_text
+from kilohour.llm.documents import whole_text, with_fields
 
 _NO_TOKEN = (1 << 31) - 1
 _LOW_HALF = (1 << 32) - 1
@@ -62,8 +71,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids. Rows are independent, so repeated ones simply repeat.
     """
-    by_chunks = partial(encode_by_chunks, encode=partial(encode_strings, vocabulary=vocabulary))
-    return docs.withColumn("ids", sliced_udf(by_chunks, "array<int>", TEXT_AT_ONCE)(whole_text()))
+    by_chunks = partial(_encoded, vocabulary=vocabulary)
+    # Marked so that Spark does not encode again for each later use of the ids.
+    to_ids = sliced_udf(by_chunks, "array<int>", TEXT_AT_ONCE).asNondeterministic()
+    return docs.withColumn("ids", to_ids(whole_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -75,6 +86,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", to_bytes(F.col("ids")))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, in one Python process per task instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, vocabulary)
+        decoded = [_decoded(ids[part], vocabulary.tokens) for part in slices_of(ids)]
+        return structs(ids=ids, decoded=pa.concat_arrays(decoded))
+
+    there_and_back = sliced_udf(both, "ids array<int>, decoded binary", TEXT_AT_ONCE)
+    return with_fields(docs, there_and_back.asNondeterministic()(whole_text()))
+
+
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    return encode_by_chunks(texts, partial(encode_strings, vocabulary=vocabulary))
+
+
 def encode_strings(strings: np.ndarray, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each string. A piece that is itself a token is taken as it is."""
     split = _splitter()

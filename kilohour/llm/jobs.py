@@ -138,7 +138,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and digest its ids and the bytes that come back."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

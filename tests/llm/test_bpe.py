@@ -18,6 +18,7 @@ from tests.comparing import as_records
 from tests.llm.corpus import (
     assert_clashes_untouched,
     assert_rows,
+    documents,
     sha256,
     stored_texts,
     with_clashes,
@@ -56,6 +57,14 @@ def test_cutting_into_chunks_changes_no_id(vocabulary, expected_ids, texts):
     assert ids.to_pylist() == list(map(expected_ids, texts))
 
 
+def test_encoding_and_decoding_also_work_apart(spark, vocabulary, expected_ids):
+    encoded = bpe.encode(documents(spark, ["déjà vu", None]), vocabulary)
+    rows = as_records(bpe.decode(encoded, vocabulary), "doc_id")
+    assert [row["ids"] for row in rows] == [expected_ids("déjà vu"), []]
+    assert [row["decoded"].decode() for row in rows] == ["déjà vu", ""]
+    assert_clashes_untouched(rows)
+
+
 def test_the_leftmost_pair_of_least_rank_merges_first():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"aa": 257, b"ab": 258}
     ids = bpe.encode_strings(np.array(["aaa", "abc", "aaaaab", "bcb"]), bpe.Vocabulary(ranks))
