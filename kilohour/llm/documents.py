@@ -18,8 +18,7 @@ def whole_text() -> Column:
 def document_key() -> Column:
     """A join key that is never null, spreads copies and tells apart texts that share an id."""
     return F.struct(
-        F.coalesce(F.col("doc_id"), F.lit(0)).alias("id"),
-        F.xxhash64("doc_id", "text").alias("hash"),
+        F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("id"), F.hash("text").alias("hash")
     )
 
 

@@ -9,8 +9,9 @@ anchors. A document is cut into passages of consecutive windows with one anchor,
 is streamed to its anchor's shard, where all its matches must be. An anchor seen once has none, so
 its text stays where it is. Hashes only route: whether words repeat is decided by the index.
 
-Copies of a passage are counted before they are shuffled. An anchor with many different passages,
-such as one in boilerplate, is spread over all shards window by window.
+The passages of a frequent anchor are counted first, so that a flood of copies reaches its shard as
+one row. An anchor with many different passages, such as one in boilerplate, is spread over all
+shards window by window.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ from kilohour.session import materialize
 WINDOW_WORDS = 35
 SHARD_PASSAGES = 8192
 
-_KEY = "key struct<id: long, hash: long>"
+_KEY = "key struct<id: long, hash: int>"
 _RESULT = (
     "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
 )
@@ -71,17 +72,19 @@ def remove_repeats(
     )
     wanted = _worth_searching(materialize(anchors), shard_passages).toDF(key, spans)
     # All columns are carried here, so that the last join can reuse this shuffle of the documents.
-    passages = (
-        keyed.join(wanted, key)
-        .select(*content, F.col(spans).alias("wanted"), all_but_text(docs).alias("others"))
-        .mapInArrow(
-            partial(_passages, window_words=window_words),
-            f"{_KEY}, first int, anchor long, words binary",
-        )
+    sources = keyed.join(wanted, key).select(
+        *content, F.col(spans).alias("wanted"), all_but_text(docs).alias("others")
     )
+
+    def passages(frequent: bool | None = None) -> DataFrame:
+        cut = partial(_passages, window_words=window_words, only_frequent=frequent)
+        return sources.mapInArrow(cut, f"{_KEY}, first int, anchor long, words binary")
+
+    found = _repeats_in(passages(False), passages(True), window_words, shard_passages)
     repeats = (
-        passages.select("key", "first", _digest())
-        .join(_repeats_in(passages, window_words, shard_passages), "digest")
+        passages()
+        .select("key", "first", _digest())
+        .join(found, "digest")
         .withColumns({end: F.col("first") + F.col(end) for end in ("start", "end")})
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")))
@@ -99,18 +102,22 @@ def _worth_searching(anchors: DataFrame, shard_passages: int) -> DataFrame:
         anchors.groupBy("anchor")
         .agg(F.sum("sightings").alias("seen"), (4 * variety > shard_passages).alias("crowded"))
         .where("seen > 1")
-        .drop("seen")
+        .select("anchor", "crowded", (256 * F.col("seen") > shard_passages).alias("frequent"))
     )
-    passage = F.struct("first", "windows", "anchor", "crowded")
+    passage = F.struct("first", "windows", "anchor", "crowded", "frequent")
     return anchors.join(shared, "anchor").groupBy("key").agg(F.collect_set(passage))
 
 
-def _repeats_in(passages: DataFrame, window_words: int, shard_passages: int) -> DataFrame:
+def _repeats_in(
+    rare: DataFrame, frequent: DataFrame, window_words: int, shard_passages: int
+) -> DataFrame:
     """The repeated word intervals of each distinct passage."""
+    route = F.coalesce("anchor", F.xxhash64("words")).alias("route")
     search = partial(_search_shards, window_words=window_words, shard_passages=shard_passages)
     return (
-        passages.groupBy(F.coalesce("anchor", F.xxhash64("words")).alias("route"), "words")
-        .agg((F.count("*") > 1).alias("repeated"))
+        frequent.groupBy(route, "words")
+        .count()
+        .union(rare.select(route, "words", F.lit(1)))
         .repartition("route")
         .sortWithinPartitions("route")
         .select("*", _digest())
@@ -154,22 +161,29 @@ def _anchors(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[p
         )
 
 
-def _passages(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
-    """The words of the wanted passages. A crowded one comes as single windows without an anchor."""
+def _passages(
+    batches: Iterator[pa.RecordBatch], window_words: int, only_frequent: bool | None
+) -> Iterator[pa.RecordBatch]:
+    """The words of the wanted passages: the frequent ones, the others, or with None all.
+
+    A crowded passage comes as single windows without an anchor.
+    """
     for batch, words in _with_words(batches):
-        first, windows, anchors, crowded = (
+        first, windows, anchors, crowded, frequent = (
             field.to_numpy(zero_copy_only=False) for field in batch["wanted"].flatten().flatten()
         )
         parts = np.where(crowded, windows, 1)
+        if only_frequent is not None:
+            parts[frequent != only_frequent] = 0
         source, starts = owners(parts), ranges(first, parts)
         texts = owners(batch["wanted"].value_lengths().to_numpy())[source]
-        lengths = (windows // parts)[source] + window_words - 1
+        lengths = np.where(crowded, 1, windows)[source] + window_words - 1
         yield pa.record_batch(
             {
                 "key": batch["key"].take(texts),
                 "first": starts.astype(np.int32),
                 "anchor": pa.array(anchors[source], mask=crowded[source]),
-                "words": words.phrases(words.first[texts] + starts, lengths),
+                "words": pa.array(words.phrases(words.first[texts] + starts, lengths), pa.binary()),
             }
         )
 
@@ -195,10 +209,12 @@ def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
 def _search_shards(
     batches: Iterator[pa.RecordBatch], window_words: int, shard_passages: int
 ) -> Iterator[pa.RecordBatch]:
-    for shard in whole_groups(batches, "route", shard_passages):
+    for arrived in whole_groups(batches, "route", shard_passages):
+        kinds = arrived["words"].dictionary_encode().indices.to_numpy()
+        shard = arrived.take(np.unique(kinds, return_index=True)[1])
         words = Words(shard["words"])
         codes = words.encoded().indices.to_numpy()
-        index = FMIndex(codes, words.counts, shard["repeated"].to_numpy(zero_copy_only=False))
+        index = FMIndex(codes, words.counts, np.bincount(kinds, arrived["count"].to_numpy()) > 1)
         starts = np.flatnonzero(index.matching_statistics(codes, words.counts) >= window_words)
         passages, start, end = _intervals(words, covered(len(words), starts, starts + window_words))
         yield pa.record_batch(
