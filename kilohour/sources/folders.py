@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -150,14 +150,21 @@ class Versions:
 
     @contextmanager
     def publish(
-        self, tag: str, details: Mapping[str, Any] | None = None, replacing: bool = False
+        self,
+        tag: str,
+        details: Mapping[str, Any] | None = None,
+        replacing: bool = False,
+        sparing: Sequence[Version] = (),
     ) -> Iterator[Folder]:
-        """Hand out an empty folder, which becomes the next version if the block succeeds."""
+        """Hand out an empty folder, which becomes the next version if the block succeeds.
+
+        A `replacing` version supersedes all before it but those in `sparing`.
+        """
         last = self._last_number()
         draft = self.folder / f"{last + 1:08d}-{uuid.uuid4().hex[:8]}-{tag}"
         yield draft
         draft.write_file(_DETAILS, json.dumps(details or {}).encode())
-        names = [] if replacing else [version.folder.name for version in self.live(last)]
+        names = [version.folder.name for version in (sparing if replacing else self.live(last))]
         manifest = json.dumps([*names, draft.name]).encode()
         (self.folder / _MANIFESTS).write_file(str(last + 1), manifest)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilohour.operators.rows import first_per_key
+from kilohour.operators.rows import first_per_key, union_all
 from kilohour.schema import MARKET
 from kilohour.session import scratch_folder
 from kilohour.sources.folders import Folder, Version, Versions, superseded_folders
@@ -19,7 +19,7 @@ PERIOD = "period"
 BUCKET = "market_bucket"
 MAX_CHANGE_SETS = 100
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+_FULL, _COMPACTED, _APPEND, _UPSERT = "full", "compacted", "append", "upsert"
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class TableSpec:
 
     `keys` identify a row and order it within files. With a `time_column`, the table is
     partitioned by that column's `period` ("month" or "year"), so time ranges read selectively.
+    A row must stay in its partition when it is upserted, as it does if its time is among the keys.
     """
 
     name: str
@@ -71,7 +72,7 @@ class Table:
         return bool(self._live(before))
 
     def holds(self, label: str) -> bool:
-        """Whether the write with this label is done. Labels last until the next full version."""
+        """Whether the write with this label is done. Replacing or compacting forgets labels."""
         return any(_label(version) == label for version in self._live())
 
     def was_reloaded(self) -> bool:
@@ -91,19 +92,29 @@ class Table:
         self._change(rows, _UPSERT, label)
 
     def compact(self) -> None:
-        """Fold the change sets into a new full version."""
-        self.replace(self.read(), "compacted", _buckets(self._live()))
+        """Fold the change sets into the partitions that they touch. No other is rewritten."""
+        live = self._live()
+        if not (changes := _of_kinds(live, _APPEND, _UPSERT)):
+            return
+        partition = self._partition_name(live)
+        touched = [name for (name,) in self._scan(changes).select(partition).distinct().collect()]
+        still_needed = [
+            version
+            for version, rows in self._settled(live).items()
+            if not rows.where(~partition.isin(touched)).isEmpty()
+        ]
+        rows = self.read(partition.isin(touched))
+        self._write(rows, _COMPACTED, "", _buckets(live), touched, still_needed)
 
     def read(self, periods: Column | None = None, before: str | None = None) -> DataFrame:
         """The current rows, optionally only of `periods_of` others, or as before a label."""
         live = self._live(before)
         if not live:
             raise FileNotFoundError(f"No table has been written to {self._versions.folder.path}")
-        full, *changes = live
-        rows = self._scan([full], periods)
-        if appended := [version for version in changes if _kind(version) == _APPEND]:
+        rows = union_all(self._settled(live, periods).values())
+        if appended := _of_kinds(live, _APPEND):
             rows = rows.unionByName(self._scan(appended, periods))
-        if upserted := [version for version in changes if _kind(version) == _UPSERT]:
+        if upserted := _of_kinds(live, _UPSERT):
             keys = list(self.spec.keys)
             newest = patches = self._scan(upserted, periods)
             if len(upserted) > 1:
@@ -122,7 +133,7 @@ class Table:
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label brought."""
         labelled = [version for version in self._live() if _label(version) == label]
-        return self._scan(labelled, None).drop(PERIOD, BUCKET)
+        return self._scan(labelled).drop(PERIOD, BUCKET)
 
     def periods_of(self, rows: DataFrame) -> Column:
         """A filter for the partitions in which `rows` fall, at most one per month and bucket."""
@@ -147,24 +158,51 @@ class Table:
                 return self._versions.live(as_of=version.number - 1)
         return live
 
+    def _settled(
+        self, live: Sequence[Version], periods: Column | None = None
+    ) -> dict[Version, DataFrame]:
+        """The full and compacted versions, each without the partitions that a later one holds."""
+        versions, scans = _of_kinds(live, _FULL, _COMPACTED), {}
+        rewritten = [version.details()["partitions"] for version in versions[1:]]
+        for place, version in enumerate(versions):
+            rows = self._scan([version], periods)
+            if outdated := set().union(*rewritten[place:]):
+                rows = rows.where(~self._partition_name(live).isin(sorted(outdated)))
+            scans[version] = rows
+        return scans
+
+    def _partition_name(self, live: Sequence[Version]) -> Column:
+        """Never null, also for rows without a time and in a table without partitions."""
+        columns = self.spec.layout(_buckets(live))
+        return F.concat_ws("/", *(F.col(name).cast("string") for name in columns))
+
     def _change(self, rows: DataFrame, kind: str, label: str) -> None:
         live = self._live()
         if label and any(_label(version) == label for version in live):
             return
-        if len(live) > MAX_CHANGE_SETS:
+        if len(_of_kinds(live, _APPEND, _UPSERT)) >= MAX_CHANGE_SETS:
             self.compact()
         self._write(rows, kind if live else _FULL, label, _buckets(live))
 
-    def _write(self, rows: DataFrame, kind: str, label: str, buckets: int) -> None:
-        arranged = self.spec.arrange(rows, buckets)
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        buckets: int,
+        partitions: Sequence[str] = (),
+        sparing: Sequence[Version] = (),
+    ) -> None:
+        arranged, is_settled = self.spec.arrange(rows, buckets), kind in (_FULL, _COMPACTED)
         # Change sets are small and may touch many periods: Parquet statistics prune them instead.
-        partitions = list(self.spec.layout(buckets)) if kind == _FULL else []
-        details = {"schema": arranged.schema.jsonValue(), "buckets": buckets}
+        columns = list(self.spec.layout(buckets)) if is_settled else []
+        schema = arranged.schema.jsonValue()
+        details = {"schema": schema, "buckets": buckets, "partitions": partitions}
         tag = f"{kind}.{label}".rstrip(".")
-        with self._versions.publish(tag, details, replacing=kind == _FULL) as folder:
-            arranged.write.partitionBy(*partitions).parquet(folder.path)
+        with self._versions.publish(tag, details, is_settled, sparing) as folder:
+            arranged.write.partitionBy(*columns).parquet(folder.path)
 
-    def _scan(self, versions: Sequence[Version], periods: Column | None) -> DataFrame:
+    def _scan(self, versions: Sequence[Version], periods: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(versions[-1].details()["schema"])
         rows = self._spark.read.schema(schema).parquet(*(v.folder.path for v in versions))
         return rows if periods is None else rows.where(periods)
@@ -174,6 +212,10 @@ def _buckets(live: Sequence[Version]) -> int:
     return live[0].details()["buckets"] if live else 1
 
 
+def _of_kinds(versions: Sequence[Version], *kinds: str) -> list[Version]:
+    return [version for version in versions if _kind(version) in kinds]
+
+
 def _kind(version: Version) -> str:
     return version.tag.partition(".")[0]
 
