@@ -25,26 +25,66 @@ from tests.brute_force import as_table, forecast_of
 from tests.comparing import as_records, assert_same_rows, defined_result
 from tests.made_up import odd_tables, write_tables
 
-GROWING = {
-    "energy_feed": ("seq", streams.stream_late_rows, "stream_late_rows"),
-    "price_updates": ("market_id", streams.stream_latest_prices, "latest_prices"),
+STREAM_DEFINITIONS = {
+    streams.stream_csv_ingest: "stream_csv_ingest",
+    streams.stream_clean_energy: "stream_clean_energy",
+    streams.stream_late_rows: "stream_late_rows",
+    streams.stream_weather_aggregates: "weather_statistics",
+    streams.stream_energy_weather: "stream_energy_weather",
+    streams.stream_daily_bars: "daily_bars",
+    streams.stream_latest_prices: "latest_prices",
+    streams.stream_hourly_risk: "stream_hourly_risk",
 }
 
 
+def first_halves():
+    """The odd tables when half of each had arrived."""
+    return {
+        name: sorted(rows, key=lambda row: row.get("seq", row["market_id"]))[: len(rows) // 2]
+        for name, rows in odd_tables().items()
+    }
+
+
+def early_weather():
+    """Market 1's first city, and its second for the first hours. Only those hours are usable."""
+    return {"weather_feed": first_halves()["weather_feed"][:450]}
+
+
 def test_streams_take_the_rows_added_since_their_last_run(spark, tmp_path, odd_dir):
-    def run_twice(table):
-        order, job, definition = GROWING[table]
-        rows = sorted(odd_tables()[table], key=lambda row: row[order])
-        half_dir = write_tables(tmp_path / f"half_{table}", **{table: rows[: len(rows) // 2]})
-        output_dir = str(tmp_path / table)
+    def run_twice(job):
+        halves = first_halves()
+        if job is streams.stream_hourly_risk:
+            halves["price_history"] = odd_tables()["price_history"]
+        half_dir = write_tables(tmp_path / f"half_{job.__name__}", **halves)
+        output_dir = str(tmp_path / job.__name__)
         job(spark, half_dir, output_dir)
-        assert_same_rows(job(spark, odd_dir, output_dir), defined_result(definition, odd_dir))
+        expected = defined_result(STREAM_DEFINITIONS[job], odd_dir)
+        assert_same_rows(job(spark, odd_dir, output_dir), expected)
         with pytest.raises(InputChanged):
             job(spark, half_dir, output_dir)
 
     with ThreadPoolExecutor() as pool:
-        list(pool.map(run_twice, GROWING))
-    assert list((tmp_path / "price_updates").glob("checkpoints/*/state/*/*/*.changelog"))
+        list(pool.map(run_twice, STREAM_DEFINITIONS))
+    assert list((tmp_path / "stream_latest_prices").glob("checkpoints/*/state/*/*/*.changelog"))
+
+
+def test_a_streamed_forecast_takes_in_weather_that_came_after_its_hours(
+    spark, tmp_path, root, odd_dir
+):
+    early_dir = write_tables(tmp_path / "early", **odd_tables() | early_weather())
+    assert streams.stream_next_hour_forecast(spark, early_dir, root.path).count() == 1
+    found = streams.stream_next_hour_forecast(spark, odd_dir, root.path)
+    assert_same_rows(found, forecast.forecast_next_hour(spark, odd_dir, (root / MODEL_FOLDER).path))
+    windows = as_table(forecast_of(odd_dir).next_hour()).select(["market_id", "window_start"])
+    assert_same_rows(found.select(windows.column_names), windows)
+
+
+def test_retraining_loses_no_hour_to_late_weather_or_new_markets(spark, tmp_path, root, odd_dir):
+    early_dir = write_tables(tmp_path / "early", **first_halves() | early_weather())
+    streams.stream_online_retraining(spark, early_dir, root.path)
+    log = as_records(streams.stream_online_retraining(spark, odd_dir, root.path), "batch")
+    samples = (forecast_of(odd_dir).rows.groupby("market_id").size() - 24).clip(lower=0).sum()
+    assert sum(entry["train_samples"] for entry in log) + log[-1]["holdout_samples"] == samples
 
 
 def test_later_jobs_need_only_the_stored_tables_and_the_model(spark, root, odd_dir):
