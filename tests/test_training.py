@@ -168,7 +168,9 @@ def test_the_full_forecast_beats_the_train_mean_on_the_test_period(spark, root,
     assert error < 0.8 * plain.mean_baseline_rmse(tests)
     assert all(text in caplog.text for text in ("Left out", "epoch 20", "Test RMSE"))
 
-    # The same folder holds these ten epochs already, so they are not trained again.
+
+def test_ten_epochs_from_scratch_beat_the_train_mean_on_validation(spark, root, medium_dir):
+    plain = forecast_of(medium_dir)
     history = as_records(jobs.lstm_fit(spark, medium_dir, root.path), "epoch")
     assert [report["epoch"] for report in history] == list(range(1, 11))
     assert {report["train_samples"] for report in history} == {len(plain.of_split("train"))}
