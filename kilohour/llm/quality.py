@@ -110,8 +110,13 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Hashes pick the windows that may repeat, and these are then compared word by word."""
     texts, windows = words.windows(REPEAT_WINDOW)
     keys = window_hashes(hashes, REPEAT_WINDOW)[windows] ^ scrambled(texts)
-    _, codes, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    starts = windows[counts[codes] > 1]
+    _, kinds, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    suspects, codes = counts[kinds] > 1, words.encoded().indices.to_numpy()
+    starts, kinds = windows[suspects], texts[suspects]
+    for shift in range(REPEAT_WINDOW):
+        _, kinds = np.unique(kinds << 32 | codes[starts + shift], return_inverse=True)
+    starts = starts[np.bincount(kinds)[kinds] > 1]
     return words.per_text(covered(len(words), starts, starts + REPEAT_WINDOW))

@@ -29,13 +29,17 @@ class Words:
         self.lengths = np.flatnonzero(self.in_word & ~inside[1:]) + 1 - self.starts
         bounds = np.searchsorted(self.starts, self.text_offsets)
         self.first, self.counts = bounds[:-1], np.diff(bounds)
+        self._encoded = None
 
     def __len__(self) -> int:
         return len(self.starts)
 
     def encoded(self) -> pa.DictionaryArray:
         """The words as codes into the batch's distinct words."""
-        return binaries(self.data[self.in_word], offsets_of(self.lengths)).dictionary_encode()
+        if self._encoded is None:
+            words = binaries(self.data[self.in_word], offsets_of(self.lengths))
+            self._encoded = words.dictionary_encode()
+        return self._encoded
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""

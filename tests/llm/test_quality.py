@@ -3,9 +3,13 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kilohour.llm.jobs import quality_report
-from kilohour.llm.quality import fit_quality_model, judge_quality
+from kilohour.llm.quality import _repeated_words, fit_quality_model, judge_quality
+from kilohour.llm.words import Words
 from kilohour.session import small_table
 from kilohour.sources.inputs import read_as_stored
 from tests.comparing import as_records
@@ -43,6 +47,14 @@ def test_the_job_matches_brute_force(spark, corpus_dir):
     assert report.where("kept AND base_failed").isEmpty()
 
 
+@settings(deadline=None, database=None)
+@given(texts=st.lists(st.lists(st.sampled_from("ab"), max_size=30).map(" ".join), min_size=1))
+def test_repeats_are_exact_even_if_all_hashes_collide(texts):
+    words = Words(pa.array(texts))
+    repeats = _repeated_words(words, np.zeros(len(words), np.uint64))
+    assert repeats.tolist() == [measures(text)[4] for text in texts]
+
+
 def test_held_out_documents_are_judged_accurately_and_with_calibration(spark, medium_dir):
     docs, labels = (read_as_stored(spark, medium_dir, name) for name in ("documents", "labels"))
     model = fit_quality_model(docs, labels.where("doc_id % 2 = 0"))
