@@ -56,13 +56,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group, with all its columns: one with the smallest id."""
+    """Keep exactly one row of each group, with all its columns: one with the smallest id.
+
+    The texts are shuffled once: the join reuses the partitions in which repeated rows were dropped.
+    """
     rank = F.struct(F.col("doc_id").isNull(), "key")
     members = _members(docs, shingle_words, max_distance)
-    key = spare_name(docs, "key")
-    staying = members.groupBy("root").agg(F.min(rank)["key"].alias(key)).select(key)
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(staying, key, "left_semi").drop(key)
+    key = {spare_name(docs, part): document_key()[part] for part in ("id", "hash")}
+    staying = members.groupBy("root").agg(F.min(rank).alias("first")).select("first.key.*")
+    distinct = docs.withColumns(key).dropDuplicates(list(key))
+    return distinct.join(staying.toDF(*key).distinct(), list(key)).drop(*key)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
