@@ -17,6 +17,9 @@ from kilohour.llm.chunks import SPLIT_PATTERN, encode_by_chunks
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # No chunk holds this string, because texts are cut before its space.
 _SEPARATOR = "<|chunk end|>"
+# `tiktoken` keeps a way back for each blank before a look-ahead, and fails at a million of them.
+# Taking blanks 1,024 at a time gives the same matches with that many times fewer ways back.
+_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{1024})*\s{1,1024}(?!\S)")
 
 
 class ByteTokenizer:
@@ -44,7 +47,7 @@ class ByteTokenizer:
         """The ids of each text, in the narrowest unsigned type that holds any id."""
         engine = tiktoken.Encoding(
             "ranks",
-            pat_str=SPLIT_PATTERN,
+            pat_str=_PATTERN,
             mergeable_ranks=self._ranks,
             special_tokens={_SEPARATOR: self.largest_id + 1},
         )

@@ -86,6 +86,12 @@ def test_the_tokenizer_gives_the_ids_of_its_library(tokenizer, expected_ids, tex
     assert ids.to_pylist() == list(map(expected_ids, texts))
 
 
+@pytest.mark.parametrize("blanks", [1023, 1024, 1025, 2048, 2049, 1_100_000])
+def test_long_runs_of_white_space_get_the_ids_of_the_library(tokenizer, expected_ids, blanks):
+    texts = ["one" + "\n" * blanks + "two", "\n" * blanks]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_other_kinds_of_tokenizers_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteTokenizer(tokenizer_file("word_bpe_49k.json"))
