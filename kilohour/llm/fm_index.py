@@ -28,27 +28,59 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence as one bit vector per bit of its symbols, in the pointerless matrix layout."""
+    """A sequence as one bit vector per bit of its symbols' codes, in the pointerless matrix layout.
+
+    Frequent symbols have short codes, so the levels hold less than one bit per symbol more than the
+    entropy. The layout is that of Claude, Navarro and Ordóñez (2015).
+    """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        alphabet = np.arange(symbols.max() + 1)
-        self._levels = []
-        for bit in range(int(alphabet[-1]).bit_length()):
-            ones = (symbols >> bit & 1).astype(bool)
+        counts = np.bincount(symbols)
+        weights = np.maximum(counts, 1)
+        self._lengths = np.ceil(np.log2(weights.sum() / weights)).astype(np.int8)
+        self._codes = _matrix_codes(self._lengths)
+        self._levels, self.n_bits = [], 0
+        codes = self._codes[symbols]
+        for bit in range(self._lengths.max()):
+            codes = codes[: counts[self._lengths > bit].sum()]
+            ones = (codes >> bit & 1).astype(bool)
             self._levels.append(BitVector(ones))
-            symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
+            self.n_bits += len(ones)
+            codes = np.concatenate([codes.compress(~ones), codes.compress(ones)])
+        alphabet = np.arange(len(counts))
         self._leaf_starts = self._descend(alphabet, np.zeros_like(alphabet))
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before its position."""
+        """How often each symbol occurs before its position, for one or more rows of positions."""
         return self._descend(symbols, positions) - self._leaf_starts[symbols]
 
     def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        for bit, level in enumerate(self._levels):
-            ones = level.ones_before(positions)
-            left = positions - ones
-            positions = left + (symbols >> bit & 1) * (level.zeros + ones - left)
-        return positions
+        """Symbols are taken in order of code length, so those that go on are always the last."""
+        order = np.argsort(self._lengths[symbols], kind="stable")
+        symbols, positions = symbols[order], positions.take(order, axis=-1)
+        codes = self._codes[symbols]
+        ended = np.bincount(self._lengths[symbols]).cumsum()[:-1]
+        for bit, (level, start) in enumerate(zip(self._levels, ended)):
+            going = positions[..., start:]
+            ones = level.ones_before(going)
+            going -= ones
+            going += (codes[start:] >> bit & 1) * (level.zeros + ones - going)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return positions.take(places, axis=-1)
+
+
+def _matrix_codes(lengths: np.ndarray) -> np.ndarray:
+    """A prefix code of these lengths, lowest bit first, in which each level's last nodes are leaves.
+
+    The symbols that end at a level then lie at its end, and the next level simply leaves them off.
+    """
+    codes, nodes = np.zeros(len(lengths), np.int32), np.zeros(1, np.int32)
+    for bit in range(lengths.max()):
+        nodes = np.concatenate([nodes, nodes | 1 << bit])
+        ending = np.flatnonzero(lengths == bit + 1)
+        nodes, codes[ending] = np.split(nodes, [len(nodes) - len(ending)])
+    return codes
 
 
 class FMIndex:
@@ -65,7 +97,8 @@ class FMIndex:
         self._transform = WaveletTree(text[suffixes - 1])
         self._smaller = offsets_of(np.bincount(text))
         self._repeated = np.append(np.repeat(repeated, lengths + 1)[suffixes], False)
-        self._common = np.concatenate([[-1], common, [-1]], dtype=np.int32)
+        narrow = np.min_scalar_type(-int(lengths.max()) - 1)
+        self._common = np.pad(common.astype(narrow), 1, constant_values=-1)
         self._enclosing = np.stack([_nearest_smaller(self._common, step) for step in (-1, 1)])
 
     def matching_statistics(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:

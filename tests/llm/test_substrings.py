@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kilohour.llm.fm_index import FMIndex
+from kilohour.llm.fm_index import FMIndex, WaveletTree
 from kilohour.llm.jobs import repeated_text_report
 from kilohour.llm.substrings import remove_repeats
 from tests.comparing import as_records
@@ -73,3 +73,18 @@ def test_matching_statistics_are_the_longest_repeated_runs(entries):
     codes, lengths = np.array(list("".join(texts).encode())) - 97, np.array(list(map(len, texts)))
     index = FMIndex(codes, lengths, np.array(repeated))
     assert index.matching_statistics(codes, lengths).tolist() == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([0] * 9 + [1] * 4 + [2, 5, 6, 40]), min_size=1, max_size=200))
+def test_the_wavelet_tree_counts_every_symbol_before_every_position(sequence):
+    symbols, positions = np.indices((max(sequence) + 1, len(sequence) + 1)).reshape(2, -1)
+    expected = [sequence[:position].count(symbol) for symbol, position in zip(symbols, positions)]
+    assert WaveletTree(np.array(sequence)).rank(symbols, positions).tolist() == expected
+
+
+def test_the_wavelet_tree_is_within_a_bit_of_the_entropy():
+    words = np.random.default_rng(0).zipf(1.3, 100_000)
+    _, symbols, counts = np.unique(words, return_inverse=True, return_counts=True)
+    entropy = counts @ np.log2(len(words) / counts) / len(words)
+    assert WaveletTree(symbols).n_bits / len(words) < entropy + 1 < 0.7 * np.log2(len(counts))
