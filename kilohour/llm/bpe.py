@@ -3,14 +3,16 @@
 Each piece of text has a segment tree over its byte positions. A leaf holds the rank of the pair of
 tokens that starts there, and the root the leftmost pair of least rank, which is merged next. A
 merge changes three leaves, so a piece of `n` bytes takes `n log n` steps however long it is. The
-trees of all pieces of similar length are advanced together, one merge each at a time.
+trees of all pieces of similar length are advanced together, one merge each at a time. The last few
+are finished one by one, with the same merges, because array steps cost too much for so few.
 """
 
 from __future__ import annotations
 
 import base64
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +38,7 @@ from kilohour.llm.documents import whole_text, with_fields
 
 _NO_TOKEN = (1 << 31) - 1
 _LOW_HALF = (1 << 32) - 1
+_FEW_TREES = 8
 
 
 class Vocabulary:
@@ -65,6 +68,11 @@ class Vocabulary:
         places = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[places] == pairs, self._merged[places], _NO_TOKEN)
 
+    def merged_pair(self, left: int, right: int) -> int:
+        pair, pairs = left << 32 | right, self._pairs.data
+        place = bisect_left(pairs, pair)
+        return self._merged.item(place) if pairs[place] == pair else _NO_TOKEN
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids`, the tokens of the whole text, to each row. There are no special tokens.
@@ -165,6 +173,18 @@ class _SegmentTrees:
         values[:, 1:] = self._nodes[paths[:, :-1] ^ 1]
         self._nodes[paths] = np.minimum.accumulate(values, axis=1)
 
+    def least_of_one(self, root: int) -> tuple[int, int]:
+        return divmod(self._nodes.item(root), 1 << 32)
+
+    def update_one(self, root: int, position: int, rank: int) -> None:
+        """Set one leaf, and the nodes above it as far as their minimum changes."""
+        nodes, node, value = self._nodes.data, self._first_leaf + position, rank << 32 | position
+        while node >= root and nodes[node] != value:
+            nodes[node] = value
+            if (sibling := nodes[node ^ 1]) < value:
+                value = sibling
+            node >>= 1
+
 
 def _merge_all(
     data: np.ndarray, lengths: np.ndarray, depth: int, vocabulary: Vocabulary
@@ -183,12 +203,10 @@ def _merge_all(
 
     trees = _SegmentTrees(ranks, depth)
     roots = trees.roots
-    while True:
+    while len(roots) > _FEW_TREES:
         rank, left = trees.least(roots)
         merging = rank != _NO_TOKEN
         roots, rank, left = roots[merging], rank[merging], left[merging]
-        if not len(roots):
-            return ids[places]
         right = after[left]
         previous, following = before[left], after[right]
         ids[left], ids[right] = rank, _NO_TOKEN
@@ -198,6 +216,32 @@ def _merge_all(
         inside = ids[previous] != _NO_TOKEN
         previous = previous[inside]
         trees.update(previous, vocabulary.merged(ids[previous], rank[inside]))
+    for root in roots.tolist():
+        _merge_one(trees, root, ids.data, before.data, after.data, vocabulary)
+    return ids[places]
+
+
+def _merge_one(
+    trees: _SegmentTrees,
+    root: int,
+    ids: memoryview,
+    before: memoryview,
+    after: memoryview,
+    vocabulary: Vocabulary,
+) -> None:
+    """Make the remaining merges of one piece."""
+    merged = lru_cache(1 << 16)(vocabulary.merged_pair)
+    rank, left = trees.least_of_one(root)
+    while rank != _NO_TOKEN:
+        right = after[left]
+        previous, following = before[left], after[right]
+        ids[left], ids[right] = rank, _NO_TOKEN
+        after[left], before[following] = following, left
+        trees.update_one(root, right, _NO_TOKEN)
+        if ids[previous] != _NO_TOKEN:
+            trees.update_one(root, previous, merged(ids[previous], rank))
+        trees.update_one(root, left, merged(rank, ids[following]))
+        rank, left = trees.least_of_one(root)
 
 
 def _decoded(ids: pa.Array, tokens: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import base64
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,17 @@ def test_the_leftmost_pair_of_least_rank_merges_first():
     assert ids.to_pylist() == [[257, 97], [97, 256], [257, 257, 258], [256, 98]]
 
 
+@pytest.mark.parametrize(("pieces", "longest"), [(1, 200_000), (8, 500), (9, 500), (300, 500)])
+def test_unbroken_pieces_merge_alike_alone_and_together(vocabulary, expected_ids, pieces, longest):
+    draw = random.Random(pieces)
+    texts = [
+        "".join(draw.choices(("acgt", "a", "étes")[n % 3], k=longest - draw.randrange(200)))
+        for n in range(pieces)
+    ]
+    ids = bpe.encode_strings(np.array(texts, object), vocabulary)
+    assert ids.to_pylist() == list(map(expected_ids, texts))
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary, expected_ids):
     cases = [expected_ids("two words"), [], None, [1, None], [-1], [1, 10**6]]
     ids = with_clashes(small_table(spark, list(enumerate(cases)), "doc_id long, ids array<int>"))
