@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -20,7 +22,7 @@ ALPHABETS = {
     "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
-_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[+/_-]")
+_CLASSES = ("0-9", "A-Z", "a-z", "+/_-")
 _LEAST_P = 1e-30
 
 
@@ -28,7 +30,7 @@ def encoding_of(token: Column) -> Column:
     """The narrowest encoding with all the token's characters, or null if there is none."""
     return F.coalesce(
         *(
-            F.when(F.btrim(token, F.lit(alphabet)) == "", name)
+            F.when(token.rlike(rf"\A[{re.escape(alphabet)}]*+\z"), name)
             for name, alphabet in ALPHABETS.items()
         )
     )
@@ -44,7 +46,7 @@ def randomness(token: Column, encoding: Column) -> Column:
     alphabets = F.create_map(*(F.lit(part) for entry in ALPHABETS.items() for part in entry))
 
     def tested(alphabet: Column) -> Column:
-        size = F.length(alphabet).cast("double")
+        size = F.octet_length(alphabet).cast("double")
 
         def battery(values: Column) -> Column:
             return _fisher(
@@ -73,12 +75,11 @@ def uniformity_test(values: Column, size: Column) -> Column:
 
 def class_test(token: Column, alphabet: Column) -> Column:
     """Chi-squared over those of digits, capitals, small letters and signs that the alphabet has."""
-    counts = F.array(
-        *(
-            F.array(*(F.regexp_count(text, F.lit(pattern)) for text in (token, alphabet)))
-            for pattern in _CLASSES
-        )
-    )
+
+    def count(text: Column, members: str) -> Column:
+        return F.octet_length(F.regexp_replace(text, f"[^{members}]++", ""))
+
+    counts = F.array(*(F.array(count(token, one), count(alphabet, one)) for one in _CLASSES))
 
     def add_deviation(total: Column, cell: Column) -> Column:
         expected = cell[1] / F.length(alphabet) * F.length(token)
@@ -97,8 +98,11 @@ def runs_test(values: Column, size: Column) -> Column:
 
 def serial_correlation_test(values: Column, size: Column) -> Column:
     """Whether each symbol's value is uncorrelated with the next one's."""
-    deviation = F.sqrt((size * size - 1) / 12)
-    return _neighbour_test(F.transform(values, lambda value: (value - (size - 1) / 2) / deviation))
+
+    def standardised(deviation: Column) -> Column:
+        return F.transform(values, lambda value: (value - (size - 1) / 2) / deviation)
+
+    return _neighbour_test(let(F.sqrt((size * size - 1) / 12), standardised))
 
 
 def _neighbour_test(standardised: Column) -> Column:

@@ -91,3 +91,10 @@ def test_each_test_notices_its_own_kind_of_structure(spark):
     p_values = [test(values, size) for values in (lopsided, rising) for test in tests]
     (row,) = spark.range(1).select(F.array(*p_values)).first()
     assert [p < 0.001 for p in row] == [True, False, False, False, True, True]
+
+
+def test_a_token_has_the_narrowest_encoding_that_holds_it(spark):
+    tokens = [*randomness.ALPHABETS.values(), "a+b_c", "abc\n", "é", "7" * 500_000 + "Z"]
+    encodings = documents(spark, tokens).withColumn("found", randomness.encoding_of(F.col("text")))
+    expected = [*randomness.ALPHABETS, None, None, None, "base32"]
+    assert [row["found"] for row in as_records(encodings, "doc_id")] == expected
