@@ -8,6 +8,7 @@ up and stops.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Callable, Sequence
 from itertools import zip_longest
@@ -25,6 +26,7 @@ from kilohour.sources.inputs import read_input
 
 REPLAY_DELIVERIES = 3
 BATCH_BYTES_PER_SLOT = 256 << 20
+DELIVERY_ROWS_PER_SLOT = 1 << 22
 
 # The price streams never expire their state, so it belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -39,15 +41,16 @@ class InputChanged(ValueError):
     """An input no longer continues what a stream has already taken from it."""
 
 
-def read_inbox(inbox: Folder, input_name: str) -> DataFrame:
+def read_inbox(inbox: Folder, input_name: str, files_in_order: bool = False) -> DataFrame:
     """Stream an input table's files from an inbox, with the table's declared schema.
 
-    Batches are limited in size, except those of the feeds: a limit could part the files of one
-    delivery and so take rows out of `seq` order.
+    Batches are limited in size. For a feed, a limit could part the files of one delivery and so
+    take rows out of `seq` order. It therefore applies only with `files_in_order`, the producer's
+    promise that a file with later rows always has a later modification time.
     """
     schema = INPUT_SCHEMAS[input_name]
     reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if "seq" not in schema.names:
+    if files_in_order or "seq" not in schema.names:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_SLOT * task_slots(inbox.spark))
     return reader.parquet(inbox.path)
 
@@ -111,9 +114,10 @@ def replay(
 ) -> None:
     """Feed stored input tables through a stream in order of arrival, as for a backfill.
 
-    `build_writer` gets one stream per input and then `root`. The stream is stopped after each
-    delivery and resumed for the next. A replay that was interrupted continues where it was, and
-    a later one delivers the rows added since. If earlier rows changed, it raises `InputChanged`.
+    `build_writer` gets one stream per input and then `root`. An input is cut into `deliveries`,
+    or as many more as keep them within what the cluster takes at once. The stream is stopped after
+    each and resumed for the next. A replay that was interrupted continues where it was, and a
+    later one delivers the rows added since. If earlier rows changed, it raises `InputChanged`.
     """
     folders = [root / "replay" / name for name in input_names]
 
@@ -174,8 +178,10 @@ def _arrive_too_early(new: DataFrame, taken: DataFrame) -> bool:
 
 def _cut_deliveries(rows: DataFrame, outboxes: Versions, deliveries: int) -> None:
     arrival = _arrival_order(rows)
+    most_rows = DELIVERY_ROWS_PER_SLOT * task_slots(rows.sparkSession)
+    deliveries = max(deliveries, math.ceil(rows.count() / most_rows))
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    (ends,) = rows.agg(F.percentile_approx(arrival, shares, 100)).first()
+    (ends,) = rows.agg(F.percentile_approx(arrival, shares, max(100, 20 * deliveries))).first()
     with outboxes.publish("outbox") as outbox:
         if ends is None:
             rows.write.parquet((outbox / "delivery=0").path)
