@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -89,6 +90,35 @@ def test_steps_per_epoch_grow_with_the_samples(spark):
         assert trained.learner.steps == segments
 
 
+def test_networks_train_at_the_same_time_and_turns_shuffle_nothing(data):
+    start = [Network.random(TINY, seed=0), Network.random(Architecture(3, 1), seed=0)]
+    context, both_due = data.rows.sparkSession.sparkContext, Barrier(len(start), timeout=30)
+    with open_trainer(data.segments(TRAIN), replace(QUICK, epochs=1)) as trainer:
+
+        def read_together(turn):
+            both_due.wait()
+            context.setJobGroup("turns", "")
+            return trainer.read_turn(turn)
+
+        together = replace(trainer, read_turn=read_together).fit(start)
+        for network, trained in zip(start, together):
+            assert np.array_equal(trained.learner.state, trainer.fit([network])[0].learner.state)
+    tracker = context.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("turns")]
+    assert stages == [1] * len(start) * trainer.turns
+
+
+@pytest.mark.parametrize("steps_at_once", [1, 5])
+def test_the_gradient_is_the_same_in_spans_and_strips(monkeypatch, steps_at_once):
+    dice, architecture = np.random.default_rng(0), Architecture(16, 2)
+    batch = dice.random((7, 24, 26), np.float32), dice.random(7, np.float32)
+    _, expected = Network.random(architecture, seed=0).errors_and_gradient(*batch)
+    monkeypatch.setattr("kilohour.forecast.lstm._SPAN_VALUES", steps_at_once * 16 * 7)
+    monkeypatch.setattr("kilohour.forecast.lstm._SMALL_PRODUCT", 8_000)
+    _, found = Network.random(architecture, seed=0).errors_and_gradient(*batch)
+    np.testing.assert_allclose(found, expected, atol=1e-6)
+
+
 def test_a_changed_feature_alone_retrains_shared_and_own_models(data, root):
     windier = data.rows.withColumn("avg_wind_speed", data.rows.avg_wind_speed * 2)
     settings, results = replace(QUICK, epochs=1), []
