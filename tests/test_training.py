@@ -18,8 +18,9 @@ from kilohour.forecast.quantile import QuantileModel
 from kilohour.forecast.samples import TRAIN, VALIDATION, ForecastData, SampleBatch
 from kilohour.forecast.training import Trainer, open_trainer, turn_count
 from kilohour.schema import MODEL_FEATURES
-from kilohour.session import small_table
+from kilohour.session import materialize, small_table
 from kilohour.sources.tables import Table
+from kilohour.streaming import forecasts
 from tests.brute_force import KEY, forecast_of, rmse
 from tests.comparing import as_records, assert_same_rows, column_of, defined_result
 
@@ -186,6 +187,21 @@ def test_averaging_in_stages_equals_averaging_at_once(data, monkeypatch):
             assert staged.history[0].validation_rmse is None
 
 
+def test_retraining_scores_each_network_once(data, root, monkeypatch):
+    model = PriceModel(Network.random(TINY, seed=0), materialize(data.bounds))
+    for folder in (MODEL_FOLDER, forecasts._CANDIDATE_FOLDER):
+        model.save(root / folder)
+    validation_rmse, errors = Trainer.validation_rmse, []
+
+    def recording(self, networks):
+        errors.extend(validation_rmse(self, networks))
+        return errors[-len(networks) :]
+
+    monkeypatch.setattr(Trainer, "validation_rmse", recording)
+    decision = forecasts._challenge(data.rows, data.series, root, replace(QUICK, epochs=1), "b-0")
+    assert errors == [decision.candidate_rmse, decision.current_rmse]
+
+
 def test_the_full_forecast_beats_the_train_mean_on_the_test_period(spark, root, medium_dir, caplog):
     plain = forecast_of(medium_dir)
     with caplog.at_level(logging.INFO, "kilohour"):
