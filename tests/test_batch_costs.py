@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilohour.etl.cleaning import clean
-from kilohour.etl.incremental import BatchCleaner, refresh_joined
-from kilohour.etl.tables import ENERGY_WEATHER, cleaned_table
+from kilohour.etl.incremental import BatchCleaner, refresh_joined, refresh_statistics
+from kilohour.etl.tables import ENERGY_WEATHER, WEATHER_AGGREGATES, cleaned_table
 from kilohour.operators.days import MarketDays
 from kilohour.operators.series import by_arrival
 from kilohour.schema import ENERGY_MEASURES, FEEDS, WEATHER, WEATHER_MEASURES
@@ -104,3 +104,13 @@ def test_a_late_city_is_joined_without_shuffling_other_days(root):
     shuffled = rows_shuffled(spark, lambda: refresh_joined(energy, weather, joined, "late"))
     assert joined.read().select("market_id", "price_actual", "avg_temp").collect() == [(0, 30, 30)]
     assert 0 < shuffled < MARKETS * HOURS / 50
+
+
+def test_a_late_city_enters_the_statistics_without_shuffling_other_days(root):
+    spark, weather = root.spark, Table(root, cleaned_table(WEATHER))
+    statistics = Table(root, WEATHER_AGGREGATES)
+    weather.append(in_city(hourly(spark, WEATHER_MEASURES), "Alba"), "history")
+    weather.append(in_city(hourly(spark, WEATHER_MEASURES, 1, range(30, 31)), "Dune"), "late")
+    shuffled = rows_shuffled(spark, lambda: refresh_statistics(weather, statistics, "late"))
+    assert statistics.read().select("market_id", "avg_temp", "std_temp").collect() == [(0, 30, 0)]
+    assert 0 < shuffled < MARKETS * HOURS / 50
