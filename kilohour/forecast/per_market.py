@@ -12,6 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from kilohour.forecast.samples import (
 )
 from kilohour.forecast.scaling import element_for
 from kilohour.forecast.scoring import squared_error
+from kilohour.functions.values import quotient
 from kilohour.operators.batches import flat_values, map_batches, with_arrays
 from kilohour.operators.segments import SEGMENT, spread
 from kilohour.schema import MARKET, PRICE
@@ -38,6 +40,8 @@ MARKET_MODELS = TableSpec("market_models", (MARKET,))
 
 _STATE_SCHEMA = f"{MARKET} long, state array<float>"
 _IDENTITY = [MARKET, "train_samples", "checksum", "settings"]
+# Markets differ in size, so a wave ends sooner as many short tasks than as one for each slot.
+_TASKS_PER_MARKET, _TASKS_PER_SLOT = 4, 16
 
 
 @dataclass(frozen=True)
@@ -45,14 +49,16 @@ class MarketModels:
     """Trains the markets that lack a model, in waves that are each saved as they finish.
 
     Every market gets plain Adam. An epoch takes it through its samples in chunks of at most
-    `chunk_segments` segments, which bounds a task, and its state is carried from chunk to chunk in
-    a table. The markets of a wave have equally many chunks and advance together.
+    `chunk_segments` segments. A task holds a part of at most `chunks_per_task` chunks, so a market
+    of one part does all its epochs there. A longer one has its state carried from part to part in
+    a table, to the same weights. The markets of a wave have equally many parts.
     """
 
     architecture: Architecture = Architecture(hidden_size=16, num_layers=1)
     settings: TrainingSettings = TrainingSettings(epochs=20, learning_rate=0.01)
     chunk_segments: int = 256
     markets_per_slot: int = 32
+    chunks_per_task: int = 8
 
     def update(self, data: ForecastData, root: Folder) -> DataFrame:
         """Return each market's stored weights, bounds and settings, training what is missing.
@@ -73,17 +79,20 @@ class MarketModels:
         )
         lacking = wanted.join(table.read(), _IDENTITY, "left_anti") if table.exists() else wanted
         lacking = materialize(self._in_waves(lacking.join(data.bounds, MARKET)))
-        due = segments.join(lacking.select(MARKET, "chunks", "wave"), MARKET)
-        due = due.withColumn("chunk", F.col(SEGMENT) % F.col("chunks"))
+        due = segments.join(lacking.select(MARKET, "chunks", "parts", "wave"), MARKET)
+        due = due.withColumn("chunk", F.col(SEGMENT) % F.col("chunks")).drop("chunks")
+        due = due.withColumn("part", quotient(F.col("chunk"), self.chunks_per_task))
         with (
-            stored_in_parts(lacking, "chunks", "wave") as read_markets,
-            stored_in_parts(due, "chunks", "wave", "chunk") as read_chunk,
+            stored_in_parts(lacking.drop("chunks"), "parts", "wave") as read_markets,
+            stored_in_parts(due, "parts", "wave", "part") as read_part,
         ):
-            waves = sorted(lacking.select("chunks", "wave").distinct().collect())
-            for chunks, wave in waves or [(0, 0)]:
+            waves = sorted(lacking.groupBy("parts", "wave").count().collect())
+            for parts, wave, markets in waves or [(0, 0, 0)]:
+                tasks = min(_TASKS_PER_MARKET * markets, _TASKS_PER_SLOT * task_slots(spark))
                 with ExitStack() as scratch:
-                    weights = self._train(spark, partial(read_chunk, chunks, wave), chunks, scratch)
-                    table.upsert(weights.join(read_markets(chunks, wave), MARKET))
+                    read = partial(read_part, parts, wave)
+                    weights = self._train(spark, read, parts, tasks, scratch)
+                    table.upsert(weights.join(read_markets(parts, wave), MARKET))
         return table.read().join(wanted, _IDENTITY, "left_semi")
 
     def test_errors(self, data: ForecastData, models: DataFrame) -> DataFrame:
@@ -116,38 +125,47 @@ class MarketModels:
 
     def _in_waves(self, markets: DataFrame) -> DataFrame:
         wave_size = self.markets_per_slot * task_slots(markets.sparkSession)
-        counts = markets.groupBy("chunks").agg(F.ceil(F.count("*") / wave_size).alias("waves"))
+        markets = markets.withColumn("parts", F.ceil(F.col("chunks") / self.chunks_per_task))
+        counts = markets.groupBy("parts").agg(F.ceil(F.count("*") / wave_size).alias("waves"))
         wave = F.pmod(F.xxhash64(MARKET), "waves")
-        return markets.join(counts, "chunks").withColumn("wave", wave).drop("waves")
+        return markets.join(counts, "parts").withColumn("wave", wave).drop("waves")
 
     def _train(
-        self, spark: SparkSession, read: Callable[[int], DataFrame], chunks: int, scratch: ExitStack
+        self,
+        spark: SparkSession,
+        read: Callable[[int], DataFrame],
+        parts: int,
+        tasks: int,
+        scratch: ExitStack,
     ) -> DataFrame:
-        """One wave's weights. Consecutive passes over the same chunk share a task."""
+        """One wave's weights. Consecutive passes over the same part share a task."""
         states = small_table(spark, [], _STATE_SCHEMA)
-        schedule = product(range(self.settings.epochs), range(chunks))
-        for chunk, passes in groupby(schedule, itemgetter(1)):
-            advanced = self._after_passes(states, read(chunk), list(passes))
+        schedule = product(range(self.settings.epochs), range(parts))
+        for part, passes in groupby(schedule, itemgetter(1)):
+            advanced = self._after_passes(states, read(part), [epoch for epoch, _ in passes], tasks)
             states = scratch.enter_context(materialized(advanced))
         parameters = F.slice("state", 1, self.architecture.n_parameters)
         return states.select(MARKET, parameters.alias("parameters"))
 
     def _after_passes(
-        self, states: DataFrame, segments: DataFrame, passes: Sequence[tuple[int, int]]
+        self, states: DataFrame, segments: DataFrame, epochs: Sequence[int], tasks: int
     ) -> DataFrame:
         settings, start = self.settings, Network.random(self.architecture, self.settings.seed)
 
-        def train(chunk: pa.Table, carried: pa.Table) -> pa.Table:
-            samples, learner = SampleBatch.of(chunk.sort_by(SEGMENT)), Learner.starting_from(start)
+        def train(part: pa.Table, carried: pa.Table) -> pa.Table:
+            learner = Learner.starting_from(start)
             if carried.num_rows:
                 learner = Learner(start.architecture, flat_values(carried["state"]))
-            for epoch_and_chunk in passes:
-                random = np.random.default_rng([settings.seed, *epoch_and_chunk])
-                learner, _ = learner.after_epoch(samples, settings, random)
-            return pa.table({MARKET: chunk[MARKET][:1], "state": [learner.state]})
-
-        slots = task_slots(segments.sparkSession)
-        chunks, carried = (
-            rows.repartition(slots, MARKET).groupBy(MARKET) for rows in (segments, states)
+            chunks = {
+                chunk: SampleBatch.of(part.filter(pc.equal(part["chunk"], chunk)).sort_by(SEGMENT))
+                for chunk in sorted(part["chunk"].unique().to_pylist())
+            }
+            for epoch, chunk in product(epochs, chunks):
+                random = np.random.default_rng([settings.seed, epoch, chunk])
+                learner, _ = learner.after_epoch(chunks[chunk], settings, random)
+            return pa.table({MARKET: part[MARKET][:1], "state": [learner.state]})
+
+        parts, carried = (
+            rows.repartition(tasks, MARKET).groupBy(MARKET) for rows in (segments, states)
         )
-        return chunks.cogroup(carried).applyInArrow(train, _STATE_SCHEMA)
+        return parts.cogroup(carried).applyInArrow(train, _STATE_SCHEMA)

@@ -143,6 +143,22 @@ def test_a_market_of_several_chunks_takes_plain_adam_steps(data, root, monkeypat
     np.testing.assert_allclose(model.parameters, learner.network.parameters, atol=1e-5)
 
 
+def test_chunks_that_fit_a_task_train_in_one_job_to_the_same_weights(data, root, monkeypatch):
+    monkeypatch.setattr("kilohour.forecast.samples.SAMPLES_PER_SEGMENT", 100)
+    after_passes, calls = MarketModels._after_passes, []
+
+    def counting(self, *arguments):
+        calls.append(self)
+        return after_passes(self, *arguments)
+
+    monkeypatch.setattr(MarketModels, "_after_passes", counting)
+    models = MarketModels(TINY, replace(QUICK, epochs=2), chunk_segments=1)
+    together = as_records(models.update(data, root / "together"), "market_id")
+    assert len(calls) == 1
+    carried = replace(models, chunks_per_task=1).update(data, root / "carried")
+    assert len(calls) > 4 and as_records(carried, "market_id") == together
+
+
 def test_a_stopped_training_continues_to_the_same_weights(data, root, odd_dir, monkeypatch):
     start, after_epoch, epochs_run = [Network.random(TINY, seed=0)], Trainer._after_epoch, []
 
