@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from kilohour.etl.cleaning import clean
 from kilohour.etl.incremental import BatchCleaner, refresh_joined, refresh_statistics
 from kilohour.etl.tables import ENERGY_WEATHER, WEATHER_AGGREGATES, cleaned_table
+from kilohour.forecast.samples import ForecastData, bounds_before_test
 from kilohour.operators.days import MarketDays
 from kilohour.operators.series import by_arrival
-from kilohour.schema import ENERGY_MEASURES, FEEDS, WEATHER, WEATHER_MEASURES
+from kilohour.schema import (
+    ENERGY_MEASURES,
+    FEEDS,
+    MODEL_MEASURES,
+    WEATHER,
+    WEATHER_MEASURES,
+    WEATHER_STATISTICS,
+)
 from kilohour.sources.folders import Folder
 from kilohour.sources.inputs import read_feed
 from kilohour.sources.tables import Table
+from kilohour.streaming import forecasts
 from tests.comparing import assert_same_rows
 
 MARKETS, HOURS = 20, 600
@@ -114,3 +123,17 @@ def test_a_late_city_enters_the_statistics_without_shuffling_other_days(root):
     shuffled = rows_shuffled(spark, lambda: refresh_statistics(weather, statistics, "late"))
     assert statistics.read().select("market_id", "avg_temp", "std_temp").collect() == [(0, 30, 0)]
     assert 0 < shuffled < MARKETS * HOURS / 50
+
+
+def test_only_the_days_of_the_latest_usable_hours_are_joined_whole(spark):
+    price = F.col("price_actual")
+    energy = hourly(spark, ENERGY_MEASURES).withColumn("price_actual", F.when(price < 100, price))
+    latest = forecasts._latest_usable(energy, hourly(spark, WEATHER_STATISTICS), 24)
+    assert_same_rows(latest, hourly(spark, MODEL_MEASURES, hours=range(72, 100)))
+
+
+def test_bounds_alone_are_fitted_without_shuffling_the_measures(spark):
+    features = hourly(spark, MODEL_MEASURES).where("price_actual <= market_id * 31")
+    bounds = bounds_before_test(features)
+    assert rows_shuffled(spark, bounds.collect) <= MARKETS
+    assert_same_rows(bounds, ForecastData.from_features(features).bounds)
