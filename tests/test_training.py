@@ -120,6 +120,49 @@ def test_the_gradient_is_the_same_in_spans_and_strips(monkeypatch, steps_at_once
     np.testing.assert_allclose(found, expected, atol=1e-6)
 
 
+def test_no_gradient_is_passed_back_to_the_features(monkeypatch):
+    dice, network = np.random.default_rng(0), Network.random(Architecture(6, 1, 120), seed=0)
+    windows, labels = dice.random((8, 5, 120), np.float32), dice.random(8, np.float32)
+    matmul, multiplications = np.matmul, []
+
+    def counting(left, right, out):
+        multiplications.append(left.shape[-1] * out.size)
+        return matmul(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", counting)
+    network.errors_and_gradient(windows, labels)
+    forward, to_weights, to_hidden = 120 + 6 + 2, 120 + 6 + 2, 6
+    assert sum(multiplications) == 8 * 5 * 4 * 6 * (forward + to_weights + to_hidden)
+
+
+@pytest.mark.parametrize("small_product", [1, 4_000, 10**6])
+def test_the_gradient_holds_for_many_features_in_strips_of_any_height(monkeypatch, small_product):
+    monkeypatch.setattr("kilohour.forecast.lstm._SMALL_PRODUCT", small_product)
+    dice, network = np.random.default_rng(0), Network.random(Architecture(16, 3), seed=0)
+    network = network.in_double_precision()
+    windows, labels = dice.normal(size=(3, 6, 26)), dice.normal(size=3)
+
+    def loss(shift):
+        moved = Network(network.architecture, network.parameters + shift)
+        return np.mean((moved.predict(windows) - labels) ** 2)
+
+    directions = dice.normal(size=(10, len(network.parameters)))
+    expected = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * directions]
+    for _ in range(2):
+        _, gradient = network.errors_and_gradient(windows, labels)
+        np.testing.assert_allclose(directions @ gradient, expected, atol=1e-8)
+
+
+def test_adam_steps_are_the_same_in_blocks(monkeypatch):
+    dice, start = np.random.default_rng(0), Learner.starting_from(Network.random(TINY, seed=0))
+    features, labels = dice.random((36, 26), np.float32), dice.random(12, np.float32)
+    samples = SampleBatch(features, labels, np.arange(24, 36), owners=np.zeros(12), steps=24)
+    at_once, _ = start.after_epoch(samples, QUICK, np.random.default_rng(1))
+    monkeypatch.setattr("kilohour.forecast.optimizer._BLOCK_VALUES", 100)
+    in_blocks, _ = start.after_epoch(samples, QUICK, np.random.default_rng(1))
+    assert np.array_equal(in_blocks.state, at_once.state)
+
+
 def test_a_changed_feature_alone_retrains_shared_and_own_models(data, root):
     windier = data.rows.withColumn("avg_wind_speed", data.rows.avg_wind_speed * 2)
     settings, results = replace(QUICK, epochs=1), []
