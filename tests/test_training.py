@@ -233,6 +233,44 @@ def test_a_stopped_training_continues_to_the_same_weights(data, root, odd_dir, m
     assert last.validation_rmse == pytest.approx(rmse(errors), rel=1e-5)
 
 
+def test_an_epoch_is_validated_while_the_next_one_trains(data, monkeypatch):
+    start, validation_rmse = [Network.random(TINY, seed=0)], Trainer.validation_rmse
+    after_epoch, both_due, networks = Trainer._after_epoch, Barrier(2, timeout=30), []
+
+    def training_together(self, results, epoch):
+        if epoch > 1:
+            both_due.wait()
+        return after_epoch(self, results, epoch)
+
+    def validating_together(self, latest):
+        networks.extend(latest)
+        if len(networks) < QUICK.epochs:
+            both_due.wait()
+        return validation_rmse(self, latest)
+
+    with open_trainer(data.segments(TRAIN, VALIDATION), replace(QUICK, workers=2)) as trainer:
+        learner, expected = Learner.starting_from(start[0]), []
+        counts = trainer.train_samples, trainer.validation_samples
+        for epoch in (1, 2, 3):
+            learner, error = trainer._after_turns(learner, epoch)
+            errors = (error / counts[0]) ** 0.5, *trainer.validation_rmse([learner.network])
+            expected.append((epoch, *counts, *errors))
+        monkeypatch.setattr(Trainer, "_after_epoch", training_together)
+        monkeypatch.setattr(Trainer, "validation_rmse", validating_together)
+        (trained,) = trainer.fit(start)
+    assert np.array_equal(trained.learner.state, learner.state)
+    np.testing.assert_allclose(trained.history, expected, rtol=1e-12)
+
+
+@pytest.mark.parametrize(
+    ("cores", "networks", "spare"), [(12, 1, 4), (12, 2, None), (9, 1, None), (8, 1, None)]
+)
+def test_validation_keeps_to_idle_cores_if_they_suffice(spark, monkeypatch, cores, networks, spare):
+    trainer = Trainer(TrainingSettings(workers=8), spark.range, 1, spark.range(0), 400, 100, None)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    assert trainer._spare_cores(networks) == spare
+
+
 def test_averaging_in_stages_equals_averaging_at_once(data, monkeypatch):
     monkeypatch.setattr("kilohour.forecast.samples.SAMPLES_PER_SEGMENT", 20)
     start = [Network.random(TINY, seed=0), Network.random(Architecture(3, 1), seed=0)]
